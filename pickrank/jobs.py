@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pickrank.operators import history, quality, ranking, timeline
-from pickrank.sources.tables import read_picks, read_weights
+from pickrank.operators import pages as page_ops
+from pickrank.sources.tables import read_ballot_pages, read_picks, read_weights
 
 DEFAULT_PERIOD = "2024-06"
 
@@ -187,3 +188,61 @@ def item_case_variants(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def source_name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.source_name_variants(read_picks(spark, base_dir))
+
+
+# Pages
+
+DEFAULT_AS_OF = "2026-12-31 23:59:59"
+DEFAULT_START = "2022-01"
+
+
+def extract_ballots(spark: SparkSession, base_dir: str) -> DataFrame:
+    return page_ops.extract_ballots(read_ballot_pages(spark, base_dir))
+
+
+def ballot_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    return page_ops.ballot_quarantine(read_ballot_pages(spark, base_dir))
+
+
+def page_charsets(spark: SparkSession, base_dir: str) -> DataFrame:
+    return page_ops.page_charsets(read_ballot_pages(spark, base_dir))
+
+
+def page_periods(spark: SparkSession, base_dir: str) -> DataFrame:
+    return page_ops.page_periods(read_ballot_pages(spark, base_dir))
+
+
+def fetch_health(spark: SparkSession, base_dir: str) -> DataFrame:
+    return page_ops.fetch_health(read_ballot_pages(spark, base_dir))
+
+
+def latest_page_fetch(spark: SparkSession, base_dir: str) -> DataFrame:
+    return page_ops.latest_page_fetch(read_ballot_pages(spark, base_dir))
+
+
+def page_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return page_ops.page_revisions(read_ballot_pages(spark, base_dir))
+
+
+def retry_months(spark: SparkSession, base_dir: str) -> DataFrame:
+    return page_ops.retry_months(read_ballot_pages(spark, base_dir))
+
+
+def snapshot_ballot_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    return page_ops.snapshot_ballot_scan(read_ballot_pages(spark, base_dir), DEFAULT_AS_OF)
+
+
+def history_ballot_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    return page_ops.history_ballot_scan(read_ballot_pages(spark, base_dir), DEFAULT_START, DEFAULT_AS_OF)
+
+
+def flatten_ballots(spark: SparkSession, base_dir: str) -> DataFrame:
+    return page_ops.flatten_ballots(history_ballot_scan(spark, base_dir))
+
+
+def archive_urls(spark: SparkSession, base_dir: str) -> DataFrame:
+    return page_ops.archive_urls(read_ballot_pages(spark, base_dir))
+
+
+def stored_vs_page_diff(spark: SparkSession, base_dir: str) -> DataFrame:
+    return page_ops.stored_vs_page_diff(read_picks(spark, base_dir), history_ballot_scan(spark, base_dir))
