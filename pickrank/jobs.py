@@ -9,10 +9,19 @@ the operator functions the job calls.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pickrank.functions.periods import month_index, month_index_of, period_from_index
+from pickrank.functions.periods import parse_period as parse_spec_column
 from pickrank.operators import history, quality, ranking, timeline
 from pickrank.operators import pages as page_ops
-from pickrank.sources.tables import read_ballot_pages, read_picks, read_weights
+from pickrank.operators.weights import add_weights as insert_weights
+from pickrank.plans import load as load_plans
+from pickrank.session import fresh_dir
+from pickrank.sources.store import PickStore, write_lookup
+from pickrank.sources.tables import (read_ballot_pages, read_period_requests, read_picks,
+                                     read_volume_feed, read_weights, table_path)
+from pickrank.sources.views import register_views as register_named_views
 
 DEFAULT_PERIOD = "2024-06"
 
@@ -246,3 +255,94 @@ def archive_urls(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stored_vs_page_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     return page_ops.stored_vs_page_diff(read_picks(spark, base_dir), history_ballot_scan(spark, base_dir))
+
+
+# Periods and plans
+
+
+EMPTY_BATCH_AS_OF = "2018-06-15 00:00:00"
+
+
+def parse_period(spark: SparkSession, base_dir: str) -> DataFrame:
+    req = read_period_requests(spark, base_dir)
+    parsed = req.select("req_id", "spec", parse_spec_column(F.col("spec"), F.col("requested_at")).alias("p"))
+    return parsed.select("req_id", "spec", F.col("p.period").alias("period"), F.col("p.error").alias("error"))
+
+
+def month_spine(spark: SparkSession, base_dir: str) -> DataFrame:
+    req = read_period_requests(spark, base_dir)
+    parsed = req.select("req_id", "requested_at",
+                        parse_spec_column(F.col("spec"), F.col("requested_at")).alias("p"))
+    valid = parsed.where(F.col("p.period").isNotNull())
+    months = valid.select("req_id", F.explode(F.sequence(month_index(F.col("p.period")),
+                                                          month_index_of(F.col("requested_at")))).alias("idx"))
+    return months.select("req_id", period_from_index(F.col("idx")).alias("period"))
+
+
+def missing_periods(spark: SparkSession, base_dir: str) -> DataFrame:
+    return load_plans.missing_periods(spark, read_picks(spark, base_dir), "all", DEFAULT_AS_OF)
+
+
+def backfill_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    return load_plans.backfill_plan(spark, read_picks(spark, base_dir), read_ballot_pages(spark, base_dir),
+                                    "all", DEFAULT_AS_OF)
+
+
+def add_weights(spark: SparkSession, base_dir: str) -> DataFrame:
+    merged = insert_weights(read_weights(spark, base_dir), read_volume_feed(spark, base_dir))
+    return write_lookup(spark, fresh_dir(spark, "weights"), merged)
+
+
+def register_views(spark: SparkSession, base_dir: str) -> DataFrame:
+    return register_named_views(spark, PickStore(spark, table_path(base_dir, "broker_picks")).read(),
+                                read_weights(spark, base_dir))
+
+
+# Writes and loads, each on a fresh store started from the stored picks.
+
+def _fresh_store(spark: SparkSession, base_dir: str) -> PickStore:
+    return PickStore.create(spark, fresh_dir(spark, "picks"), read_picks(spark, base_dir))
+
+
+def _snapshot_batch(spark: SparkSession, base_dir: str, as_of: str) -> DataFrame:
+    return page_ops.flatten_ballots(page_ops.snapshot_ballot_scan(read_ballot_pages(spark, base_dir), as_of))
+
+
+def _write_job(spark: SparkSession, base_dir: str, mode: str) -> DataFrame:
+    store = _fresh_store(spark, base_dir)
+    store.write(_snapshot_batch(spark, base_dir, DEFAULT_AS_OF), mode)
+    return store.read()
+
+
+def write_picks_append(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _write_job(spark, base_dir, "append")
+
+
+def write_picks_replace_all(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _write_job(spark, base_dir, "replace_all")
+
+
+def write_picks_replace_periods(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _write_job(spark, base_dir, "replace_periods")
+
+
+def empty_batch_guard(spark: SparkSession, base_dir: str) -> DataFrame:
+    store = _fresh_store(spark, base_dir)
+    batch = _snapshot_batch(spark, base_dir, EMPTY_BATCH_AS_OF)
+    for mode in ("append", "replace_all", "replace_periods"):
+        store.write(batch, mode)
+    return store.read()
+
+
+def load_current_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    store = _fresh_store(spark, base_dir)
+    result = load_plans.load_current_month(spark, read_ballot_pages(spark, base_dir), store,
+                                           read_weights(spark, base_dir), DEFAULT_AS_OF)
+    return result.store
+
+
+def backfill_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    store = _fresh_store(spark, base_dir)
+    result = load_plans.backfill_history(spark, read_ballot_pages(spark, base_dir), store,
+                                         read_weights(spark, base_dir), "all", DEFAULT_AS_OF)
+    return result.store

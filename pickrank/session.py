@@ -84,3 +84,13 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, rel)
     sc.addPyFile(zip_path)
     _SHIPPED.add(app)
+
+
+def materialize(df):
+    """Eagerly checkpoint a DataFrame into the shared checkpoint folder.
+
+    Cuts lineage so later actions read one written copy: the copy survives
+    lost executors, and expensive upstream work (page parsing) runs once.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
