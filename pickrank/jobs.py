@@ -13,15 +13,16 @@ from pyspark.sql import functions as F
 
 from pickrank.functions.periods import month_index, month_index_of, period_from_index
 from pickrank.functions.periods import parse_period as parse_spec_column
-from pickrank.operators import history, quality, ranking, timeline
+from pickrank.operators import articles, history, quality, ranking, timeline
 from pickrank.operators import pages as page_ops
 from pickrank.operators.weights import add_weights as insert_weights
 from pickrank.plans import load as load_plans
 from pickrank.session import fresh_dir
 from pickrank.sources.store import PickStore, write_lookup
-from pickrank.sources.tables import (read_ballot_pages, read_period_requests, read_picks,
+from pickrank.sources.tables import (read_article_pages, read_ballot_pages, read_period_requests, read_picks,
                                      read_volume_feed, read_weights, table_path)
 from pickrank.sources.views import register_views as register_named_views
+from pickrank.streaming import ingest as streams
 
 DEFAULT_PERIOD = "2024-06"
 
@@ -346,3 +347,29 @@ def backfill_history(spark: SparkSession, base_dir: str) -> DataFrame:
     result = load_plans.backfill_history(spark, read_ballot_pages(spark, base_dir), store,
                                          read_weights(spark, base_dir), "all", DEFAULT_AS_OF)
     return result.store
+
+
+# Articles and streams
+
+def extract_main_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    return articles.extract_main_text(read_article_pages(spark, base_dir))
+
+
+def ingest_article_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    return articles.ingest_article_text(spark, read_article_pages(spark, base_dir),
+                                        fresh_dir(spark, "article_text"))
+
+
+def stream_ballot_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    out, ckpt = fresh_dir(spark, "ballot_rows"), fresh_dir(spark, "ballot_rows_checkpoint")
+    query = streams.stream_ballot_ingest(spark, base_dir, out, ckpt, glob="ballot_pages.parquet")
+    query.awaitTermination()
+    return spark.read.parquet(out)
+
+
+def stream_top_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    out, ckpt = fresh_dir(spark, "top_items"), fresh_dir(spark, "top_items_checkpoint")
+    query = streams.stream_top_items(spark, base_dir, read_weights(spark, base_dir), out, ckpt,
+                                     glob="broker_picks.parquet")
+    query.awaitTermination()
+    return spark.read.parquet(out)
