@@ -211,7 +211,9 @@ def extract_ballots(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ballot_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    return page_ops.ballot_quarantine(read_ballot_pages(spark, base_dir))
+    _ballots, quarantine = page_ops.write_extraction(read_ballot_pages(spark, base_dir),
+                                                     fresh_dir(spark, "extraction"))
+    return quarantine
 
 
 def page_charsets(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pickrank.functions.periods import (archive_period, month_index, month_index
                                         period_from_index, strip_trailing_slashes, url_archive_period,
                                         url_base)
 from pickrank.functions.text import url_host
-from pickrank.session import ship_package
+from pickrank.session import materialize, ship_package
 
 FALLBACK_NAME = "Desconhecida"
 ARCHIVE_MARK = "/historico/"
@@ -74,12 +74,10 @@ def spread_pages(bodies: DataFrame) -> DataFrame:
     a fixed number of partitions, which adaptive execution leaves as they
     are. Input that already has enough splits is parsed where it lies.
     """
-    if bodies.isStreaming:
-        return bodies
     cores = bodies.sparkSession.sparkContext.defaultParallelism
-    if bodies.rdd.getNumPartitions() >= cores:
-        return bodies
-    return bodies.repartition(cores, "page_id")
+    if bodies.isStreaming or bodies.rdd.getNumPartitions() < cores:
+        return bodies.repartition(cores, "page_id")
+    return bodies
 
 
 def page_blocks(pages: DataFrame) -> DataFrame:
@@ -116,9 +114,9 @@ def extract_ballots(pages: DataFrame) -> DataFrame:
             .select("page_id", "block", "source", "items"))
 
 
-def ballot_quarantine(pages: DataFrame) -> DataFrame:
-    """Blocks that extraction drops or names badly, with the first reason that applies."""
-    blocks = page_blocks(pages).withColumn("kept", F.size("items") > 0)
+def quarantine_of_blocks(blocks: DataFrame) -> DataFrame:
+    """Quarantine rows of already parsed blocks (see ``ballot_quarantine``)."""
+    blocks = blocks.withColumn("kept", F.size("items") > 0)
     # A kept block repeats a name when an earlier kept block of the page has it.
     first_kept = (blocks.where("kept").groupBy("page_id", "source")
                   .agg(F.min("block").alias("_first_block")))
@@ -131,6 +129,27 @@ def ballot_quarantine(pages: DataFrame) -> DataFrame:
             .select("page_id", "block", "source", "reason"))
 
 
+def ballot_quarantine(pages: DataFrame) -> DataFrame:
+    """Blocks that extraction drops or names badly, with the first reason that applies:
+    'no_items' (dropped), 'no_name' (no name attribute), 'empty_name', or
+    'repeated_name' (an earlier kept block of the page has the same name)."""
+    return quarantine_of_blocks(page_blocks(pages))
+
+
+def write_extraction(pages: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Parse every page once and write ``ballots`` and ``quarantine`` side by side.
+
+    The parsed blocks are checkpointed, so both tables come from one parse.
+    Returns both tables as read back from ``path``.
+    """
+    spark = pages.sparkSession
+    blocks = materialize(page_blocks(pages))
+    kept = blocks.where(F.size("items") > 0).select("page_id", "block", "source", "items")
+    kept.write.mode("errorifexists").parquet(f"{path}/ballots")
+    quarantine_of_blocks(blocks).write.mode("errorifexists").parquet(f"{path}/quarantine")
+    return spark.read.parquet(f"{path}/ballots"), spark.read.parquet(f"{path}/quarantine")
+
+
 def page_charsets(pages: DataFrame) -> DataFrame:
     """How each body is decoded, and whether some bytes are undecodable."""
     ship_package(pages.sparkSession)
@@ -234,17 +253,21 @@ def snapshot_ballot_scan(pages: DataFrame, as_of) -> DataFrame:
         month.alias("period"), "url", "page_id", "block", "source", "items")
 
 
-def history_ballot_scan(pages: DataFrame, start: str, as_of) -> DataFrame:
+def history_ballot_scan(pages: DataFrame, start: str, as_of, months: DataFrame | None = None) -> DataFrame:
     """Ballots of saved archive pages, keyed by the month each url asks for.
 
     A page answers the archive request of month m at its base exactly when
     ``archive_period(url) = m``, so the wanted archive urls never need to be
     generated and joined: the pages are filtered to months start..M and the
-    latest successful fetch of each url is read.
+    latest successful fetch of each url is read. ``months``, when given,
+    restricts the scan to those periods before any page is parsed.
     """
     end = F.date_format(F.lit(as_of).cast("timestamp_ntz"), "yyyy-MM")
     asked = archive_period(F.col("url"))
     archive = pages.where(asked.isNotNull() & (asked >= F.lit(start)) & (asked <= end))
+    if months is not None:
+        archive = (archive.withColumn("_asked", asked).join(
+            months.select(F.col("period").alias("_asked")), "_asked", "left_semi").drop("_asked"))
     chosen = _latest_success(archive, F.col("url"), "url")
     return _extract_chosen(archive, chosen).select(
         archive_period(F.col("url")).alias("period"), "url", "page_id", "block", "source", "items")

@@ -84,6 +84,14 @@ def consensus(picks: DataFrame, weights: DataFrame, period: str | None = None,
     return top.orderBy(F.asc("rank"), F.desc_nulls_last("period")).select("item", "votes", "weight")
 
 
+def consensus_table(picks: DataFrame, weights: DataFrame, period: str | None = None, k: int = TOP_K):
+    """The lookup as an in-memory Arrow table, in rank order, for callers.
+
+    Only the top-k rows reach the driver, through Spark's Arrow path.
+    """
+    return consensus(picks, weights, period, k).toArrow()
+
+
 def panel_sizes(picks: DataFrame) -> DataFrame:
     """Per period, the number of distinct non-NULL brokers with any row."""
     return picks.groupBy("period").agg(F.countDistinct("source").alias("n_sources"))

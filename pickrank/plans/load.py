@@ -38,42 +38,62 @@ def as_of_column(as_of) -> F.Column:
     return F.lit(as_of).cast("timestamp_ntz")
 
 
+@dataclass
+class PlanBounds:
+    """Start and current month of a history load, with their month indexes."""
+    start: str
+    current: str
+    start_index: int
+    current_index: int
+
+
+def plan_bounds(spark: SparkSession, spec: str, as_of, floor_year: int = DEFAULT_FLOOR_YEAR) -> PlanBounds:
+    """Validate the spec and compute the load's month range in one small query.
+
+    Raises ValueError with the rejection reason for an invalid spec.
+    """
+    parsed = parse_period(F.lit(spec).cast("string"), as_of_column(as_of), floor_year)
+    current = F.date_format(as_of_column(as_of), "yyyy-MM")
+    row = spark.range(1).select(
+        parsed.alias("p"), current.alias("current"),
+        month_index(parsed["period"]).alias("lo"), month_index(current).alias("hi")).first()
+    if row["p"]["error"] is not None or row["p"]["period"] is None:
+        raise ValueError(f"invalid history spec {spec!r}: {row['p']['error']}")
+    return PlanBounds(row["p"]["period"], row["current"], row["lo"], row["hi"])
+
+
 def month_of(spark: SparkSession, as_of) -> str:
     return spark.range(1).select(F.date_format(as_of_column(as_of), "yyyy-MM")).first()[0]
 
 
 def start_period(spark: SparkSession, spec: str, as_of, floor_year: int = DEFAULT_FLOOR_YEAR) -> str:
     """The start month of a history spec, or ValueError with the rejection reason."""
-    parsed = spark.range(1).select(
-        parse_period(F.lit(spec).cast("string"), as_of_column(as_of), floor_year).alias("p")).first()["p"]
-    if parsed["error"] is not None or parsed["period"] is None:
-        raise ValueError(f"invalid history spec {spec!r}: {parsed['error']}")
-    return parsed["period"]
+    return plan_bounds(spark, spec, as_of, floor_year).start
+
+
+def _missing(spark: SparkSession, picks: DataFrame, bounds: PlanBounds) -> DataFrame:
+    wanted = spark.range(bounds.start_index, bounds.current_index + 1).select(
+        period_from_index(F.col("id")).alias("period"))
+    stored = stored_periods(picks).where(F.col("period") != F.lit(bounds.current))
+    return wanted.join(stored, "period", "left_anti")
 
 
 def missing_periods(spark: SparkSession, picks: DataFrame, spec: str = "all", as_of="2026-12-31 23:59:59",
                     floor_year: int = DEFAULT_FLOOR_YEAR) -> DataFrame:
     """Wanted months (spec start through the current month) not yet stored, plus
     the current month always. The month range is bounded by the calendar."""
-    start = start_period(spark, spec, as_of, floor_year)
-    current = month_of(spark, as_of)
-    lo = spark.range(1).select(month_index(F.lit(start))).first()[0]
-    hi = spark.range(1).select(month_index(F.lit(current))).first()[0]
-    wanted = spark.range(lo, hi + 1).select(period_from_index(F.col("id")).alias("period"))
-    stored = stored_periods(picks).where(F.col("period") != F.lit(current))
-    return wanted.join(stored, "period", "left_anti")
+    return _missing(spark, picks, plan_bounds(spark, spec, as_of, floor_year))
 
 
 def backfill_plan(spark: SparkSession, picks: DataFrame, pages: DataFrame, spec: str = "all",
                   as_of="2026-12-31 23:59:59", floor_year: int = DEFAULT_FLOOR_YEAR) -> DataFrame:
     """Each missing month at each site base, its archive url, and whether a
     usable fetch of exactly that url is saved."""
-    start = start_period(spark, spec, as_of, floor_year)
-    current = month_of(spark, as_of)
+    bounds = plan_bounds(spark, spec, as_of, floor_year)
     per_base = page_ops.archive_bases(pages).select(
-        "base", F.explode(F.sequence(month_index(F.lit(start)), month_index(F.lit(current)))).alias("_idx"))
+        "base", F.explode(F.sequence(F.lit(bounds.start_index), F.lit(bounds.current_index))).alias("_idx"))
     plan = per_base.select("base", period_from_index(F.col("_idx")).alias("period"))
-    stored = stored_periods(picks).where(F.col("period") != F.lit(current))
+    stored = stored_periods(picks).where(F.col("period") != F.lit(bounds.current))
     missing = plan.join(stored, "period", "left_anti").withColumn(
         "url", archive_url(F.col("base"), F.col("period")))
     saved = (pages.where(page_ops.is_success()).select("url").distinct()
@@ -111,11 +131,10 @@ def backfill_history(spark: SparkSession, pages: DataFrame, store: PickStore, we
     extracted ballots are materialised before the single write, so the
     store is never read while it is being rewritten.
     """
-    start = start_period(spark, spec, as_of, floor_year)
-    month = month_of(spark, as_of)
-    months = materialize(missing_periods(spark, store.read(), spec, as_of, floor_year))
-    ballots = materialize(page_ops.history_ballot_scan(pages, start, as_of)
-                          .join(months, "period", "left_semi"))
+    bounds = plan_bounds(spark, spec, as_of, floor_year)
+    month = bounds.current
+    months = _missing(spark, store.read(), bounds)
+    ballots = materialize(page_ops.history_ballot_scan(pages, bounds.start, as_of, months))
     batch = page_ops.flatten_ballots(ballots)
     if batch.isEmpty():
         raise NothingExtracted("no archive month yielded a ballot; store unchanged")

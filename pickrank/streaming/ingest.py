@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from pickrank import schemas
 from pickrank.functions import html
 from pickrank.functions.periods import period_of
+from pickrank.operators.pages import spread_pages
 from pickrank.operators.ranking import TOP_K, attach_weights, rank_order
 from pickrank.session import ship_package
 
@@ -73,7 +74,7 @@ def ballot_pick_rows(pages: DataFrame) -> DataFrame:
     ship_package(pages.sparkSession)
     ok = pages.where((F.col("status") == 200) & F.col("body").isNotNull()).select(
         "page_id", F.coalesce(F.col("period"), period_of(F.col("fetched_at"))).alias("period"), "body")
-    blocks = ok.mapInArrow(_kept_blocks_of_batches, _ROWS_SCHEMA)
+    blocks = spread_pages(ok).mapInArrow(_kept_blocks_of_batches, _ROWS_SCHEMA)
     return blocks.select("page_id", "period", "block", "source",
                          F.posexplode("items").alias("_pos", "item")).select(
         "page_id", "period", "block", "source", (F.col("_pos") + 1).cast("long").alias("position"), "item")

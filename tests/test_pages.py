@@ -96,3 +96,13 @@ def test_stored_vs_page_diff(spark):
                               ("2023-01", "C", "x"), ("2023-02", "A", "x"), ("2023-01", None, "x")])
     got = _rows(P.stored_vs_page_diff(stored, ballots), "source", "status", "n_page", "n_store")
     assert got == [("A", "same", 2, 2), ("B", "changed", 1, 1), ("C", "store_only", 0, 1), ("D", "page_only", 1, 0)]
+
+
+def test_extraction_writes_ballots_beside_quarantine(spark, scratch):
+    import os
+    body = ('<div class="bx-corretoras" data-name="A"><tbody><tr><td>1</td><td>X</td></tr></tbody></div>'
+            '<div class="bx-corretoras" data-name="A"><tbody><tr><td>1</td><td>Y</td></tr></tbody></div>').encode()
+    df = pages_df(spark, [page(1, SITE, "2024-01-02T00:00:00", body)])
+    ballots, quarantine = P.write_extraction(df, os.path.join(scratch, "x"))
+    assert _rows(ballots, "block", "items") == [(1, ["X"]), (2, ["Y"])]
+    assert _rows(quarantine, "block", "reason") == [(2, "repeated_name")]

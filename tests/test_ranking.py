@@ -114,3 +114,10 @@ def test_top_k_plans_window_group_limit(spark, data_dir):
     assert "WindowGroupLimit" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert F is not None
+
+
+def test_consensus_arrow_hand_off(spark):
+    picks = picks_df(spark, EDGE_PICKS)
+    table = ranking.consensus_table(picks, weights_df(spark, EDGE_WEIGHTS), "2024-01")
+    assert table.column_names == ["item", "votes", "weight"]
+    assert table.column("item").to_pylist() == ["y", "z", "w", "x"]
