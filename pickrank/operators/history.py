@@ -79,13 +79,17 @@ def previous_baskets(picks: DataFrame) -> DataFrame:
 
 
 def _tagged_rows(picks: DataFrame) -> DataFrame:
-    """Current and previous-appearance rows, tagged, one row per distinct item."""
-    current = (picks.where(F.col("item").isNotNull())
-               .select("period", "source", "item").distinct())
+    """Current and previous-appearance rows, tagged.
+
+    Repeated picks are not removed here: the grouping in ``changes`` removes
+    them, with a map-side partial aggregate, in the same single shuffle.
+    """
+    current = picks.where(F.col("item").isNotNull()).select("period", "source", "item")
     links = (appearance_links(picks).where(F.col("prev_period").isNotNull())
              .select(F.col("period").alias("next_period"), "source",
                      F.col("prev_period").alias("period")))
     # Each appearance has exactly one successor, so this join never multiplies rows.
+    # The links relation has one row per (period, source) appearance.
     previous = (join_null_safe(current, links, ["period", "source"])
                 .select(F.col("next_period").alias("period"), "source", "item",
                         F.lit(False).alias("is_cur"), F.lit(True).alias("is_prev")))

@@ -90,8 +90,10 @@ def page_blocks(pages: DataFrame) -> DataFrame:
     bodies move once, to the task that parses them.
     """
     ship_package(pages.sparkSession)
-    digests = (pages.where(F.col("body").isNotNull())
-               .select("page_id", F.sha2(F.col("body"), 256).alias("digest")))
+    # The digest map is small (an id and 32 bytes per fetch) and is used
+    # twice, so it is written once rather than rehashing every body.
+    digests = materialize(pages.where(F.col("body").isNotNull())
+                          .select("page_id", F.sha2(F.col("body"), 256).alias("digest")))
     firsts = digests.groupBy("digest").agg(F.min("page_id").alias("page_id"))
     bodies = pages.join(firsts.select("page_id"), "page_id", "left_semi").select("page_id", "body")
     if not bodies.isStreaming:
@@ -214,7 +216,12 @@ def _latest_success(pages: DataFrame, key: F.Column, name: str) -> DataFrame:
 
 
 def _extract_chosen(pages: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Kept ballots of the chosen page ids only, with the chooser's columns."""
+    """Kept ballots of the chosen page ids only, with the chooser's columns.
+
+    The choice (one row per url) is written once, since it both selects the
+    bodies to parse and labels the parsed blocks.
+    """
+    chosen = materialize(chosen)
     bodies = pages.join(chosen.select("page_id"), "page_id", "left_semi").select("page_id", "body")
     cores = bodies.sparkSession.sparkContext.defaultParallelism
     blocks = parse_page_blocks(bodies.repartition(cores, "page_id"))

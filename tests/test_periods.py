@@ -11,7 +11,7 @@ from pickrank.functions import periods
 FLOOR = 2022
 
 
-def reference_parse(spec, as_of, floor=FLOOR):
+def python_int_parse(spec, as_of, floor=FLOOR):
     """Brute-force statement of the spec rules with Python's own ``int``."""
     if spec is None:
         return None, None
@@ -58,7 +58,7 @@ CASES = ["all", "2023", "2023-05", "abc", "abc-def", "2023-01-01", "2023-13", "2
 def test_listed_cases(spark):
     as_of = dt.datetime(2024, 5, 15, 12, 0, 0)
     got = _parse_all(spark, CASES, as_of.strftime("%Y-%m-%d %H:%M:%S"))
-    assert got == [reference_parse(s, as_of) for s in CASES]
+    assert got == [python_int_parse(s, as_of) for s in CASES]
     named = dict(zip(CASES, got))
     assert named["all"] == ("2022-01", None) and named["2023"] == ("2023-01", None)
     assert named["2024-06"][1] == "future" and named["2021-05"][1] == "too_early"
@@ -70,17 +70,17 @@ def test_listed_cases(spark):
                         max_size=9), min_size=1, max_size=30))
 def test_random_specs_match_python_int(spark, specs):
     as_of = dt.datetime(2026, 3, 1)
-    assert _parse_all(spark, specs, "2026-03-01 00:00:00") == [reference_parse(s, as_of) for s in specs]
+    assert _parse_all(spark, specs, "2026-03-01 00:00:00") == [python_int_parse(s, as_of) for s in specs]
 
 
-def test_request_table_matches_reference(spark, data_dir):
+def test_request_table_matches_python_int(spark, data_dir):
     import pyarrow.parquet as pq
     for sf in ("sf0.01", "odd"):
         folder = os.path.join(data_dir, sf)
         if not os.path.isdir(folder):
             continue
         rows = pq.read_table(f"{folder}/period_requests.parquet").to_pylist()
-        want = {r["req_id"]: reference_parse(r["spec"], r["requested_at"]) for r in rows}
+        want = {r["req_id"]: python_int_parse(r["spec"], r["requested_at"]) for r in rows}
         got = {r["req_id"]: (r["period"], r["error"]) for r in jobs.parse_period(spark, folder).collect()}
         assert got == want
 
@@ -91,7 +91,7 @@ def test_month_spine_crosses_year_end(spark, data_dir):
     rows = pq.read_table(f"{folder}/period_requests.parquet").to_pylist()
     want = set()
     for r in rows:
-        start, _err = reference_parse(r["spec"], r["requested_at"])
+        start, _err = python_int_parse(r["spec"], r["requested_at"])
         if start is None:
             continue
         y, m = int(start[:4]), int(start[5:])

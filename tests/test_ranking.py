@@ -29,7 +29,7 @@ def test_edge_fixture_unanimity(spark):
     assert got == [("2024-01", "y"), ("2024-02", "y"), ("2024-02", "z"), ("2024-03", "z")]
 
 
-def test_reference_storage_cases(spark):
+def test_storage_and_lookup_cases(spark):
     one = picks_df(spark, [("2023-08", "XP", "PETR4")])
     assert _rows(ranking.consensus(one, weights_df(spark, []), "2023-08"), "item", "votes") == [("PETR4", 1)]
     two = picks_df(spark, [("2023-08", "XP", "PETR4"), ("2023-08", "BTG", "PETR4"), ("2023-08", "BTG", "VALE3")])
