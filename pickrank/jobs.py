@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pickrank.functions.periods import month_index, month_index_of, period_from_index
 from pickrank.functions.periods import parse_period as parse_spec_column
-from pickrank.operators import articles, history, quality, ranking, timeline
+from pickrank.operators import articles, flows, history, quality, ranking, timeline
 from pickrank.operators import pages as page_ops
 from pickrank.operators.weights import add_weights as insert_weights
 from pickrank.plans import load as load_plans
@@ -375,3 +375,13 @@ def stream_top_items(spark: SparkSession, base_dir: str) -> DataFrame:
                                      glob="broker_picks.parquet")
     query.awaitTermination()
     return spark.read.parquet(out)
+
+
+# Consensus movement
+
+def consensus_flows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return flows.consensus_flows(*_pw(spark, base_dir))
+
+
+def source_hit_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    return flows.source_hit_rate(*_pw(spark, base_dir))

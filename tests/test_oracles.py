@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from pickrank import jobs
-from pickrank.operators import history, pages, quality, ranking, timeline, weights
+from pickrank.operators import flows, history, pages, quality, ranking, timeline, weights
 
 ORACLES = {
     "vote_tally": ranking.VOTE_TALLY_SQL,
@@ -52,6 +52,8 @@ ORACLES = {
     "archive_urls": pages.ARCHIVE_URLS_SQL,
     "add_weights": weights.ADD_WEIGHTS_SQL,
     "stream_top_items": ranking.TOP_ITEMS_SQL,
+    "consensus_flows": flows.CONSENSUS_FLOWS_SQL,
+    "source_hit_rate": flows.SOURCE_HIT_RATE_SQL,
 }
 
 TABLES = ["broker_picks", "item_weights", "ballot_pages", "article_pages", "volume_feed", "period_requests"]
@@ -127,3 +129,25 @@ def test_register_views(spark, data_dir):
     assert first["ledger"][1] == first["picks"][1]
     assert spark.sql("SELECT count(*) FROM top_items").first()[0] == first["top_items"][1]
     assert {k for k, (kind, _) in first.items() if kind == "table"} == {"picks", "weights"}
+
+
+def test_stream_ingest_equals_batch_extraction(spark, data_dir):
+    from collections import Counter
+
+    from pyspark.sql import functions as F
+
+    from pickrank.functions.periods import period_of
+    from pickrank.operators import pages as page_ops
+    from pickrank.sources.tables import read_ballot_pages
+
+    for folder in _folders(data_dir):
+        streamed = Counter(tuple(r) for r in jobs.stream_ballot_ingest(spark, folder).select(
+            "page_id", "period", "block", "source", "position", "item").collect())
+        pages_df = read_ballot_pages(spark, folder)
+        ok = pages_df.where((F.col("status") == 200) & F.col("body").isNotNull()).select(
+            "page_id", F.coalesce("period", period_of(F.col("fetched_at"))).alias("period"))
+        batch = page_ops.extract_ballots(pages_df).join(ok, "page_id").select(
+            "page_id", "period", "block", "source", F.posexplode("items").alias("pos", "item"))
+        want = Counter((r["page_id"], r["period"], r["block"], r["source"], r["pos"] + 1, r["item"])
+                       for r in batch.collect())
+        assert streamed == want
