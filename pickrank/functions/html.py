@@ -89,7 +89,13 @@ class _TreeBuilder(HTMLParser):
                 return
 
     def handle_data(self, data):
-        self._open[-1].children.append(data)
+        # Text between two tags is one string, even when the tokenizer
+        # delivers it in pieces (around a bare '<', for instance).
+        children = self._open[-1].children
+        if children and isinstance(children[-1], str):
+            children[-1] += data
+        else:
+            children.append(data)
 
 
 def parse(text: str) -> Node:

@@ -102,3 +102,8 @@ def test_main_text_falls_back_to_dense_blocks():
 def test_main_text_nothing_left():
     assert html.main_text("<html><body><nav>menu</nav><footer>f</footer></body></html>") is None
     assert html.main_text(None) is None
+
+
+def test_text_between_tags_is_one_string():
+    page = _page('<div class="bx-corretoras" data-name="N"><tbody><tr><td>1</td><td> a < b </td></tr></tbody></div>')
+    assert _ballots(page) == [(1, "N", ["a < b"])]

@@ -151,3 +151,28 @@ def test_stream_ingest_equals_batch_extraction(spark, data_dir):
         want = Counter((r["page_id"], r["period"], r["block"], r["source"], r["pos"] + 1, r["item"])
                        for r in batch.collect())
         assert streamed == want
+
+
+def test_main_text_keeps_headline_and_drops_boilerplate(spark, data_dir):
+    import re
+
+    import pyarrow.parquet as pq
+
+    folder = os.path.join(data_dir, "sf0.01")
+    pages_by_id = {r["page_id"]: r["html"] for r in pq.read_table(f"{folder}/article_pages.parquet").to_pylist()}
+    texts = {r["page_id"]: r["text"] for r in jobs.extract_main_text(spark, folder).collect()}
+    assert texts.keys() == pages_by_id.keys()
+    checked = 0
+    for page_id, page in pages_by_id.items():
+        text = texts[page_id]
+        if page is None:
+            assert text is None
+            continue
+        footer = re.search(r"<footer>(.*?)</footer>", page, re.S)
+        if footer and text:
+            assert footer.group(1).strip() not in text
+        headline = re.search(r"<(article|main)>\s*<h1>(.*?)</h1>", page, re.S)
+        if headline:
+            assert text is not None and text.splitlines()[0] == headline.group(2).strip()
+            checked += 1
+    assert checked > 0
