@@ -181,7 +181,8 @@ def approx_item_breadth(spark: SparkSession, base_dir: str) -> DataFrame:
 # Quality
 
 def stored_periods(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.stored_periods(read_picks(spark, base_dir))
+    # Read as a store: a missing table gives no period rather than an error.
+    return quality.stored_periods(PickStore(spark, table_path(base_dir, "broker_picks")).read())
 
 
 def stored_period_gaps(spark: SparkSession, base_dir: str) -> DataFrame:

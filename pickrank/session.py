@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import os
 import tempfile
 import uuid
@@ -9,6 +10,8 @@ import zipfile
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger("pickrank.session")
+
 _SHIPPED: set[str] = set()
 
 
@@ -64,14 +67,22 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (idempotent per app).
 
-    Python UDFs and ``mapInArrow`` functions are pickled by reference, so the
-    workers must be able to import ``pickrank``. The package is zipped once
-    on the driver and handed to ``addPyFile``, which distributes it.
+    Python UDFs and ``mapInArrow`` functions are pickled by reference, so
+    workers must be able to import ``pickrank``. On a cluster, ship it the
+    usual way (``spark-submit --py-files`` or an installed package). On a
+    local master, where the driver's disk is the whole cluster, the package
+    is zipped once and handed to ``addPyFile``.
     """
     sc = spark.sparkContext
     app = sc.applicationId
     if app in _SHIPPED:
         return
+    _SHIPPED.add(app)
+    if not sc.master.startswith("local"):
+        shipped = spark.conf.get("spark.submit.pyFiles", "") or ""
+        if "pickrank" not in shipped:
+            log.info("pickrank is not in spark.submit.pyFiles; workers must have it installed")
+        return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     out_dir = tempfile.mkdtemp(prefix="pickrank-pyfiles-")
     zip_path = os.path.join(out_dir, "pickrank.zip")
@@ -83,7 +94,6 @@ def ship_package(spark: SparkSession) -> None:
                     rel = os.path.relpath(full, os.path.dirname(pkg_dir))
                     zf.write(full, rel)
     sc.addPyFile(zip_path)
-    _SHIPPED.add(app)
 
 
 def materialize(df):
