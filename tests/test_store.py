@@ -102,3 +102,29 @@ def test_backfill_retries_failed_months(spark, scratch):
     assert after - before == _bag(picks_df(spark, [("2023-12", "XP", "D1")]))
     load.backfill_history(spark, pages_df(spark, rows), store, weights, "2023-10", "2024-01-31 00:00:00")
     assert _bag(store.read()) == after
+
+
+def test_revised_ballot_under_each_mode(spark, scratch):
+    from pickrank.operators import ranking
+    stored = [("2024-05", "XP", "A"), ("2024-05", "XP", "B"), ("2024-04", "XP", "A")]
+    revised = picks_df(spark, [("2024-05", "XP", "A"), ("2024-05", "XP", "C")])
+    votes = {}
+    for mode in ("append", "replace_all", "replace_periods"):
+        store = PickStore.create(spark, os.path.join(scratch, mode), picks_df(spark, stored))
+        store.write(revised, mode)
+        tally = ranking.tally_votes(store.read().where("period = '2024-05'")).collect()
+        votes[mode] = sorted((r["item"], r["votes"]) for r in tally)
+    # Appending merges the old and new lists: the withdrawn ticker keeps its vote.
+    assert votes["append"] == [("A", 1), ("B", 1), ("C", 1)]
+    assert votes["replace_periods"] == [("A", 1), ("C", 1)]
+    assert votes["replace_all"] == [("A", 1), ("C", 1)]
+
+
+def test_guard_counts_rows_not_ballots(spark, scratch):
+    from pickrank.operators.pages import flatten_ballots
+    ballots = spark.createDataFrame([("2024-05", "XP", []), ("2024-05", "BTG", [])],
+                                    "period string, source string, items array<string>")
+    store = PickStore.create(spark, os.path.join(scratch, "s"), picks_df(spark, BASE))
+    assert ballots.count() == 2
+    assert store.write(flatten_ballots(ballots), "replace_all") is False
+    assert _bag(store.read()) == _bag(picks_df(spark, BASE))
