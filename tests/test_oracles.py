@@ -176,3 +176,13 @@ def test_main_text_keeps_headline_and_drops_boilerplate(spark, data_dir):
             assert text is not None and text.splitlines()[0] == headline.group(2).strip()
             checked += 1
     assert checked > 0
+
+
+def test_parameterised_sql_on_views(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    jobs.register_views(spark, folder)
+    rows = spark.sql("SELECT item FROM top_items WHERE period = :p ORDER BY rank", args={"p": "2024-06"}).collect()
+    assert [r["item"] for r in rows] == [r["item"] for r in jobs.consensus_month(spark, folder).collect()]
+    dropped = spark.sql("SELECT count(*) FROM changes WHERE status = :s AND period = :p",
+                        args={"s": "Saída", "p": "2024-06"}).first()[0]
+    assert dropped == jobs.changes_for_status_month(spark, folder).count()

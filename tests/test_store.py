@@ -128,3 +128,13 @@ def test_guard_counts_rows_not_ballots(spark, scratch):
     assert ballots.count() == 2
     assert store.write(flatten_ballots(ballots), "replace_all") is False
     assert _bag(store.read()) == _bag(picks_df(spark, BASE))
+
+
+def test_same_name_blocks_count_as_two_ballots(spark, scratch):
+    pages = pages_df(spark, [page(1, SITE, "2024-05-10T00:00:00",
+                                  ballot_html([("XP", ["VALE3"]), ("XP", ["VALE3", "PETR4"])]))])
+    store = PickStore(spark, os.path.join(scratch, "s"))
+    result = load.load_current_month(spark, pages, store, weights_df(spark, []), "2024-05-31 00:00:00")
+    # One voter, two ballots: the panel is two, so nothing is unanimous.
+    assert [tuple(r) for r in result.report.collect()] == [(1, "PETR4", 1, False, ""), (2, "VALE3", 1, False, "")]
+    assert store.read().count() == 3
