@@ -106,7 +106,7 @@ def _report(store: PickStore, weights: DataFrame, ballots: DataFrame, month: str
     """Report of one month, unanimity judged against the ballots of this run."""
     panel = (ballots.where(F.col("period") == F.lit(month)).groupBy("period")
              .agg(F.count("*").alias("n_sources")))
-    month_rows = store.read().where(F.col("period") == F.lit(month))
+    month_rows = store.read_periods([month])
     return report_rows(top_items(month_rows, weights), panel).orderBy("position").drop("period")
 
 

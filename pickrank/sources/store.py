@@ -46,6 +46,11 @@ def _with_partition(rows: DataFrame) -> DataFrame:
     return rows.select("period", "source", "item", month.alias(PARTITION_COLUMN))
 
 
+def _well_formed_text(period) -> bool:
+    return (isinstance(period, str) and len(period) == 7 and period[:4].isascii() and period[:4].isdigit()
+            and period[4] == "-" and period[5:] in {f"{m:02d}" for m in range(1, 13)})
+
+
 def _missing(exc: AnalysisException) -> bool:
     cond = getattr(exc, "getCondition", None) or getattr(exc, "getErrorClass", None)
     name = cond() if cond else None
@@ -75,6 +80,23 @@ class PickStore:
             return self.spark.createDataFrame([], schemas.PICKS)
         return df.select("period", "source", "item")
 
+    def read_periods(self, periods: list[str]) -> DataFrame:
+        """Stored rows of the given periods only, reading only their partitions.
+
+        The partition of a period is known from its text, so the filter on
+        the partition column prunes every other month's files before any is
+        opened; the filter on ``period`` itself keeps the answer exact.
+        """
+        keys = sorted({p if _well_formed_text(p) else OTHER_PARTITION for p in periods})
+        try:
+            df = self.spark.read.schema(STORE_SCHEMA).parquet(self.path)
+        except AnalysisException as exc:
+            if not _missing(exc):
+                raise
+            return self.spark.createDataFrame([], schemas.PICKS)
+        return (df.where(F.col(PARTITION_COLUMN).isin(keys) & F.col("period").isin(list(periods)))
+                .select("period", "source", "item"))
+
     def write(self, batch: DataFrame, mode: str = "replace_periods") -> bool:
         """Write a batch of ``period, source, item`` rows; False when refused as empty."""
         if mode not in WRITE_MODES:
@@ -93,22 +115,31 @@ class PickStore:
         return True
 
     def _replace_periods(self, rows: DataFrame) -> None:
-        replaced = (rows.select("period").where(F.col("period").isNotNull() & (F.col("period") != ""))
-                    .distinct())
-        touched = _with_partition(rows).select(PARTITION_COLUMN).distinct()
+        # The batch's months: a short list, bounded by the calendar, read once.
+        parts = (_with_partition(rows).where(F.col("period").isNotNull() & (F.col("period") != ""))
+                 .select("period", PARTITION_COLUMN).distinct().collect())
+        replaced = sorted({r["period"] for r in parts})
+        touched = sorted({r[PARTITION_COLUMN] for r in parts} | self._null_partition(rows))
         current = self.spark.read.schema(STORE_SCHEMA).parquet(self.path) if self._exists() else None
         if current is None:
             kept = self.spark.createDataFrame([], STORE_SCHEMA)
         else:
             # Rows of the touched partitions that the batch does not replace,
-            # materialised before their files are overwritten.
-            kept = materialize(current.join(touched, PARTITION_COLUMN, "left_semi")
-                               .join(replaced, "period", "left_anti")
+            # materialised before their files are overwritten. The partition
+            # filter is static, so only those months' files are read.
+            keep = F.col("period").isNull() | ~F.col("period").isin(replaced)
+            kept = materialize(current.where(F.col(PARTITION_COLUMN).isin(touched) & keep)
                                .select("period", "source", "item", PARTITION_COLUMN))
         out = kept.unionByName(_with_partition(rows))
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(PARTITION_COLUMN).parquet(self.path))
 
+    @staticmethod
+    def _null_partition(rows: DataFrame) -> set[str]:
+        """The shared partition, when the batch has NULL or '' periods."""
+        odd = rows.where(F.col("period").isNull() | (F.col("period") == "")).limit(1).count()
+        return {OTHER_PARTITION} if odd else set()
+
     def _exists(self) -> bool:
         try:
             self.spark.read.schema(STORE_SCHEMA).parquet(self.path)

@@ -138,3 +138,12 @@ def test_same_name_blocks_count_as_two_ballots(spark, scratch):
     # One voter, two ballots: the panel is two, so nothing is unanimous.
     assert [tuple(r) for r in result.report.collect()] == [(1, "PETR4", 1, False, ""), (2, "VALE3", 1, False, "")]
     assert store.read().count() == 3
+
+
+def test_period_read_prunes_partitions(spark, scratch):
+    store = PickStore.create(spark, os.path.join(scratch, "s"), picks_df(spark, BASE))
+    df = store.read_periods(["2024-02"])
+    assert _bag(df) == _bag(picks_df(spark, [r for r in BASE if r[0] == "2024-02"]))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(month" in plan and "2024-02" in plan
+    assert _bag(store.read_periods(["", " 2024-02"])) == _bag(picks_df(spark, [r for r in BASE if r[0] in ("", " 2024-02")]))
