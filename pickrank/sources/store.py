@@ -115,12 +115,11 @@ class PickStore:
         return True
 
     def _replace_periods(self, rows: DataFrame) -> None:
-        # The batch's months: a short list, bounded by the calendar, read once.
-        parts = (_with_partition(rows).where(F.col("period").isNotNull() & (F.col("period") != ""))
-                 .select("period", PARTITION_COLUMN).distinct().collect())
-        replaced = sorted({r["period"] for r in parts})
-        touched = sorted({r[PARTITION_COLUMN] for r in parts} | self._null_partition(rows))
-        current = self.spark.read.schema(STORE_SCHEMA).parquet(self.path) if self._exists() else None
+        # The batch's (period, partition) pairs: a short list, bounded by the calendar.
+        parts = _with_partition(rows).select("period", PARTITION_COLUMN).distinct().collect()
+        replaced = sorted({r["period"] for r in parts if r["period"]})
+        touched = sorted({r[PARTITION_COLUMN] for r in parts})
+        current = self._current()
         if current is None:
             kept = self.spark.createDataFrame([], STORE_SCHEMA)
         else:
@@ -134,19 +133,12 @@ class PickStore:
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(PARTITION_COLUMN).parquet(self.path))
 
-    @staticmethod
-    def _null_partition(rows: DataFrame) -> set[str]:
-        """The shared partition, when the batch has NULL or '' periods."""
-        odd = rows.where(F.col("period").isNull() | (F.col("period") == "")).limit(1).count()
-        return {OTHER_PARTITION} if odd else set()
-
-    def _exists(self) -> bool:
+    def _current(self) -> DataFrame | None:
         try:
-            self.spark.read.schema(STORE_SCHEMA).parquet(self.path)
-            return True
+            return self.spark.read.schema(STORE_SCHEMA).parquet(self.path)
         except AnalysisException as exc:
             if _missing(exc):
-                return False
+                return None
             raise
 
 
