@@ -141,3 +141,27 @@ def backfill_history(spark: SparkSession, pages: DataFrame, store: PickStore, we
     store.write(batch, "replace_periods")
     loaded = [r[0] for r in ballots.select("period").distinct().orderBy("period").collect()]
     return LoadResult(store.read(), _report(store, weights, ballots, month), loaded)
+
+
+# Plans for spec 'all' (floor year 2022) as of 2026-12-31, stated in SQL.
+
+MISSING_PERIODS_SQL = """
+WITH w AS (SELECT printf('%04d-%02d', i // 12, i % 12 + 1) AS period FROM range(2022 * 12, 2026 * 12 + 12) r(i))
+SELECT period FROM w
+WHERE period = '2026-12'
+   OR period NOT IN (SELECT period FROM broker_picks WHERE period IS NOT NULL AND period <> '')
+"""
+
+BACKFILL_PLAN_SQL = f"""
+WITH m AS ({MISSING_PERIODS_SQL}),
+b AS (SELECT DISTINCT rtrim(CASE WHEN position('/historico/' IN url) > 0
+                                 THEN substr(url, 1, position('/historico/' IN url) - 1)
+                                 ELSE url END, '/') AS base FROM ballot_pages),
+u AS (SELECT m.period, b.base,
+             b.base || '/historico/' || CAST(CAST(substr(m.period, 6, 2) AS INT) AS VARCHAR) || '/'
+               || substr(m.period, 1, 4) AS url
+      FROM m, b)
+SELECT period, base, url,
+       EXISTS (SELECT 1 FROM ballot_pages p WHERE p.url = u.url AND p.status = 200 AND p.body IS NOT NULL) AS saved
+FROM u
+"""

@@ -8,6 +8,7 @@ import pytest
 
 from pickrank import jobs
 from pickrank.operators import flows, history, pages, quality, ranking, timeline, weights
+from pickrank.plans import load
 
 ORACLES = {
     "vote_tally": ranking.VOTE_TALLY_SQL,
@@ -53,6 +54,11 @@ ORACLES = {
     "add_weights": weights.ADD_WEIGHTS_SQL,
     "stream_top_items": ranking.TOP_ITEMS_SQL,
     "consensus_flows": flows.CONSENSUS_FLOWS_SQL,
+    "top10_entries_exits": timeline.TOP10_ENTRIES_EXITS_SQL,
+    "top_item_streaks": timeline.TOP_ITEM_STREAKS_SQL,
+    "source_consensus_alignment": timeline.SOURCE_CONSENSUS_ALIGNMENT_SQL,
+    "missing_periods": load.MISSING_PERIODS_SQL,
+    "backfill_plan": load.BACKFILL_PLAN_SQL,
     "source_hit_rate": flows.SOURCE_HIT_RATE_SQL,
 }
 
