@@ -106,3 +106,30 @@ def test_extraction_writes_ballots_beside_quarantine(spark, scratch):
     ballots, quarantine = P.write_extraction(df, os.path.join(scratch, "x"))
     assert _rows(ballots, "block", "items") == [(1, ["X"]), (2, ["Y"])]
     assert _rows(quarantine, "block", "reason") == [(2, "repeated_name")]
+
+
+def test_rendered_store_round_trips_through_extraction(spark, data_dir):
+    import html as std_html
+    import os
+
+    import pyarrow.parquet as pq
+
+    rows = pq.read_table(os.path.join(data_dir, "sf0.01", "broker_picks.parquet")).to_pylist()
+    lists = {}
+    for r in rows:
+        if r["period"] and r["source"] is not None and r["item"] is not None:
+            lists.setdefault(r["period"], {}).setdefault(r["source"], []).append(r["item"])
+    page_rows, expected = [], set()
+    for n, (period, by_source) in enumerate(sorted(lists.items()), start=1):
+        blocks = []
+        for b, (source, items) in enumerate(by_source.items(), start=1):
+            cells = "".join(f"<tr><td>{i}</td><td>{std_html.escape(t)}</td></tr>" for i, t in enumerate(items))
+            blocks.append(f'<div class="bx-corretoras" data-name="{std_html.escape(source)}">'
+                          f"<table><tbody>{cells}</tbody></table></div>")
+            kept = [t.strip() for t in items if t.strip()]
+            if kept:
+                expected.add((n, b, source.strip(), tuple(kept)))
+        body = ('<html><head><meta charset="utf-8"></head><body>' + "".join(blocks) + "</body></html>").encode()
+        page_rows.append(page(n, f"{SITE}/historico/1/2000", "2024-01-01T00:00:00", body))
+    got = {(r["page_id"], r["block"], r["source"], tuple(r["items"])) for r in P.extract_ballots(pages_df(spark, page_rows)).collect()}
+    assert got == expected and len(expected) > 500
