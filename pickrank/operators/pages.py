@@ -23,7 +23,6 @@ from pickrank.functions.periods import (archive_period, month_index, month_index
 from pickrank.functions.text import url_host
 from pickrank.session import materialize, ship_package
 
-FALLBACK_NAME = "Desconhecida"
 ARCHIVE_MARK = "/historico/"
 
 _BLOCKS_ARROW = pa.schema([
