@@ -375,7 +375,7 @@ def stream_top_items(spark: SparkSession, base_dir: str) -> DataFrame:
     query = streams.stream_top_items(spark, base_dir, read_weights(spark, base_dir), out, ckpt,
                                      glob="broker_picks.parquet")
     query.awaitTermination()
-    return spark.read.parquet(out)
+    return streams.read_stream_top_items(spark, out)
 
 
 # Consensus movement

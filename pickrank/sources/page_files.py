@@ -25,5 +25,6 @@ def read_page_files(spark: SparkSession, path: str, url_prefix: str, glob: str =
     url = F.concat(F.lit(url_prefix.rstrip("/")), rel)
     return files.select(
         F.xxhash64("path").alias("page_id"), url.alias("url"), url_archive_period(url).alias("period"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("fetched_at"),
+        F.to_utc_timestamp(F.col("modificationTime"), spark.conf.get("spark.sql.session.timeZone"))
+        .cast("timestamp_ntz").alias("fetched_at"),
         F.lit(200).cast("int").alias("status"), F.col("content").alias("body"))

@@ -11,16 +11,18 @@ from __future__ import annotations
 import logging
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pickrank import schemas
 from pickrank.functions import html
-from pickrank.functions.periods import period_of
+from pickrank.functions.periods import is_well_formed, period_of
+from pickrank.operators.common import join_null_safe
 from pickrank.operators.pages import spread_pages
 from pickrank.operators.ranking import TOP_K, attach_weights, rank_order
-from pickrank.session import ship_package
+from pickrank.session import materialize, ship_package
 
 log = logging.getLogger("pickrank.streaming")
 
@@ -96,6 +98,24 @@ def stream_ballot_ingest(spark: SparkSession, source_dir: str, output_dir: str,
     return writer.start(output_dir)
 
 
+def _month_key(period: F.Column) -> F.Column:
+    """Partition key of a period: the month itself, or 'other' for any other text."""
+    return F.when(is_well_formed(period), period).otherwise(F.lit("other"))
+
+
+def _read_or_none(spark: SparkSession, path: str, schema: T.StructType):
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            return None
+        raise
+
+
+_VOTES_SCHEMA = T.StructType([T.StructField("period", T.StringType()), T.StructField("item", T.StringType()),
+                              T.StructField("votes", T.LongType()), T.StructField("month", T.StringType())])
+
+
 def stream_top_items(spark: SparkSession, source_dir: str, weights: DataFrame, output_dir: str,
                      checkpoint_dir: str, glob: str = "*.parquet", k: int = TOP_K,
                      available_now: bool = True, max_files_per_trigger: int | None = None):
@@ -104,26 +124,60 @@ def stream_top_items(spark: SparkSession, source_dir: str, weights: DataFrame, o
     State is the set of distinct brokers per (period, item), kept in the
     state store and restored from the checkpoint. Rows arriving late for an
     old period update that period's set, so there is no watermark: a
-    revision may come at any time. Each micro-batch publishes the complete
-    ranking, recomputed from the state, as one overwrite of ``output_dir``;
-    rerunning a batch after a failure writes the same table.
+    revision may come at any time.
+
+    Each micro-batch (update mode) carries only the groups it changed, with
+    their full current vote counts. They are merged into a vote table and
+    the periods they touch are re-ranked; both tables are partitioned by
+    month and only the touched months' partitions are rewritten, so a batch
+    costs what it changes, not the whole history. A replayed batch carries
+    the same counts and rewrites the same partitions. Read the result with
+    ``read_stream_top_items``.
     """
     picks = read_folder_stream(spark, source_dir, schemas.PICKS, glob, max_files_per_trigger)
     voters = picks.groupBy("period", "item").agg(F.collect_set("source").alias("sources"))
-
-    def publish(state: DataFrame, _batch_id: int) -> None:
-        votes = state.select("period", "item", F.size("sources").cast("long").alias("votes"))
-        ranked = attach_weights(votes, weights).withColumn(
+    votes_dir, top_dir = f"{output_dir}/votes", f"{output_dir}/top"
+
+    def publish(changed: DataFrame, _batch_id: int) -> None:
+        fresh = materialize(changed.select(
+            "period", "item", F.size("sources").cast("long").alias("votes"),
+            _month_key(F.col("period")).alias("month")))
+        months = [r[0] for r in fresh.select("month").distinct().collect()]
+        if not months:
+            return
+        old = _read_or_none(spark, votes_dir, _VOTES_SCHEMA)
+        merged = fresh
+        if old is not None:
+            kept = join_null_safe(old.where(F.col("month").isin(months)), fresh.select("period", "item"),
+                                  ["period", "item"], "left_anti")
+            merged = kept.unionByName(fresh)
+        merged = materialize(merged)
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("month").parquet(votes_dir))
+        ranked = attach_weights(merged.select("period", "item", "votes"), weights).withColumn(
             "_rn", F.row_number().over(_period_window()))
         top = ranked.where(F.col("_rn") <= k).select(
-            "period", F.col("_rn").cast("long").alias("rank"), "item", "votes", "weight")
-        top.write.mode("overwrite").parquet(output_dir)
+            "period", F.col("_rn").cast("long").alias("rank"), "item", "votes", "weight",
+            _month_key(F.col("period")).alias("month"))
+        (top.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("month").parquet(top_dir))
 
-    writer = (voters.writeStream.outputMode("complete").foreachBatch(publish)
+    writer = (voters.writeStream.outputMode("update").foreachBatch(publish)
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def read_stream_top_items(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The current top-k table maintained by ``stream_top_items``."""
+    schema = T.StructType([T.StructField("period", T.StringType()), T.StructField("rank", T.LongType()),
+                           T.StructField("item", T.StringType()), T.StructField("votes", T.LongType()),
+                           T.StructField("weight", T.LongType()), T.StructField("month", T.StringType())])
+    df = _read_or_none(spark, f"{output_dir}/top", schema)
+    if df is None:
+        return spark.createDataFrame([], schema).drop("month")
+    return df.select("period", "rank", "item", "votes", "weight")
+
+
 def _period_window():
     return Window.partitionBy("period").orderBy(*rank_order())

@@ -55,7 +55,25 @@ def test_stream_top_items_equals_batch(spark, scratch):
     # Late rows for old periods arrive after a restart from the checkpoint.
     write("b", rows[120:] + rows[:10])
     ingest.stream_top_items(spark, src, weights, out, ck).awaitTermination()
-    got = sorted((tuple(r) for r in spark.read.parquet(out).select("period", "rank", "item", "votes", "weight")
-                  .collect()), key=repr)
+    got = sorted((tuple(r) for r in ingest.read_stream_top_items(spark, out).collect()), key=repr)
+    want = sorted((tuple(r) for r in ranking.top_items(picks_df(spark, rows), weights).collect()), key=repr)
+    assert got == want
+
+
+def test_stream_top_items_one_file_per_batch(spark, scratch):
+    src, out, ck = (os.path.join(scratch, d) for d in ("src", "out", "ck"))
+    os.makedirs(src)
+    rows = [("2024-%02d" % (i % 4 + 1), f"S{i % 5}", f"I{i % 17}") for i in range(300)] + [
+        ("", "S9", "I1"), (None, None, "I2"), ("2024-01", "S1", None)]
+    schema = pa.schema([(f.name, pa.string()) for f in schemas.PICKS.fields])
+    for n in range(6):
+        part = rows[n::6]
+        pq.write_table(pa.Table.from_pylist([dict(zip(["period", "source", "item"], r)) for r in part], schema=schema),
+                       os.path.join(src, f"part-{n}.parquet"))
+    weights = weights_df(spark, [("I3", 5)])
+    query = ingest.stream_top_items(spark, src, weights, out, ck, max_files_per_trigger=1)
+    query.awaitTermination()
+    assert len(query.recentProgress) >= 6
+    got = sorted((tuple(r) for r in ingest.read_stream_top_items(spark, out).collect()), key=repr)
     want = sorted((tuple(r) for r in ranking.top_items(picks_df(spark, rows), weights).collect()), key=repr)
     assert got == want
