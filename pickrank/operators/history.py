@@ -21,9 +21,16 @@ ADDED, KEPT, DROPPED = "Entrada", "Manutenção", "Saída"
 
 
 def ledger(picks: DataFrame) -> DataFrame:
-    """Every stored row as it is, newest period first."""
+    """Every stored row as it is, newest period first.
+
+    The global sort range-partitions by its keys. Identical copies share a
+    key, so a row reloaded many times would land in one range; a row id,
+    fixed by the scan's split and position, is the last key, letting the
+    range partitioner split such a group without changing the order promised.
+    """
     return picks.select("period", "source", "item").orderBy(
-        F.desc_nulls_last("period"), F.asc_nulls_last("source"), F.asc_nulls_last("item"))
+        F.desc_nulls_last("period"), F.asc_nulls_last("source"), F.asc_nulls_last("item"),
+        F.monotonically_increasing_id())
 
 
 def ledger_for_source(picks: DataFrame, source: str) -> DataFrame:

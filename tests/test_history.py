@@ -61,3 +61,10 @@ def test_turnover(spark):
     assert rows["2024-02"]["turnover"] == 0.5
     assert (rows["2024-03"]["n_sources"], rows["2024-03"]["n_returning"]) == (2, 2)
     assert rows["2024-03"]["turnover"] == 0.5
+
+
+def test_vote_series_spans_months_with_only_null_items(spark):
+    from pickrank.operators import timeline
+    picks = picks_df(spark, [("2024-01", "A", None), ("2024-03", "A", "x"), ("bad", "A", "y")])
+    got = sorted(tuple(r) for r in timeline.item_vote_series(picks).collect())
+    assert got == [("x", "2024-01", 0), ("x", "2024-02", 0), ("x", "2024-03", 1)]
