@@ -16,14 +16,19 @@ _SHIPPED: set[str] = set()
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "pickrank") -> SparkSession:
+                  app_name: str = "pickrank", local_memory: str = "8g") -> SparkSession:
     """A session with the settings the operators assume.
 
     UTC session time (months are UTC months), adaptive execution for runtime
     re-planning of joins and skewed shuffles, and Arrow for Python hand-offs.
+    On a local master the driver JVM is also every executor, so its heap
+    (``local_memory``) is what aggregations and sorts get before spilling.
     """
+    builder = SparkSession.builder.master(master)
+    if master.startswith("local"):
+        builder = builder.config("spark.driver.memory", local_memory)
     builder = (
-        SparkSession.builder.master(master)
+        builder
         .appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))

@@ -35,3 +35,12 @@ def test_page_files(spark, scratch):
 
 def test_stored_periods_of_missing_table(spark, scratch):
     assert jobs.stored_periods(spark, scratch).collect() == []
+
+
+def test_main_text_sql_function(spark):
+    register_sql_functions(spark)
+    # A made-up article page.
+    spark.createDataFrame([(1, "<html><body><nav>menu</nav><article><p>Body text.</p></article></body></html>"),
+                           (2, None)], "page_id long, html string").createOrReplaceTempView("test_articles")
+    rows = spark.sql("SELECT page_id, main_text(html) AS t FROM test_articles ORDER BY page_id").collect()
+    assert [(r["page_id"], r["t"]) for r in rows] == [(1, "Body text."), (2, None)]
