@@ -192,3 +192,47 @@ def test_parameterised_sql_on_views(spark, data_dir):
     dropped = spark.sql("SELECT count(*) FROM changes WHERE status = :s AND period = :p",
                         args={"s": "Saída", "p": "2024-06"}).first()[0]
     assert dropped == jobs.changes_for_status_month(spark, folder).count()
+
+
+PICK_ONLY = ["vote_tally", "weighted_votes", "rank_items", "top_items", "unanimous_items", "report_all_periods",
+             "top_tie_audit", "roster", "baskets", "previous_baskets", "changes", "source_change_counts",
+             "turnover_by_period", "source_tenure", "source_gaps", "roster_changes", "item_vote_series",
+             "vote_momentum", "duplicate_picks", "item_breadth", "basket_size_stats", "consensus_flows",
+             "source_hit_rate", "top10_entries_exits", "top_item_streaks", "source_consensus_alignment"]
+
+
+@pytest.fixture(scope="module")
+def skewed_dir(data_dir):
+    """A pick table where one repeated row is a third of all rows, and one
+    ticker and one broker are hot; weights are the real lookup."""
+    import random
+    import shutil
+    import tempfile
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    rng = random.Random(7)
+    rows = []
+    for _ in range(6000):
+        period = f"2024-{rng.randint(1, 6):02d}" if rng.random() > 0.02 else rng.choice([None, "", "2024-1"])
+        source = f"B{rng.randint(0, 40)}" if rng.random() > 0.3 else "HOT"
+        item = "ZQVA3" if rng.random() < 0.3 else f"T{rng.randint(0, 60)}"
+        rows.append((period, source if rng.random() > 0.01 else None, item if rng.random() > 0.01 else None))
+    rows += [("2024-03", "HOT", "ZQVA3")] * 3000
+    rng.shuffle(rows)
+    folder = tempfile.mkdtemp(prefix="run-skew-")
+    pq.write_table(pa.table({"period": [r[0] for r in rows], "source": [r[1] for r in rows],
+                             "item": [r[2] for r in rows]}), os.path.join(folder, "broker_picks.parquet"))
+    shutil.copy(os.path.join(data_dir, "sf0.01", "item_weights.parquet"), folder)
+    return folder
+
+
+@pytest.mark.parametrize("name", PICK_ONLY)
+def test_hot_keys_match_oracle(spark, skewed_dir, name):
+    con = duckdb.connect()
+    for t in ("broker_picks", "item_weights"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{skewed_dir}/{t}.parquet')")
+    got = collections.Counter(tuple(_norm(x) for x in r) for r in getattr(jobs, name)(spark, skewed_dir).collect())
+    want = collections.Counter(tuple(_norm(x) for x in r) for r in con.sql(ORACLES[name]).fetchall())
+    assert got == want
