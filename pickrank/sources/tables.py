@@ -18,10 +18,20 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def _bind(df: DataFrame, field: T.StructField, session_zone: str):
+    source = df.schema[field.name].dataType
+    col = F.col(field.name)
+    if isinstance(source, T.TimestampType) and isinstance(field.dataType, T.TimestampNTZType):
+        # An instant becomes its UTC wall-clock time, whatever the session zone.
+        col = F.to_utc_timestamp(col, session_zone)
+    return col.cast(field.dataType).alias(field.name)
+
+
 def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a Parquet dataset and bind its columns by name to ``schema``."""
     df = spark.read.parquet(path)
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    return df.select([_bind(df, f, zone) for f in schema.fields])
 
 
 def read_picks(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -44,3 +44,19 @@ def test_main_text_sql_function(spark):
                            (2, None)], "page_id long, html string").createOrReplaceTempView("test_articles")
     rows = spark.sql("SELECT page_id, main_text(html) AS t FROM test_articles ORDER BY page_id").collect()
     assert [(r["page_id"], r["t"]) for r in rows] == [(1, "Body text."), (2, None)]
+
+
+def test_zoned_timestamps_read_as_utc_wall_clock(spark, scratch):
+    import datetime as dt
+
+    from pickrank.sources.tables import read_period_requests
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        instant = dt.datetime(2024, 2, 1, 1, 30, tzinfo=dt.timezone.utc)
+        zoned = spark.createDataFrame([(1, "2024", instant)], "req_id long, spec string, requested_at timestamp")
+        zoned.write.parquet(os.path.join(scratch, "period_requests.parquet"))
+        got = read_period_requests(spark, scratch).first()["requested_at"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got == dt.datetime(2024, 2, 1, 1, 30)
