@@ -60,3 +60,16 @@ def test_zoned_timestamps_read_as_utc_wall_clock(spark, scratch):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert got == dt.datetime(2024, 2, 1, 1, 30)
+
+
+def test_views_over_a_missing_store_are_empty_with_columns(spark, scratch):
+    from pickrank.sources.store import PickStore
+    from pickrank.sources.views import register_views
+    from tests.conftest import weights_df
+    counts = {r["name"]: r["n_rows"] for r in
+              register_views(spark, PickStore(spark, os.path.join(scratch, "none")).read(),
+                             weights_df(spark, [("A", 1)])).collect()}
+    assert counts == {"picks": 0, "weights": 1, "ledger": 0, "roster": 0, "top_items": 0, "changes": 0}
+    assert spark.table("top_items").columns == ["period", "rank", "item", "votes", "weight"]
+    assert spark.table("changes").columns == ["period", "source", "item", "status"]
+    assert spark.table("roster").columns == ["period", "n_sources", "sources"]
