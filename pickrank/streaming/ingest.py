@@ -98,9 +98,13 @@ def stream_ballot_ingest(spark: SparkSession, source_dir: str, output_dir: str,
     return writer.start(output_dir)
 
 
-def _month_key(period: F.Column) -> F.Column:
-    """Partition key of a period: the month itself, or 'other' for any other text."""
-    return F.when(is_well_formed(period), period).otherwise(F.lit("other"))
+def _year_key(period: F.Column) -> F.Column:
+    """Partition key of a period: its year, or 'other' for text that is not a month.
+
+    A year of vote rows (one per ticker and month) is small to rewrite, and
+    year partitions keep the number of files low.
+    """
+    return F.when(is_well_formed(period), F.substring(period, 1, 4)).otherwise(F.lit("other"))
 
 
 def _read_or_none(spark: SparkSession, path: str, schema: T.StructType):
@@ -113,7 +117,7 @@ def _read_or_none(spark: SparkSession, path: str, schema: T.StructType):
 
 
 _VOTES_SCHEMA = T.StructType([T.StructField("period", T.StringType()), T.StructField("item", T.StringType()),
-                              T.StructField("votes", T.LongType()), T.StructField("month", T.StringType())])
+                              T.StructField("votes", T.LongType()), T.StructField("year", T.StringType())])
 
 
 def stream_top_items(spark: SparkSession, source_dir: str, weights: DataFrame, output_dir: str,
@@ -129,7 +133,7 @@ def stream_top_items(spark: SparkSession, source_dir: str, weights: DataFrame, o
     Each micro-batch (update mode) carries only the groups it changed, with
     their full current vote counts. They are merged into a vote table and
     the periods they touch are re-ranked; both tables are partitioned by
-    month and only the touched months' partitions are rewritten, so a batch
+    year and only the touched years' partitions are rewritten, so a batch
     costs what it changes, not the whole history. A replayed batch carries
     the same counts and rewrites the same partitions. Read the result with
     ``read_stream_top_items``.
@@ -141,26 +145,26 @@ def stream_top_items(spark: SparkSession, source_dir: str, weights: DataFrame, o
     def publish(changed: DataFrame, _batch_id: int) -> None:
         fresh = materialize(changed.select(
             "period", "item", F.size("sources").cast("long").alias("votes"),
-            _month_key(F.col("period")).alias("month")))
-        months = [r[0] for r in fresh.select("month").distinct().collect()]
-        if not months:
+            _year_key(F.col("period")).alias("year")))
+        years = [r[0] for r in fresh.select("year").distinct().collect()]
+        if not years:
             return
         old = _read_or_none(spark, votes_dir, _VOTES_SCHEMA)
         merged = fresh
         if old is not None:
-            kept = join_null_safe(old.where(F.col("month").isin(months)), fresh.select("period", "item"),
+            kept = join_null_safe(old.where(F.col("year").isin(years)), fresh.select("period", "item"),
                                   ["period", "item"], "left_anti")
             merged = kept.unionByName(fresh)
         merged = materialize(merged)
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("month").parquet(votes_dir))
+         .partitionBy("year").parquet(votes_dir))
         ranked = attach_weights(merged.select("period", "item", "votes"), weights).withColumn(
             "_rn", F.row_number().over(_period_window()))
         top = ranked.where(F.col("_rn") <= k).select(
             "period", F.col("_rn").cast("long").alias("rank"), "item", "votes", "weight",
-            _month_key(F.col("period")).alias("month"))
+            _year_key(F.col("period")).alias("year"))
         (top.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("month").parquet(top_dir))
+         .partitionBy("year").parquet(top_dir))
 
     writer = (voters.writeStream.outputMode("update").foreachBatch(publish)
               .option("checkpointLocation", checkpoint_dir))
@@ -172,10 +176,10 @@ def read_stream_top_items(spark: SparkSession, output_dir: str) -> DataFrame:
     """The current top-k table maintained by ``stream_top_items``."""
     schema = T.StructType([T.StructField("period", T.StringType()), T.StructField("rank", T.LongType()),
                            T.StructField("item", T.StringType()), T.StructField("votes", T.LongType()),
-                           T.StructField("weight", T.LongType()), T.StructField("month", T.StringType())])
+                           T.StructField("weight", T.LongType()), T.StructField("year", T.StringType())])
     df = _read_or_none(spark, f"{output_dir}/top", schema)
     if df is None:
-        return spark.createDataFrame([], schema).drop("month")
+        return spark.createDataFrame([], schema).drop("year")
     return df.select("period", "rank", "item", "votes", "weight")
 
 
