@@ -68,3 +68,13 @@ def test_vote_series_spans_months_with_only_null_items(spark):
     picks = picks_df(spark, [("2024-01", "A", None), ("2024-03", "A", "x"), ("bad", "A", "y")])
     got = sorted(tuple(r) for r in timeline.item_vote_series(picks).collect())
     assert got == [("x", "2024-01", 0), ("x", "2024-02", 0), ("x", "2024-03", 1)]
+
+
+def test_approx_breadth_bound_on_both_paths(spark):
+    from pickrank.operators import timeline
+    rows = [("2024-01", f"S{i}", "BIG") for i in range(5000)] + [("2024-01", f"S{i}", "SMALL") for i in range(17)]
+    rows += rows[:300] + [("2024-02", None, "SMALL"), ("2024-02", "S1", None)]
+    got = {r["item"]: r["approx_sources"] for r in timeline.approx_item_breadth(picks_df(spark, rows)).collect()}
+    assert got.keys() == {"BIG", "SMALL"}
+    assert got["SMALL"] == 17.0
+    assert abs(got["BIG"] - 5000) <= 0.05 * 5000
