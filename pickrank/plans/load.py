@@ -118,7 +118,7 @@ def load_current_month(spark: SparkSession, pages: DataFrame, store: PickStore,
     batch = page_ops.flatten_ballots(ballots)
     if batch.isEmpty():
         raise NothingExtracted(f"no ballot extracted for {month}; store unchanged")
-    store.write(batch, mode)
+    store.write(batch, mode, checkpoint=False)
     return LoadResult(store.read(), _report(store, weights, ballots, month), [month])
 
 
@@ -138,7 +138,7 @@ def backfill_history(spark: SparkSession, pages: DataFrame, store: PickStore, we
     batch = page_ops.flatten_ballots(ballots)
     if batch.isEmpty():
         raise NothingExtracted("no archive month yielded a ballot; store unchanged")
-    store.write(batch, "replace_periods")
+    store.write(batch, "replace_periods", checkpoint=False)
     loaded = [r[0] for r in ballots.select("period").distinct().orderBy("period").collect()]
     return LoadResult(store.read(), _report(store, weights, ballots, month), loaded)
 

@@ -97,11 +97,17 @@ class PickStore:
         return (df.where(F.col(PARTITION_COLUMN).isin(keys) & F.col("period").isin(list(periods)))
                 .select("period", "source", "item"))
 
-    def write(self, batch: DataFrame, mode: str = "replace_periods") -> bool:
-        """Write a batch of ``period, source, item`` rows; False when refused as empty."""
+    def write(self, batch: DataFrame, mode: str = "replace_periods", checkpoint: bool = True) -> bool:
+        """Write a batch of ``period, source, item`` rows; False when refused as empty.
+
+        The batch is checkpointed first unless the caller says it already
+        derives cheaply from a checkpointed relation (``checkpoint=False``).
+        """
         if mode not in WRITE_MODES:
             raise ValueError(f"unknown write mode {mode!r}; expected one of {WRITE_MODES}")
-        rows = materialize(batch.select("period", "source", "item"))
+        rows = batch.select("period", "source", "item")
+        if checkpoint:
+            rows = materialize(rows)
         if rows.isEmpty():
             log.warning("empty batch: nothing written to %s (mode %s)", self.path, mode)
             return False
