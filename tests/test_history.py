@@ -73,8 +73,8 @@ def test_vote_series_spans_months_with_only_null_items(spark):
 def test_approx_breadth_bound_on_both_paths(spark):
     from pickrank.operators import timeline
     rows = [("2024-01", f"S{i}", "BIG") for i in range(5000)] + [("2024-01", f"S{i}", "SMALL") for i in range(17)]
-    rows += rows[:300] + [("2024-02", None, "SMALL"), ("2024-02", "S1", None)]
+    rows += rows[:300] + [("2024-02", None, "SMALL"), ("2024-02", "S1", None), ("2024-02", None, "NOBODY")]
     got = {r["item"]: r["approx_sources"] for r in timeline.approx_item_breadth(picks_df(spark, rows)).collect()}
-    assert got.keys() == {"BIG", "SMALL"}
-    assert got["SMALL"] == 17.0
+    assert got.keys() == {"BIG", "SMALL", "NOBODY"}
+    assert got["SMALL"] == 17.0 and got["NOBODY"] == 0.0
     assert abs(got["BIG"] - 5000) <= 0.05 * 5000
