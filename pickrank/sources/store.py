@@ -63,6 +63,9 @@ class PickStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        # The listed relation, kept until this store's next write so that
+        # reads between writes share one file listing (one writer per store).
+        self._listed: DataFrame | None = None
 
     @classmethod
     def create(cls, spark: SparkSession, path: str, picks: DataFrame) -> "PickStore":
@@ -72,13 +75,10 @@ class PickStore:
 
     def read(self) -> DataFrame:
         """The stored rows, bound by name; a missing store is an empty relation."""
-        try:
-            df = self.spark.read.schema(STORE_SCHEMA).parquet(self.path)
-        except AnalysisException as exc:
-            if not _missing(exc):
-                raise
+        current = self._current()
+        if current is None:
             return self.spark.createDataFrame([], schemas.PICKS)
-        return df.select("period", "source", "item")
+        return current.select("period", "source", "item")
 
     def read_periods(self, periods: list[str]) -> DataFrame:
         """Stored rows of the given periods only, reading only their partitions.
@@ -88,11 +88,8 @@ class PickStore:
         opened; the filter on ``period`` itself keeps the answer exact.
         """
         keys = sorted({p if _well_formed_text(p) else OTHER_PARTITION for p in periods})
-        try:
-            df = self.spark.read.schema(STORE_SCHEMA).parquet(self.path)
-        except AnalysisException as exc:
-            if not _missing(exc):
-                raise
+        df = self._current()
+        if df is None:
             return self.spark.createDataFrame([], schemas.PICKS)
         return (df.where(F.col(PARTITION_COLUMN).isin(keys) & F.col("period").isin(list(periods)))
                 .select("period", "source", "item"))
@@ -111,13 +108,16 @@ class PickStore:
         if rows.isEmpty():
             log.warning("empty batch: nothing written to %s (mode %s)", self.path, mode)
             return False
-        if mode == "append":
-            _with_partition(rows).write.mode("append").partitionBy(PARTITION_COLUMN).parquet(self.path)
-        elif mode == "replace_all":
-            (_with_partition(rows).write.mode("overwrite").option("partitionOverwriteMode", "static")
-             .partitionBy(PARTITION_COLUMN).parquet(self.path))
-        else:
-            self._replace_periods(rows)
+        try:
+            if mode == "append":
+                _with_partition(rows).write.mode("append").partitionBy(PARTITION_COLUMN).parquet(self.path)
+            elif mode == "replace_all":
+                (_with_partition(rows).write.mode("overwrite").option("partitionOverwriteMode", "static")
+                 .partitionBy(PARTITION_COLUMN).parquet(self.path))
+            else:
+                self._replace_periods(rows)
+        finally:
+            self._listed = None
         return True
 
     def _replace_periods(self, rows: DataFrame) -> None:
@@ -140,12 +140,14 @@ class PickStore:
          .partitionBy(PARTITION_COLUMN).parquet(self.path))
 
     def _current(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(STORE_SCHEMA).parquet(self.path)
-        except AnalysisException as exc:
-            if _missing(exc):
-                return None
-            raise
+        if self._listed is None:
+            try:
+                self._listed = self.spark.read.schema(STORE_SCHEMA).parquet(self.path)
+            except AnalysisException as exc:
+                if _missing(exc):
+                    return None
+                raise
+        return self._listed
 
 
 def write_lookup(spark: SparkSession, path: str, weights: DataFrame) -> DataFrame:
