@@ -16,6 +16,7 @@ from pickrank.functions.periods import parse_period as parse_spec_column
 from pickrank.operators import articles, flows, history, quality, ranking, timeline
 from pickrank.operators import pages as page_ops
 from pickrank.operators.weights import add_weights as insert_weights
+from pickrank.operators.weights import weight_history
 from pickrank.plans import load as load_plans
 from pickrank.session import fresh_dir
 from pickrank.sources.store import PickStore, write_lookup
@@ -454,6 +455,11 @@ def consensus_flows(spark: SparkSession, base_dir: str) -> DataFrame:
     return flows.consensus_flows(*_pw(spark, base_dir))
 
 
+def item_weight_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each ticker's volume per month from the volume feed: latest valid observation, redeliveries once."""
+    return weight_history(read_volume_feed(spark, base_dir))
+
+
 def source_hit_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of each broker's monthly tickers that make the next month's top ten."""
     return flows.source_hit_rate(*_pw(spark, base_dir))

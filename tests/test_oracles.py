@@ -60,6 +60,7 @@ ORACLES = {
     "missing_periods": load.MISSING_PERIODS_SQL,
     "backfill_plan": load.BACKFILL_PLAN_SQL,
     "source_hit_rate": flows.SOURCE_HIT_RATE_SQL,
+    "item_weight_history": weights.WEIGHT_HISTORY_SQL,
 }
 
 TABLES = ["broker_picks", "item_weights", "ballot_pages", "article_pages", "volume_feed", "period_requests"]
