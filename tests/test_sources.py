@@ -73,3 +73,20 @@ def test_views_over_a_missing_store_are_empty_with_columns(spark, scratch):
     assert spark.table("top_items").columns == ["period", "rank", "item", "votes", "weight"]
     assert spark.table("changes").columns == ["period", "source", "item", "status"]
     assert spark.table("roster").columns == ["period", "n_sources", "sources"]
+
+
+def test_weight_history_resolves_late_and_repeated_deliveries(spark):
+    import datetime as dt
+
+    from pickrank import schemas
+    from pickrank.operators.weights import weight_history
+    t = dt.datetime
+    feed = spark.createDataFrame([
+        (1, "A", 100, t(2024, 1, 10)), (2, "A", 300, t(2024, 1, 20)),
+        (3, "A", 200, t(2024, 1, 15)),        # delivered late, older instant: not the latest
+        (4, "A", 300, t(2024, 1, 20)),        # redelivery of feed 2
+        (5, "A", -1, t(2024, 1, 31)), (6, "A", None, t(2024, 1, 31)), (7, None, 50, t(2024, 1, 5)),
+        (8, "B", 70, t(2024, 2, 1)), (9, "B", 80, t(2024, 2, 1)),
+    ], schemas.VOLUME_FEED)
+    got = sorted(tuple(r) for r in weight_history(feed).collect())
+    assert got == [("A", "2024-01", 300, 3), ("B", "2024-02", 80, 2)]
