@@ -147,3 +147,17 @@ def test_period_read_prunes_partitions(spark, scratch):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(month" in plan and "2024-02" in plan
     assert _bag(store.read_periods(["", " 2024-02"])) == _bag(picks_df(spark, [r for r in BASE if r[0] in ("", " 2024-02")]))
+
+
+def test_current_month_is_always_fetched_again(spark):
+    stored = picks_df(spark, [("2024-04", "XP", "A"), ("2024-05", "XP", "B")])
+    got = sorted(r[0] for r in load.missing_periods(spark, stored, "2024-04", "2024-05-20 00:00:00").collect())
+    assert got == ["2024-05"]
+
+
+def test_plan_for_a_single_month(spark):
+    pages = pages_df(spark, [page(1, SITE, "2023-01-05T00:00:00", ballot_html([("XP", ["A"])])),
+                             page(2, SITE + "/historico/1/2023", "2023-01-06T00:00:00", ballot_html([("XP", ["A"])]),
+                                  period="2023-01")])
+    plan = load.backfill_plan(spark, picks_df(spark, []), pages, "2023-01", "2023-01-31 00:00:00").collect()
+    assert [tuple(r) for r in plan] == [("2023-01", SITE, SITE + "/historico/1/2023", True)]
