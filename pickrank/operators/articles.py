@@ -11,34 +11,34 @@ from pickrank.functions import html
 from pickrank.operators.pages import spread_pages
 from pickrank.session import ship_package
 
-TEXT_SCHEMA = T.StructType([
-    T.StructField("page_id", T.LongType()),
-    T.StructField("url", T.StringType()),
-    T.StructField("text", T.StringType()),
-])
-_TEXT_ARROW = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("text", pa.string())])
-
-
 def _texts_of_batches(batches):
+    """Main text of each row's html; every other input column passes through."""
     for batch in batches:
-        ids = batch.column("page_id").to_pylist()
-        urls = batch.column("url").to_pylist()
-        texts = [html.main_text(h) for h in batch.column("html").to_pylist()]
-        yield pa.RecordBatch.from_pydict({"page_id": ids, "url": urls, "text": texts}, schema=_TEXT_ARROW)
+        names = [n for n in batch.schema.names if n != "html"]
+        texts = pa.array([html.main_text(h) for h in batch.column("html").to_pylist()], pa.string())
+        yield pa.RecordBatch.from_arrays([batch.column(n) for n in names] + [texts], names=names + ["text"])
+
+
+def _with_text(pages: DataFrame, keep: list[str]) -> DataFrame:
+    ship_package(pages.sparkSession)
+    rows = spread_pages(pages.select(*keep, "html"))
+    schema = T.StructType([pages.schema[c] for c in keep] + [T.StructField("text", T.StringType())])
+    return rows.mapInArrow(_texts_of_batches, schema)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """``page_id, url, text`` for every article page; NULL text when the
     download failed or nothing but boilerplate is left."""
-    ship_package(pages.sparkSession)
-    rows = spread_pages(pages.select("page_id", "url", "html"))
-    return rows.mapInArrow(_texts_of_batches, TEXT_SCHEMA)
+    return _with_text(pages, ["page_id", "url"])
 
 
 def ingest_article_text(spark: SparkSession, pages: DataFrame, path: str) -> DataFrame:
-    """Write the article text table (with fetch time and length) and read it back."""
-    text = extract_main_text(pages).join(pages.select("page_id", "fetched_at"), "page_id")
-    out = text.select("page_id", "url", "fetched_at", "text",
-                      F.length("text").cast("long").alias("n_chars"))
+    """Write the article text table (with fetch time and length) and read it back.
+
+    The fetch time travels through the extraction with its page, so each
+    page is read once and nothing is joined or shuffled afterwards.
+    """
+    text = _with_text(pages, ["page_id", "url", "fetched_at"])
+    out = text.select("page_id", "url", "fetched_at", "text", F.length("text").cast("long").alias("n_chars"))
     out.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
