@@ -133,3 +133,11 @@ def test_rendered_store_round_trips_through_extraction(spark, data_dir):
         page_rows.append(page(n, f"{SITE}/historico/1/2000", "2024-01-01T00:00:00", body))
     got = {(r["page_id"], r["block"], r["source"], tuple(r["items"])) for r in P.extract_ballots(pages_df(spark, page_rows)).collect()}
     assert got == expected and len(expected) > 500
+
+
+def test_spread_pages_only_when_splits_are_few(spark):
+    cores = spark.sparkContext.defaultParallelism
+    few = spark.range(100).selectExpr("id AS page_id", "CAST(id AS BINARY) AS body").coalesce(1)
+    assert P.spread_pages(few).rdd.getNumPartitions() == cores
+    many = spark.range(0, 100, 1, cores * 2).selectExpr("id AS page_id", "CAST(id AS BINARY) AS body")
+    assert P.spread_pages(many).rdd.getNumPartitions() == cores * 2
