@@ -137,7 +137,7 @@ def test_rendered_store_round_trips_through_extraction(spark, data_dir):
 
 def test_spread_pages_only_when_splits_are_few(spark):
     cores = spark.sparkContext.defaultParallelism
-    few = spark.range(100).selectExpr("id AS page_id", "CAST(id AS BINARY) AS body").coalesce(1)
+    few = spark.range(100).selectExpr("id AS page_id", "CAST(CAST(id AS STRING) AS BINARY) AS body").coalesce(1)
     assert P.spread_pages(few).rdd.getNumPartitions() == cores
-    many = spark.range(0, 100, 1, cores * 2).selectExpr("id AS page_id", "CAST(id AS BINARY) AS body")
+    many = spark.range(0, 100, 1, cores * 2).selectExpr("id AS page_id", "CAST(CAST(id AS STRING) AS BINARY) AS body")
     assert P.spread_pages(many).rdd.getNumPartitions() == cores * 2
