@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pickrank.session import ship_package
+from pickrank.session import fresh_dir, ship_package
 from pickrank.sources.tables import table_path
 
 
@@ -41,3 +41,14 @@ def buckets_for(df: DataFrame, size: Column, bytes_per_bucket: int, least: int =
     """How many buckets keep each near ``bytes_per_bucket``, from the summed ``size`` of all rows."""
     total = df.agg(F.sum(size)).first()[0] or 0
     return max(least, -(-int(total) // bytes_per_bucket))
+
+
+def saved(df: DataFrame, label: str) -> DataFrame:
+    """Write an intermediate table to the shared folder and read it back.
+
+    Like a checkpoint it cuts lineage and outlives executors; as a Parquet table it is also
+    compressed, and its size is known, so the planner can broadcast it if it is small.
+    """
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pickrank.llm import decontamination, mixing, near_duplicates, sharding, toxicity
+from pickrank.llm import (byte_repeats, decontamination, line_duplicates, mixing, near_duplicates, passages, sharding, toxicity, vector_search,
+                          warc)
 from pickrank.llm.frames import read_table
 
 
@@ -31,3 +32,28 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity score from a classifier fitted to the labelled ones."""
     return toxicity.toxicity_scores(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth vector the five others with the largest inner product."""
+    return vector_search.top_inner_products(read_table(spark, folder, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 13 words that an earlier one has."""
+    return passages.remove_passages(read_table(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Web pages written to WARC archives and read back, equal contents stored once."""
+    return warc.archived_pages(read_table(spark, folder, "pages"))
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without strings of 200 bytes that occur elsewhere."""
+    return byte_repeats.remove_strings(read_table(spark, folder, "documents"))
+
+
+def shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents without blocks of lines that an earlier one has."""
+    return line_duplicates.remove_shared_lines(read_table(spark, folder, "documents"))

@@ -109,18 +109,18 @@ def fit(texts: list[str | None], labels: list[int], terms=IDENTITY_TERMS, fairne
         return Model(np.zeros(0, np.uint64), np.zeros(0), float(np.log(share / (1 - share))))
     texts = pa.array(texts, pa.large_string())
     counts = np.zeros((2, 1 << _BITS), np.int32)
-    for first, n, text, feature in _features(texts):
-        place = (feature >> np.uint64(64 - _BITS)).astype(np.int64)
-        for label in (0, 1):
-            counts[label] += np.bincount(place[y[first + text] == label], minlength=1 << _BITS).astype(np.int32)
+    for first, _, text, feature in _features(texts):
+        np.add.at(counts, (y[first + text].astype(np.intp), (feature >> np.uint64(64 - _BITS)).astype(np.intp)), 1)
     sizes = len(y) - y.sum(), y.sum()
-    share = (counts[0] + counts[1]) / len(y)
+    used = np.flatnonzero(counts[0] + counts[1] >= 3)
+    clean, toxic = counts[:, used]
+    del counts
+    share = (clean + toxic) / len(y)
     error = np.sqrt((share * (1 - np.minimum(share, 1)) + 0.1 / len(y)) * (1 / sizes[0] + 1 / sizes[1]))
-    apart = np.abs(counts[1] / sizes[1] - counts[0] / sizes[0]) / error
-    apart[(counts[0] + counts[1] < 3) | (apart < significance)] = 0
-    best = np.argpartition(-apart, min(n_features, len(apart) - 1))[:n_features]
+    apart = np.abs(toxic / sizes[1] - clean / sizes[0]) / error
+    best = np.argsort(-apart, kind="stable")[:n_features]
     seen = np.zeros(1 << _BITS, bool)
-    seen[best[apart[best] > 0]] = True
+    seen[used[best[apart[best] >= significance]]] = True
 
     def pairs(column):
         found = [(first + text, feature) for first, _, text, feature in _features(column, seen)]
@@ -158,7 +158,7 @@ def held_out(doc_id):
     return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))
 
 
-def fit_to_labels(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000, max_chars: int = 200_000, **settings) -> Model:
+def fit_to_labels(docs: DataFrame, labels: DataFrame, max_rows: int = 6_000, max_chars: int = 200_000, **settings) -> Model:
     """Fit to labelled documents outside the held-out fifth.
 
     At most ``max_rows`` labelled documents are used, chosen by a hash of their id, so what
