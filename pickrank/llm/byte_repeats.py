@@ -144,6 +144,11 @@ def _match(stretches: DataFrame, kind: Kind) -> DataFrame:
     return runs.groupBy("shard", "p", "q").applyInArrow(work, "anchor long, content long, windows array<struct<at: int, least: long>>")
 
 
+def _read(part: Texts) -> Units:
+    places = np.arange(len(part.data) + 1)
+    return Units(BYTE_VALUES[part.data], part.bounds, places[:-1], places[1:])
+
+
 def remove_strings(docs: DataFrame, width: int = 200) -> DataFrame:
     """What is left of each document without strings of ``width`` bytes that also start anywhere else.
 
@@ -154,6 +159,6 @@ def remove_strings(docs: DataFrame, width: int = 200) -> DataFrame:
     """
     own = docs.select(column(docs, "doc_id").cast("long").alias("doc_id"), column(docs, "text").cast("string").alias("text"))
     own = own.withColumn("ref", F.xxhash64("doc_id", "text"))
-    kind = Kind(lambda part: Units(BYTE_VALUES[part.data], part.bounds), lambda part, units, a, b: part.data[a:b].tobytes(),
-                lambda part, units, i, keep: part.data[part.bounds[i]:part.bounds[i + 1]][keep].tobytes(), width, max(1, width // 6), ordered=False)
+    kind = Kind(_read, lambda part, units, i, keep: part.data[part.bounds[i]:part.bounds[i + 1]][keep].tobytes(),
+                width, max(1, width // 6), ordered=False)
     return remove_repeats(own, kind, _match).select("doc_id", F.col("n_units").alias("n_bytes"), "n_removed", "n_spans", "kept_sha256")

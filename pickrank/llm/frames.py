@@ -50,5 +50,5 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     compressed, and its size is known, so the planner can broadcast it if it is small.
     """
     path = fresh_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

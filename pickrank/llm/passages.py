@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pickrank.llm.frames import column
 from pickrank.llm.repeats import Kind, Units, remove_repeats
-from pickrank.llm.tokens import SPACED, Texts, words
+from pickrank.llm.tokens import SPACED, Texts, text_slices, words
 
 
 class BitVector:
@@ -101,12 +101,19 @@ def smallest_refs(texts: list[np.ndarray], refs: np.ndarray, width: int) -> list
     return np.split(least[np.searchsorted(ranges, low)], np.cumsum([len(t) - width + 1 for t in texts])[:-1])
 
 
+def _read(part: Texts) -> Units:
+    found = words(part, SPACED)
+    return Units(found.hashes, found.bounds, found.starts, found.ends)
+
+
 def _match(stretches: DataFrame, kind: Kind) -> DataFrame:
     window = pa.struct([("at", pa.int32()), ("least", pa.int64())])
 
     def work(table: pa.Table) -> pa.Table:
         refs, places = table["least"].to_numpy(), table["places"].to_numpy()
-        found = smallest_refs([np.frombuffer(u, np.uint64) for u in table["units"].to_pylist()], refs, kind.width)
+        texts = [units.values[a:b] for part in text_slices(table["units"].cast(pa.string())) for units in [_read(part)]
+                 for a, b in zip(units.bounds[:-1], units.bounds[1:], strict=True)]
+        found = smallest_refs(texts, refs, kind.width)
         windows = [[{"at": int(i), "least": int(x[i])} for i in (np.arange(len(x)) if n > 1 else np.flatnonzero(x < ref))]
                    for x, ref, n in zip(found, refs, places, strict=True)]
         return pa.table({"anchor": table["anchor"], "content": table["content"], "windows": pa.array(windows, pa.list_(window))})
@@ -114,11 +121,6 @@ def _match(stretches: DataFrame, kind: Kind) -> DataFrame:
     return stretches.groupBy("shard", "p", "q").applyInArrow(work, "anchor long, content long, windows array<struct<at: int, least: long>>")
 
 
-def _read(part: Texts) -> Units:
-    found = words(part, SPACED)
-    return Units(found.hashes, found.bounds)
-
-
 def _kept(part: Texts, units: Units, i: int, keep: np.ndarray) -> bytes:
     own = part.data[part.bounds[i]:part.bounds[i + 1]].tobytes().split()
     return b" ".join(own) if keep.all() else b" ".join([w for w, k in zip(own, keep.tolist(), strict=True) if k])
@@ -136,5 +138,5 @@ def remove_passages(docs: DataFrame, width: int = 13) -> DataFrame:
     last = (1 << 63) - 1
     own = docs.select(column(docs, "doc_id").cast("long").alias("doc_id"), column(docs, "text").cast("string").alias("text"))
     own = own.withColumn("ref", F.coalesce("doc_id", F.lit(last)))
-    kind = Kind(_read, lambda part, units, a, b: units.values[a:b].tobytes(), _kept, width, max(1, width // 2), ordered=True)
+    kind = Kind(_read, _kept, width, max(1, width // 2), ordered=True)
     return remove_repeats(own, kind, _match).select("doc_id", F.col("n_units").alias("n_words"), "n_removed", "kept_sha256", "n_spans")

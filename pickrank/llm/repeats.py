@@ -34,17 +34,22 @@ _SIGN = np.uint64(1 << 63)
 
 
 class Units(NamedTuple):
-    """What a text is made of: hash values of its units, and each text's bounds among them."""
+    """What a text is made of: hash values of its units, each text's bounds among them, and the units' bytes."""
 
     values: np.ndarray
     bounds: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+
+    def content(self, part: Texts, first: int, last: int) -> bytes:
+        """The text from one unit up to before another."""
+        return part.data[self.starts[first]:self.ends[last - 1]].tobytes()
 
 
 class Kind(NamedTuple):
     """How texts are read, how wide a window and an anchor are, and whether only later rows lose windows."""
 
     read: Callable[[Texts], Units]
-    content: Callable[[Texts, Units, int, int], bytes]
     keep: Callable[[Texts, Units, int, np.ndarray], bytes]
     width: int
     gram: int
@@ -181,7 +186,7 @@ def _first_cut(kind: Kind):
                     if differs.any():
                         r |= {"text": texts[row].as_py(), "known": np.flatnonzero(np.diff(np.concatenate(([0], gone, [0])))).tolist(), "open": [
                             {"anchor": int(s.anchors[k].view(np.int64)), "content": int(s.contents[k].view(np.int64)), "first": int(s.first[k] - start),
-                             "turn": int(s.at[k] - s.first[k]), "units": kind.content(part, units, s.first[k], s.last[k] + kind.width)}
+                             "turn": int(s.at[k] - s.first[k]), "units": units.content(part, s.first[k], s.last[k] + kind.width)}
                             for k in np.flatnonzero(differs) + a]}
                     else:
                         r |= _result(kind, part, units, i, gone)
