@@ -3,7 +3,8 @@
 A small tree builder over the standard library's ``html.parser``: script,
 style and comment content is never markup, an end tag closes the latest
 open element of its name and everything opened after it, stray end tags
-are ignored, and void elements never stay open. On that tree,
+close nothing, and void elements never stay open. Every tag and comment ends
+the text before it. On that tree,
 ``ballot_blocks`` reads broker lists and ``main_text`` picks an article's
 text. Spark distributes pages over tasks; these functions see one page.
 """
@@ -63,11 +64,21 @@ class Node:
         return self.attrs.get("class", "").split()
 
 
-class _TreeBuilder(HTMLParser):
+class _Parser(HTMLParser):
+    """The standard tokenizer; a ``<![`` declaration reads as a comment, whatever its keyword."""
+
+    def parse_html_declaration(self, i):
+        if self.rawdata.startswith("<![", i):
+            return self.parse_bogus_comment(i)
+        return super().parse_html_declaration(i)
+
+
+class _TreeBuilder(_Parser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = Node("#document", {})
         self._open = [self.root]
+        self._text_ended = False
 
     @staticmethod
     def _attrs(attrs) -> dict[str, str]:
@@ -82,7 +93,13 @@ class _TreeBuilder(HTMLParser):
     def handle_startendtag(self, tag, attrs):
         self._open[-1].children.append(Node(tag, self._attrs(attrs)))
 
+    def handle_comment(self, data):
+        self._text_ended = True
+
+    handle_decl = handle_pi = handle_comment
+
     def handle_endtag(self, tag):
+        self._text_ended = True
         for i in range(len(self._open) - 1, 0, -1):
             if self._open[i].tag == tag:
                 del self._open[i:]
@@ -92,10 +109,11 @@ class _TreeBuilder(HTMLParser):
         # Text between two tags is one string, even when the tokenizer
         # delivers it in pieces (around a bare '<', for instance).
         children = self._open[-1].children
-        if children and isinstance(children[-1], str):
+        if children and isinstance(children[-1], str) and not self._text_ended:
             children[-1] += data
         else:
             children.append(data)
+        self._text_ended = False
 
 
 def parse(text: str) -> Node:
@@ -109,7 +127,7 @@ class _CharsetFound(Exception):
     pass
 
 
-class _MetaCharset(HTMLParser):
+class _MetaCharset(_Parser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.charset: str | None = None
@@ -144,11 +162,12 @@ def declared_charset(body: bytes) -> str:
 
 def decode_body(body: bytes, charset: str) -> tuple[str, bool]:
     """Text of the body in ``charset`` with U+FFFD for undecodable bytes, and
-    whether any byte sequence was undecodable. An unknown charset name reads
-    as utf-8."""
+    whether any byte sequence was undecodable. A charset that is unknown, or
+    that names a codec which cannot turn any bytes into text, reads as utf-8."""
     try:
         codec = codecs.lookup(charset).name
-    except LookupError:
+        b"?".decode(codec, errors="replace")
+    except (LookupError, ValueError):
         codec = DEFAULT_CHARSET
     try:
         return body.decode(codec), False
@@ -213,11 +232,13 @@ BLOCK_ELEMENTS = frozenset([
     "figcaption", "br", "hr", "address", "details", "summary",
 ])
 
-# Class or id words of ad and reader-comment containers.
-BOILERPLATE_WORDS = re.compile(
-    r"(^|[-_ ])(ad|ads|advert|advertising|anuncio|banner|publicidade|sponsor|sponsored|promo|"
-    r"comment|comments|comentario|comentarios|disqus|share|social|related|newsletter|cookie|"
-    r"cookies|popup|sidebar|menu|breadcrumb|paywall)($|[-_ ])")
+# Classes and ids of ad and reader-comment containers. They count as whole names: a layout
+# class such as "no-sidebar" or "has-comments" says something about a page, not what an element is.
+BOILERPLATE_NAMES = frozenset([
+    "ad", "ads", "advert", "advertising", "anuncio", "banner", "publicidade", "sponsor", "sponsored", "promo",
+    "comment", "comments", "comentario", "comentarios", "disqus", "disqus_thread", "share", "social", "related",
+    "newsletter", "cookie", "cookies", "popup", "sidebar", "menu", "breadcrumb", "paywall",
+])
 
 MAX_LINK_DENSITY = 0.5
 _SPACES = re.compile(r"\s+")
@@ -226,31 +247,29 @@ _SPACES = re.compile(r"\s+")
 def _is_boilerplate(node: Node) -> bool:
     if node.tag in BOILERPLATE_ELEMENTS:
         return True
-    words = (node.attrs.get("class", "") + " " + node.attrs.get("id", "")).lower()
-    return bool(BOILERPLATE_WORDS.search(words))
+    names = (node.attrs.get("class", "") + " " + node.attrs.get("id", "")).lower().split()
+    return not BOILERPLATE_NAMES.isdisjoint(names)
 
 
 def _blocks(node: Node):
     """Linearise a subtree into ``(text, link_chars)`` blocks, skipping boilerplate."""
     blocks: list[list] = [[[], 0]]
-
-    def walk(n: Node, in_link: bool):
-        for child in n.children:
-            if isinstance(child, str):
-                blocks[-1][0].append(child)
-                if in_link:
-                    blocks[-1][1] += len(child.strip())
-                continue
-            if _is_boilerplate(child):
-                continue
-            is_block = child.tag in BLOCK_ELEMENTS
-            if is_block:
-                blocks.append([[], 0])
-            walk(child, in_link or child.tag == "a")
-            if is_block:
+    # Pages nest as deep as they have unclosed tags, so the walk keeps its own stack.
+    # None marks the end of a block element.
+    stack = [(child, node.tag == "a") for child in reversed(node.children)]
+    while stack:
+        item, in_link = stack.pop()
+        if item is None:
+            blocks.append([[], 0])
+        elif isinstance(item, str):
+            blocks[-1][0].append(item)
+            if in_link:
+                blocks[-1][1] += len(item.strip())
+        elif not _is_boilerplate(item):
+            if item.tag in BLOCK_ELEMENTS:
                 blocks.append([[], 0])
-
-    walk(node, False)
+                stack.append((None, False))
+            stack.extend((child, in_link or item.tag == "a") for child in reversed(item.children))
     out = []
     for parts, link_chars in blocks:
         text = _SPACES.sub(" ", "".join(parts)).strip()
@@ -259,19 +278,25 @@ def _blocks(node: Node):
     return out
 
 
+def _containers(root: Node, tag: str) -> list[Node]:
+    """Outermost elements of a tag that no boilerplate element holds."""
+    found, stack = [], [root]
+    while stack:
+        node = stack.pop()
+        if node.tag == tag:
+            found.append(node)
+        else:
+            stack.extend(c for c in reversed(node.children) if isinstance(c, Node) and not _is_boilerplate(c))
+    return found
+
+
 def main_text(html: str | None) -> str | None:
     """The main text of a page, one block per line, or None when nothing is left."""
     if html is None:
         return None
     root = parse(html)
-    for container in ("article", "main"):
-        found = [n for n in root.elements() if n.tag == container and not _is_boilerplate(n)]
-        # Outermost containers only, so nested ones are not read twice.
-        chosen = []
-        for n in found:
-            if not any(n is d for c in chosen for d in c.elements()):
-                chosen.append(n)
-        lines = [t for c in chosen for t, _ in _blocks(c)]
+    for tag in ("article", "main"):
+        lines = [t for node in _containers(root, tag) for t, _ in _blocks(node)]
         if lines:
             return "\n".join(lines)
     body = root.first("body") or root

@@ -54,14 +54,19 @@ def rank_items(spark: SparkSession, base_dir: str) -> DataFrame:
     return ranking.rank_items(*_pw(spark, base_dir))
 
 
+def weighted_votes_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every ticker of every month, ranked by votes and then by its volume in that very month."""
+    return ranking.rank_items_by_month_volume(read_picks(spark, base_dir), read_volume_feed(spark, base_dir))
+
+
 def top_items(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each month's consensus portfolio: the ten best-ranked tickers, with a hard cut."""
     return ranking.top_items(*_pw(spark, base_dir))
 
 
 def consensus_month(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One month's top ten (item, votes, weight) in rank order, for callers."""
-    return ranking.consensus(*_pw(spark, base_dir), period=DEFAULT_PERIOD)
+    """One month's top ten (item, votes, weight) in rank order, handed over as an Arrow table."""
+    return spark.createDataFrame(ranking.consensus_table(*_pw(spark, base_dir), period=DEFAULT_PERIOD))
 
 
 def consensus_all(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -407,14 +412,25 @@ def load_current_month(spark: SparkSession, base_dir: str) -> DataFrame:
     store = _fresh_store(spark, base_dir)
     result = load_plans.load_current_month(spark, read_ballot_pages(spark, base_dir), store,
                                            read_weights(spark, base_dir), DEFAULT_AS_OF)
+    load_plans.write_report(result, f"{store.path}-report")
     return result.store
 
 
+def monthly_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The current month's consensus report after loading its snapshot pages into the store."""
+    store = _fresh_store(spark, base_dir)
+    result = load_plans.load_current_month(spark, read_ballot_pages(spark, base_dir), store,
+                                           read_weights(spark, base_dir), DEFAULT_AS_OF)
+    month = load_plans.month_of(spark, DEFAULT_AS_OF)
+    return result.report.select(F.lit(month).alias("period"), "*").orderBy("position")
+
+
 def backfill_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """The store after loading every missing month since 2022-01 from archive pages."""
     store = _fresh_store(spark, base_dir)
     result = load_plans.backfill_history(spark, read_ballot_pages(spark, base_dir), store,
                                          read_weights(spark, base_dir), "all", DEFAULT_AS_OF)
+    load_plans.write_report(result, f"{store.path}-report")
     return result.store
 
 
@@ -434,7 +450,7 @@ def ingest_article_text(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_ballot_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pick rows of every successful ballot page, produced by an exactly-once stream."""
     out, ckpt = fresh_dir(spark, "ballot_rows"), fresh_dir(spark, "ballot_rows_checkpoint")
-    query = streams.stream_ballot_ingest(spark, base_dir, out, ckpt, glob="ballot_pages.parquet")
+    query = streams.stream_ballot_ingest(spark, streams.stream_path(table_path(base_dir, "ballot_pages")), out, ckpt)
     query.awaitTermination()
     return spark.read.parquet(out)
 
@@ -442,8 +458,8 @@ def stream_ballot_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_top_items(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every month's top ten, maintained by a stream over the pick rows."""
     out, ckpt = fresh_dir(spark, "top_items"), fresh_dir(spark, "top_items_checkpoint")
-    query = streams.stream_top_items(spark, base_dir, read_weights(spark, base_dir), out, ckpt,
-                                     glob="broker_picks.parquet")
+    query = streams.stream_top_items(spark, streams.stream_path(table_path(base_dir, "broker_picks")),
+                                     read_weights(spark, base_dir), out, ckpt)
     query.awaitTermination()
     return streams.read_stream_top_items(spark, out)
 

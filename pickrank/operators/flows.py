@@ -13,12 +13,13 @@ from pickrank.operators.ranking import top_items
 
 def consensus_flows(picks: DataFrame, weights: DataFrame) -> DataFrame:
     """Each top-ten row with how many named brokers added, kept and dropped the
-    ticker that month. Added plus kept equals the ticker's votes."""
+    ticker that month. Added plus kept equals the ticker's votes. Rows without a
+    ticker have no such history and are left out."""
     per_item = (changes(picks).where(F.col("source").isNotNull()).groupBy("period", "item").agg(
         F.count_if(F.col("status") == ADDED).alias("added"),
         F.count_if(F.col("status") == KEPT).alias("kept"),
         F.count_if(F.col("status") == DROPPED).alias("dropped")))
-    joined = join_null_safe(top_items(picks, weights), per_item, ["period", "item"], "left")
+    joined = join_null_safe(top_items(picks, weights).where(F.col("item").isNotNull()), per_item, ["period", "item"], "left")
     return joined.select("period", "rank", "item", "votes",
                          *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("added", "kept", "dropped")])
 
@@ -51,7 +52,7 @@ SELECT t.period, t.rank, t.item, t.votes,
           AND c.source IS NOT NULL AND c.status = 'Manutenção') AS kept,
        (SELECT count(*) FROM c WHERE c.period IS NOT DISTINCT FROM t.period AND c.item IS NOT DISTINCT FROM t.item
           AND c.source IS NOT NULL AND c.status = 'Saída') AS dropped
-FROM t
+FROM t WHERE t.item IS NOT NULL
 """
     idx = "(CAST(substr({p}, 1, 4) AS BIGINT) * 12 + CAST(substr({p}, 6, 2) AS BIGINT) - 1)"
     well = "regexp_full_match({p}, '[0-9]{{4}}-(0[1-9]|1[0-2])')"

@@ -186,15 +186,18 @@ SELECT c.period, c.source, c.items, p.period AS prev_period, coalesce(p.items, [
 FROM n c LEFT JOIN n p ON c.source IS NOT DISTINCT FROM p.source AND p.k = c.k - 1
 """
 
-CHANGES_SQL = f"""
-WITH b AS ({PREVIOUS_BASKETS_SQL}),
-cur AS (SELECT period, source, unnest(items) AS item, prev_items FROM b),
-prv AS (SELECT period, source, unnest(prev_items) AS item, items FROM b)
-SELECT period, source, item,
-       CASE WHEN list_contains(prev_items, item) THEN 'Manutenção' ELSE 'Entrada' END AS status
-FROM cur
-UNION ALL
-SELECT period, source, item, 'Saída' FROM prv WHERE NOT list_contains(items, item)
+# Number each broker's appearances, then lay each list over the one before it.
+CHANGES_SQL = """
+WITH n AS (SELECT *, row_number() OVER (PARTITION BY source ORDER BY period ASC NULLS LAST) AS k
+           FROM (SELECT DISTINCT period, source FROM broker_picks)),
+r AS (SELECT DISTINCT n.k, n.source, b.item FROM broker_picks b
+      JOIN n ON n.period IS NOT DISTINCT FROM b.period AND n.source IS NOT DISTINCT FROM b.source
+      WHERE b.item IS NOT NULL),
+m AS (SELECT coalesce(now.k, old.k + 1) AS k, coalesce(now.source, old.source) AS source, coalesce(now.item, old.item) AS item,
+             CASE WHEN old.k IS NULL THEN 'Entrada' WHEN now.k IS NULL THEN 'Saída' ELSE 'Manutenção' END AS status
+      FROM r now FULL JOIN r old
+        ON now.source IS NOT DISTINCT FROM old.source AND now.k = old.k + 1 AND now.item = old.item)
+SELECT n.period, n.source, m.item, m.status FROM m JOIN n ON n.k = m.k AND n.source IS NOT DISTINCT FROM m.source
 """
 
 CHANGES_FOR_STATUS_MONTH_SQL = f"""

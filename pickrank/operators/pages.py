@@ -1,7 +1,7 @@
 """Saved ballot pages: decoding, block extraction, fetch selection and scans.
 
-Extraction is ``mapInArrow`` over ``(page_id, body)``: each task parses its
-own pages, so the work spreads with the input splits and never shuffles.
+Extraction is ``mapInArrow`` over ``(page_id, body)``. Bodies are first spread
+over tasks by size, since parsing costs far more than moving them.
 Choosing the fetch to read (the latest success per url) is an aggregation
 over page metadata only, ``max(struct(fetched_at, page_id))``, which combines
 map-side; a url fetched millions of times costs one partial row per task,
@@ -64,19 +64,13 @@ def is_success() -> F.Column:
     return (F.col("status") == 200) & F.col("body").isNotNull()
 
 
-def spread_pages(bodies: DataFrame) -> DataFrame:
-    """Spread page bodies over at least as many tasks as there are cores.
+def spread_pages(pages: DataFrame) -> DataFrame:
+    """Spread page bodies over tasks by their size, whatever files they lie in.
 
-    Parsing is the CPU-heavy step. Input with few splits (a single large
-    row group, or a small selection after a join that adaptive execution
-    would coalesce into one partition) is hash-partitioned by page id into
-    a fixed number of partitions, which adaptive execution leaves as they
-    are. Input that already has enough splits is parsed where it lies.
+    Parsing is the CPU-heavy step. Adaptive execution sizes the partitions from the bytes that
+    were shuffled, and splits those that are too large. A stream is parsed where its files lie.
     """
-    cores = bodies.sparkSession.sparkContext.defaultParallelism
-    if bodies.isStreaming or bodies.rdd.getNumPartitions() < cores:
-        return bodies.repartition(cores, "page_id")
-    return bodies
+    return pages if pages.isStreaming else pages.hint("rebalance")
 
 
 def page_blocks(pages: DataFrame) -> DataFrame:
@@ -95,9 +89,7 @@ def page_blocks(pages: DataFrame) -> DataFrame:
                           .select("page_id", F.sha2(F.col("body"), 256).alias("digest")))
     firsts = digests.groupBy("digest").agg(F.min("page_id").alias("page_id"))
     bodies = pages.join(firsts.select("page_id"), "page_id", "left_semi").select("page_id", "body")
-    if not bodies.isStreaming:
-        bodies = bodies.repartition(bodies.sparkSession.sparkContext.defaultParallelism, "page_id")
-    parsed = bodies.mapInArrow(_blocks_of_batches, schemas.BLOCKS)
+    parsed = spread_pages(bodies).mapInArrow(_blocks_of_batches, schemas.BLOCKS)
     copies = digests.join(firsts.withColumnRenamed("page_id", "parsed_id"), "digest")
     return (parsed.withColumnRenamed("page_id", "parsed_id").join(copies, "parsed_id")
             .select("page_id", "block", "named", "source", "items"))
@@ -222,8 +214,7 @@ def _extract_chosen(pages: DataFrame, chosen: DataFrame) -> DataFrame:
     """
     chosen = materialize(chosen)
     bodies = pages.join(chosen.select("page_id"), "page_id", "left_semi").select("page_id", "body")
-    cores = bodies.sparkSession.sparkContext.defaultParallelism
-    blocks = parse_page_blocks(bodies.repartition(cores, "page_id"))
+    blocks = parse_page_blocks(spread_pages(bodies))
     kept = blocks.where(F.size("items") > 0).select("page_id", "block", "source", "items")
     return kept.join(chosen, "page_id")
 
@@ -251,9 +242,12 @@ def snapshot_ballot_scan(pages: DataFrame, as_of) -> DataFrame:
     Per normalised snapshot url, only its latest successful fetch within
     the UTC month of ``as_of`` is read.
     """
-    month = F.date_format(F.lit(as_of).cast("timestamp_ntz"), "yyyy-MM")
-    snaps = pages.where(~F.col("url").contains(ARCHIVE_MARK)
-                        & (period_of(F.col("fetched_at")) == month))
+    now = F.lit(as_of).cast("timestamp_ntz")
+    month = F.date_format(now, "yyyy-MM")
+    # A range on the bare column reaches the scan, which then skips row groups of other months.
+    first = F.date_trunc("MONTH", now).cast("timestamp_ntz")
+    snaps = pages.where(~F.col("url").contains(ARCHIVE_MARK) & (F.col("fetched_at") >= first)
+                        & (F.col("fetched_at") < first + F.expr("INTERVAL 1 MONTH")))
     chosen = _latest_success(snaps, strip_trailing_slashes(F.col("url")), "url")
     return _extract_chosen(snaps, chosen).select(
         month.alias("period"), "url", "page_id", "block", "source", "items")
@@ -310,8 +304,10 @@ def stored_vs_page_diff(picks: DataFrame, ballots: DataFrame) -> DataFrame:
     """Stored monthly broker sets against the sets saved archive pages now give.
 
     Both sides become tagged (period, source, item) rows and are grouped,
-    first by item and then by (period, source); no array is built.
+    first by item and then by (period, source); no array is built. The
+    ballots are used twice and so are written once.
     """
+    ballots = materialize(ballots)
     page_rows = flatten_ballots(ballots).select("period", "source", "item",
                                                 F.lit(True).alias("pg"), F.lit(False).alias("st"))
     covered = ballots.select("period").distinct()

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pickrank.functions.periods import period_of
 from pickrank.functions.text import format_brl
 from pickrank.operators.common import join_null_safe
 
@@ -62,6 +63,31 @@ def rank_items(picks: DataFrame, weights: DataFrame) -> DataFrame:
     return _ranked(weighted_votes(picks, weights), None)
 
 
+def rank_items_by_month_volume(picks: DataFrame, feed: DataFrame) -> DataFrame:
+    """Like ``rank_items``, with each ticker's volume of the ranked month as the tie-break.
+
+    The volume is the latest valid observation within that UTC month (the largest, if several
+    share the instant), and 0 if there is none.
+    """
+    valid = feed.where(F.col("item").isNotNull() & (F.col("weight") >= 0))
+    volumes = valid.groupBy("item", period_of(F.col("observed_at")).alias("period")).agg(
+        F.max(F.struct("observed_at", "weight")).alias("_latest"))
+    weighted = tally_votes(picks).join(volumes, ["period", "item"], "left").select(
+        "period", "item", "votes", F.coalesce(F.col("_latest.weight"), F.lit(0)).cast("long").alias("weight"))
+    return _ranked(weighted, None)
+
+
+RANK_BY_MONTH_VOLUME_SQL = """
+WITH v AS (SELECT strftime(observed_at, '%Y-%m') AS period, item, arg_max(weight, (observed_at, weight)) AS weight
+           FROM volume_feed WHERE item IS NOT NULL AND weight >= 0 GROUP BY 1, 2),
+t AS (SELECT period, item, count(DISTINCT source) AS votes FROM broker_picks GROUP BY period, item),
+w AS (SELECT t.period, t.item, t.votes, coalesce(v.weight, 0) AS weight
+      FROM t LEFT JOIN v ON t.period = v.period AND t.item = v.item)
+SELECT period, row_number() OVER (PARTITION BY period ORDER BY votes DESC, weight DESC, item ASC NULLS LAST) AS rank,
+       item, votes, weight FROM w
+"""
+
+
 def top_items(picks: DataFrame, weights: DataFrame, k: int = TOP_K) -> DataFrame:
     """Each period's k best tickers; the cut at k is hard."""
     return _ranked(weighted_votes(picks, weights), k)
@@ -142,22 +168,20 @@ def format_volume_brl(weights: DataFrame) -> DataFrame:
 def top_tie_audit(picks: DataFrame, weights: DataFrame, k: int = TOP_K) -> DataFrame:
     """Per period: top-k rows, rows fully tied inside the top k, zero-weight
     rows, and rows beyond rank k tied with the rank-k row (a hard cut)."""
-    ranked = rank_items(picks, weights)
-    per_period = Window.partitionBy("period")
-    tie_key = Window.partitionBy("period", "votes", "weight")
-    in_top = F.col("rank") <= k
-    boundary = F.max(F.when(F.col("rank") == k, F.struct("votes", "weight"))).over(per_period)
-    marked = (ranked
-              .withColumn("_top_tie_n", F.sum(F.when(in_top, 1).otherwise(0)).over(tie_key))
-              .withColumn("_boundary", boundary))
-    return (marked.groupBy("period").agg(
-        F.count_if(in_top).alias("n_top"),
-        F.count_if(in_top & (F.col("_top_tie_n") > 1)).alias("tied_rows"),
-        F.count_if(in_top & (F.col("weight") == 0)).alias("zero_weight_rows"),
-        F.count_if((F.col("rank") > k) & (F.col("votes") == F.col("_boundary.votes"))
-                   & (F.col("weight") == F.col("_boundary.weight"))).alias("cut_ties"),
-    ).select("period", *[F.col(c).cast("long").alias(c)
-                         for c in ("n_top", "tied_rows", "zero_weight_rows", "cut_ties")]))
+    votes = weighted_votes(picks, weights)
+    top = _ranked(votes, k)
+    per_period = (top.groupBy("period", "votes", "weight").agg(F.count("*").alias("n"), F.max("rank").alias("last"))
+                  .groupBy("period").agg(
+                      F.sum("n").alias("n_top"), F.sum(F.when(F.col("n") > 1, F.col("n")).otherwise(0)).alias("tied_rows"),
+                      F.sum(F.when(F.col("weight") == 0, F.col("n")).otherwise(0)).alias("zero_weight_rows"),
+                      F.max(F.when(F.col("last") == k, F.struct("votes", "weight", "n"))).alias("_cut")))
+    # Rows tied with the last place, found by an equi-join: no month is ranked beyond its top.
+    last = per_period.where(F.col("_cut").isNotNull()).select("period", "_cut.votes", "_cut.weight", "_cut.n")
+    tied = (join_null_safe(votes, last, ["period", "votes", "weight"]).groupBy("period")
+            .agg((F.count("*") - F.max("n")).alias("cut_ties")))
+    return join_null_safe(per_period, tied, ["period"], "left").select(
+        "period", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+                    for c in ("n_top", "tied_rows", "zero_weight_rows", "cut_ties")])
 
 
 def unweighted_items(picks: DataFrame, weights: DataFrame) -> DataFrame:

@@ -110,6 +110,12 @@ def _report(store: PickStore, weights: DataFrame, ballots: DataFrame, month: str
     return report_rows(top_items(month_rows, weights), panel).orderBy("position").drop("period")
 
 
+def write_report(result: LoadResult, path: str) -> DataFrame:
+    """Write the month's report that ends a load, and return it as read back."""
+    result.report.write.mode("errorifexists").parquet(path)
+    return result.report.sparkSession.read.parquet(path)
+
+
 def load_current_month(spark: SparkSession, pages: DataFrame, store: PickStore, weights: DataFrame,
                        as_of="2026-12-31 23:59:59", mode: str = "replace_periods") -> LoadResult:
     """Extract the current month's snapshot pages, store them, report the month."""

@@ -46,6 +46,12 @@ def _with_partition(rows: DataFrame) -> DataFrame:
     return rows.select("period", "source", "item", month.alias(PARTITION_COLUMN))
 
 
+def _by_month(rows: DataFrame) -> DataFrame:
+    """Bring each month's rows together before a write, so a month gets few files, however
+    many tasks hold its rows. Adaptive execution splits months that are too large for one."""
+    return rows.hint("rebalance", F.col(PARTITION_COLUMN))
+
+
 def _well_formed_text(period) -> bool:
     return (isinstance(period, str) and len(period) == 7 and period[:4].isascii() and period[:4].isdigit()
             and period[4] == "-" and period[5:] in {f"{m:02d}" for m in range(1, 13)})
@@ -70,7 +76,7 @@ class PickStore:
     @classmethod
     def create(cls, spark: SparkSession, path: str, picks: DataFrame) -> "PickStore":
         """Start a store at a new path from an existing picks relation."""
-        _with_partition(picks).write.mode("errorifexists").partitionBy(PARTITION_COLUMN).parquet(path)
+        _by_month(_with_partition(picks)).write.mode("errorifexists").partitionBy(PARTITION_COLUMN).parquet(path)
         return cls(spark, path)
 
     def read(self) -> DataFrame:
@@ -110,9 +116,9 @@ class PickStore:
             return False
         try:
             if mode == "append":
-                _with_partition(rows).write.mode("append").partitionBy(PARTITION_COLUMN).parquet(self.path)
+                _by_month(_with_partition(rows)).write.mode("append").partitionBy(PARTITION_COLUMN).parquet(self.path)
             elif mode == "replace_all":
-                (_with_partition(rows).write.mode("overwrite").option("partitionOverwriteMode", "static")
+                (_by_month(_with_partition(rows)).write.mode("overwrite").option("partitionOverwriteMode", "static")
                  .partitionBy(PARTITION_COLUMN).parquet(self.path))
             else:
                 self._replace_periods(rows)
@@ -121,22 +127,17 @@ class PickStore:
         return True
 
     def _replace_periods(self, rows: DataFrame) -> None:
-        # The batch's (period, partition) pairs: a short list, bounded by the calendar.
-        parts = _with_partition(rows).select("period", PARTITION_COLUMN).distinct().collect()
-        replaced = sorted({r["period"] for r in parts if r["period"]})
-        touched = sorted({r[PARTITION_COLUMN] for r in parts})
+        out = _with_partition(rows)
+        # A month's own partition holds that month only, and goes as a whole. Only the shared
+        # partition of malformed periods can hold rows that the batch does not replace.
+        others = out.where(F.col(PARTITION_COLUMN) == OTHER_PARTITION)
         current = self._current()
-        if current is None:
-            kept = self.spark.createDataFrame([], STORE_SCHEMA)
-        else:
-            # Rows of the touched partitions that the batch does not replace,
-            # materialised before their files are overwritten. The partition
-            # filter is static, so only those months' files are read.
-            keep = F.col("period").isNull() | ~F.col("period").isin(replaced)
-            kept = materialize(current.where(F.col(PARTITION_COLUMN).isin(touched) & keep)
-                               .select("period", "source", "item", PARTITION_COLUMN))
-        out = kept.unionByName(_with_partition(rows))
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        if current is not None and not others.isEmpty():
+            replaced = others.where(F.col("period") != "").select("period").distinct()
+            out = out.unionByName(materialize(
+                current.where(F.col(PARTITION_COLUMN) == OTHER_PARTITION).join(replaced, "period", "left_anti")
+                .select("period", "source", "item", PARTITION_COLUMN)))
+        (_by_month(out).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(PARTITION_COLUMN).parquet(self.path))
 
     def _current(self) -> DataFrame | None:

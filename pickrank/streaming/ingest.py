@@ -19,7 +19,6 @@ from pyspark.sql import types as T
 from pickrank import schemas
 from pickrank.functions import html
 from pickrank.functions.periods import is_well_formed, period_of
-from pickrank.operators.common import join_null_safe
 from pickrank.operators.pages import spread_pages
 from pickrank.operators.ranking import TOP_K, attach_weights, rank_order
 from pickrank.session import materialize, ship_package
@@ -59,12 +58,20 @@ def _kept_blocks_of_batches(batches):
         yield pa.RecordBatch.from_pydict(cols, schema=_ROWS_ARROW)
 
 
-def read_folder_stream(spark: SparkSession, folder: str, schema: T.StructType,
-                       glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
+def read_table_stream(spark: SparkSession, path: str, schema: T.StructType,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream a table's files: ``path`` is a folder of Parquet files, however they are named,
+    or a pattern (see ``stream_path``)."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(path)
+
+
+def stream_path(path: str) -> str:
+    """A pattern that matches the table at ``path`` alone, be it one file or a folder of files.
+    Spark streams folders and patterns, but no single file."""
+    return f"{path[:-1]}[{path[-1]}]"
 
 
 def ballot_pick_rows(pages: DataFrame) -> DataFrame:
@@ -83,7 +90,7 @@ def ballot_pick_rows(pages: DataFrame) -> DataFrame:
 
 
 def stream_ballot_ingest(spark: SparkSession, source_dir: str, output_dir: str, checkpoint_dir: str,
-                         glob: str = "*.parquet", available_now: bool = True,
+                         available_now: bool = True,
                          max_files_per_trigger: int | None = None):
     """Append pick rows of newly saved ballot pages to a Parquet table.
 
@@ -91,7 +98,7 @@ def stream_ballot_ingest(spark: SparkSession, source_dir: str, output_dir: str,
     with the source offsets in the checkpoint, so a restart neither loses
     nor repeats rows. Returns the started query.
     """
-    pages = read_folder_stream(spark, source_dir, schemas.BALLOT_PAGES, glob, max_files_per_trigger)
+    pages = read_table_stream(spark, source_dir, schemas.BALLOT_PAGES, max_files_per_trigger)
     writer = (ballot_pick_rows(pages).writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -116,57 +123,46 @@ def _read_or_none(spark: SparkSession, path: str, schema: T.StructType):
         raise
 
 
-_VOTES_SCHEMA = T.StructType([T.StructField("period", T.StringType()), T.StructField("item", T.StringType()),
+_VOTES_SCHEMA = T.StructType([T.StructField("batch", T.LongType()), T.StructField("period", T.StringType()), T.StructField("item", T.StringType()),
                               T.StructField("votes", T.LongType()), T.StructField("year", T.StringType())])
 
 
 def stream_top_items(spark: SparkSession, source_dir: str, weights: DataFrame, output_dir: str,
-                     checkpoint_dir: str, glob: str = "*.parquet", k: int = TOP_K,
+                     checkpoint_dir: str, k: int = TOP_K,
                      available_now: bool = True, max_files_per_trigger: int | None = None):
     """Keep every period's top k current while pick rows arrive, in any order.
 
-    State is the set of distinct brokers per (period, item), kept in the
-    state store and restored from the checkpoint. Rows arriving late for an
-    old period update that period's set, so there is no watermark: a
-    revision may come at any time.
-
-    Each micro-batch (update mode) carries only the groups it changed, with
-    their full current vote counts. They are merged into a vote table and
-    the periods they touch are re-ranked; both tables are partitioned by
-    year and only the touched years' partitions are rewritten, so a batch
-    costs what it changes, not the whole history. A replayed batch carries
-    the same counts and rewrites the same partitions. Read the result with
-    ``read_stream_top_items``.
+    State is the set of (period, item, broker) triples seen, one small row each, kept in the
+    state store and restored from the checkpoint. Rows arriving late for an old period count
+    like any others, so there is no watermark: a revision may come at any time.
+
+    Each micro-batch thus carries new triples only. The votes they add are written under the
+    batch's number, and the years they touch are ranked anew from the sum of all batches. A
+    batch that is replayed after a stop, at whatever point, writes the same votes to the same
+    place and ranks again. Read the result with ``read_stream_top_items``.
     """
-    picks = read_folder_stream(spark, source_dir, schemas.PICKS, glob, max_files_per_trigger)
-    voters = picks.groupBy("period", "item").agg(F.collect_set("source").alias("sources"))
+    picks = read_table_stream(spark, source_dir, schemas.PICKS, max_files_per_trigger)
+    triples = picks.dropDuplicates(["period", "item", "source"])
     votes_dir, top_dir = f"{output_dir}/votes", f"{output_dir}/top"
 
-    def publish(changed: DataFrame, _batch_id: int) -> None:
-        fresh = materialize(changed.select(
-            "period", "item", F.size("sources").cast("long").alias("votes"),
-            _year_key(F.col("period")).alias("year")))
-        years = [r[0] for r in fresh.select("year").distinct().collect()]
+    def publish(new: DataFrame, batch_id: int) -> None:
+        # A ticker that only rows without a broker name stays in the table with 0 votes.
+        added = materialize(new.groupBy("period", "item").agg(F.count("source").alias("votes"))
+                            .withColumn("year", _year_key(F.col("period"))))
+        years = [r[0] for r in added.select("year").distinct().collect()]
         if not years:
             return
-        old = _read_or_none(spark, votes_dir, _VOTES_SCHEMA)
-        merged = fresh
-        if old is not None:
-            kept = join_null_safe(old.where(F.col("year").isin(years)), fresh.select("period", "item"),
-                                  ["period", "item"], "left_anti")
-            merged = kept.unionByName(fresh)
-        merged = materialize(merged)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("year").parquet(votes_dir))
-        ranked = attach_weights(merged.select("period", "item", "votes"), weights).withColumn(
-            "_rn", F.row_number().over(_period_window()))
+        added.write.mode("overwrite").partitionBy("year").parquet(f"{votes_dir}/batch={batch_id}")
+        votes = (spark.read.schema(_VOTES_SCHEMA).parquet(votes_dir).where(F.col("year").isin(years))
+                 .groupBy("period", "item").agg(F.sum("votes").alias("votes")))
+        ranked = attach_weights(votes, weights).withColumn("_rn", F.row_number().over(_period_window()))
         top = ranked.where(F.col("_rn") <= k).select(
             "period", F.col("_rn").cast("long").alias("rank"), "item", "votes", "weight",
             _year_key(F.col("period")).alias("year"))
         (top.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("year").parquet(top_dir))
 
-    writer = (voters.writeStream.outputMode("update").foreachBatch(publish)
+    writer = (triples.writeStream.outputMode("append").foreachBatch(publish)
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

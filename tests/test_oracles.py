@@ -14,6 +14,7 @@ ORACLES = {
     "vote_tally": ranking.VOTE_TALLY_SQL,
     "weighted_votes": ranking.WEIGHTED_VOTES_SQL,
     "rank_items": ranking.RANK_ITEMS_SQL,
+    "weighted_votes_by_month": ranking.RANK_BY_MONTH_VOLUME_SQL,
     "top_items": ranking.TOP_ITEMS_SQL,
     "consensus_month": ranking.CONSENSUS_MONTH_SQL,
     "consensus_all": ranking.CONSENSUS_ALL_SQL,

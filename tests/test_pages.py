@@ -135,9 +135,17 @@ def test_rendered_store_round_trips_through_extraction(spark, data_dir):
     assert got == expected and len(expected) > 500
 
 
-def test_spread_pages_only_when_splits_are_few(spark):
-    cores = spark.sparkContext.defaultParallelism
-    few = spark.range(100).selectExpr("id AS page_id", "CAST(CAST(id AS STRING) AS BINARY) AS body").coalesce(1)
-    assert P.spread_pages(few).rdd.getNumPartitions() == cores
-    many = spark.range(0, 100, 1, cores * 2).selectExpr("id AS page_id", "CAST(CAST(id AS STRING) AS BINARY) AS body")
-    assert P.spread_pages(many).rdd.getNumPartitions() == cores * 2
+def test_pages_spread_by_size(spark):
+    def tasks(n):
+        body = "CAST(array_join(transform(sequence(1, 500), x -> sha2(CAST(1000 * id + x AS STRING), 256)), '') AS BINARY) AS body"
+        return P.spread_pages(spark.range(0, n, 1, 1).selectExpr("id AS page_id", body)).rdd.getNumPartitions()
+    assert tasks(10) < tasks(500)
+
+
+def test_an_odd_page_does_not_stop_the_others(spark):
+    good = ballot_html([("Norte", ["QZLA4"])])
+    rows = [page(1, SITE, "2024-05-10T00:00:00", good), page(2, SITE, "2024-05-10T00:00:00", b'<meta charset="hex">' + good),
+            page(3, SITE, "2024-05-10T00:00:00", b"<![foo]>" + good)]
+    assert sorted((r.page_id, r.source, r["items"]) for r in P.extract_ballots(pages_df(spark, rows)).collect()) == [
+        (i, "Norte", ["QZLA4"]) for i in (1, 2, 3)]
+    assert P.page_charsets(pages_df(spark, rows)).count() == 3

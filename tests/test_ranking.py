@@ -29,15 +29,28 @@ def test_edge_fixture_unanimity(spark):
     assert got == [("2024-01", "y"), ("2024-02", "y"), ("2024-02", "z"), ("2024-03", "z")]
 
 
-def test_storage_and_lookup_cases(spark):
-    one = picks_df(spark, [("2023-08", "XP", "PETR4")])
-    assert _rows(ranking.consensus(one, weights_df(spark, []), "2023-08"), "item", "votes") == [("PETR4", 1)]
-    two = picks_df(spark, [("2023-08", "XP", "PETR4"), ("2023-08", "BTG", "PETR4"), ("2023-08", "BTG", "VALE3")])
-    assert _rows(ranking.consensus(two, weights_df(spark, []), "2023-08"), "item", "votes") == [
-        ("PETR4", 2), ("VALE3", 1)]
-    months = picks_df(spark, [("2023-08", "XP", "PETR4"), ("2023-09", "XP", "PETR4")])
-    assert ranking.consensus(months, weights_df(spark, []), None).count() == 2
-    assert ranking.consensus(picks_df(spark, []), weights_df(spark, []), None).count() == 0
+def test_lookup_of_one_month_or_all(spark):
+    rows = [("2021-03", "Norte", "QZLA4"), ("2021-03", "Serra Azul", "QMNB3"), ("2021-03", "Norte", "QMNB3"), ("2021-05", "Norte", "QZLA4")]
+    picks, none = picks_df(spark, rows), weights_df(spark, [])
+    assert _rows(ranking.consensus(picks, none, "2021-03"), "item", "votes") == [("QMNB3", 2), ("QZLA4", 1)]
+    assert ranking.consensus_table(picks, none, "2021-03").to_pydict() == {"item": ["QMNB3", "QZLA4"], "votes": [2, 1], "weight": [0, 0]}
+    assert _rows(ranking.consensus(picks, none), "item", "votes") == [("QZLA4", 1), ("QMNB3", 2), ("QZLA4", 1)]
+    assert ranking.consensus(picks_df(spark, []), none).count() == 0
+
+
+def test_rank_follows_the_volume_of_the_month(spark):
+    picks = picks_df(spark, [(m, "Norte", i) for m in ("2024-01", "2024-02") for i in ("a", "b")] + [(None, "Norte", "a"), ("2024-01", "Norte", None)])
+    feed = spark.createDataFrame([("a", 9, "2024-01-05"), ("a", 1, "2024-02-01"), ("b", 5, "2024-01-31"), ("b", 5, "2024-02-02"),
+                                  ("b", -1, "2024-02-03"), ("b", None, "2024-02-04"), (None, 99, "2024-01-01")], "item string, weight long, at string"
+                                 ).selectExpr("item", "weight", "CAST(at AS timestamp_ntz) AS observed_at")
+    got = sorted(_rows(ranking.rank_items_by_month_volume(picks, feed), "period", "rank", "item", "weight"), key=repr)
+    assert got == sorted([("2024-01", 1, "a", 9), ("2024-01", 2, "b", 5), ("2024-01", 3, None, 0), ("2024-02", 1, "b", 5),
+                          ("2024-02", 2, "a", 1), (None, 1, "a", 0)], key=repr)
+
+
+def test_tie_audit_ranks_no_month_beyond_its_top(spark):
+    plan = ranking.top_tie_audit(picks_df(spark, EDGE_PICKS), weights_df(spark, []))._jdf.queryExecution().toString()
+    assert plan.split("== Physical Plan ==")[1].count("WindowGroupLimit") >= plan.split("== Physical Plan ==")[1].count("Window [") > 0
 
 
 def test_hard_cut_at_rank_ten(spark):

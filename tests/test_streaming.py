@@ -2,6 +2,8 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from pickrank import schemas
 from pickrank.operators import ranking
@@ -77,3 +79,41 @@ def test_stream_top_items_one_file_per_batch(spark, scratch):
     got = sorted((tuple(r) for r in ingest.read_stream_top_items(spark, out).collect()), key=repr)
     want = sorted((tuple(r) for r in ranking.top_items(picks_df(spark, rows), weights).collect()), key=repr)
     assert got == want
+
+
+@pytest.mark.parametrize("as_folder", [False, True])
+def test_streams_read_single_files_and_folders(spark, scratch, as_folder):
+    rows = [("2024-01", f"S{i % 5}", f"I{i % 12}") for i in range(60)] + [("2024-01", None, "I99")]
+    picks = picks_df(spark, rows)
+    path = os.path.join(scratch, "broker_picks.parquet")
+    if as_folder:
+        picks.repartition(4).write.parquet(path)
+    else:
+        pq.write_table(picks.toArrow(), path)
+    out = os.path.join(scratch, "out")
+    ingest.stream_top_items(spark, ingest.stream_path(path), weights_df(spark, []), out, os.path.join(scratch, "ck")).awaitTermination()
+    want = sorted(tuple(r) for r in ranking.top_items(picks, weights_df(spark, [])).collect())
+    assert sorted(tuple(r) for r in ingest.read_stream_top_items(spark, out).collect()) == want and len(want) == 10
+
+
+def test_stream_top_items_after_a_stop_between_its_writes(spark, scratch, monkeypatch):
+    src, out, ck = (os.path.join(scratch, d) for d in ("src", "out", "ck"))
+    parts = [[("2024-01", f"S{i % 5}", f"I{i % 7}") for i in range(a, a + 20)] for a in (0, 20, 40)]
+    weights = weights_df(spark, [])
+    run = lambda: ingest.stream_top_items(spark, src, weights, out, ck).awaitTermination()
+    picks_df(spark, parts[0]).write.parquet(src)
+    run()
+    picks_df(spark, parts[1]).write.mode("append").parquet(src)
+
+    def stop(*_):
+        raise RuntimeError("stopped after the votes were written")
+
+    with monkeypatch.context() as m:
+        m.setattr(ingest, "attach_weights", stop)
+        with pytest.raises(StreamingQueryException):
+            run()
+    run()
+    picks_df(spark, parts[2]).write.mode("append").parquet(src)
+    run()
+    want = sorted(tuple(r) for r in ranking.top_items(picks_df(spark, sum(parts, [])), weights).collect())
+    assert sorted(tuple(r) for r in ingest.read_stream_top_items(spark, out).collect()) == want
