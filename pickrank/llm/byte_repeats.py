@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pickrank.llm.frames import column, map_arrow
-from pickrank.llm.repeats import Kind, Units, remove_repeats
+from pickrank.llm.repeats import RUNS, Kind, Units, remove_repeats, window_runs
 from pickrank.llm.tokens import BYTE_VALUES, Texts, mix, prefix_hashes, range_hashes
 
 
@@ -121,13 +121,11 @@ def repeated_windows(lengths: np.ndarray, shared: np.ndarray, before: list[bytes
         found.append(own)
         at.append(turns[own] - d)
     found, at = np.concatenate(found), np.concatenate(at)
-    order = np.argsort(found, kind="stable")
+    order = np.lexsort((at, found))
     return np.split(at[order], np.cumsum(np.bincount(found, minlength=len(turns)))[:-1])
 
 
 def _match(stretches: DataFrame, kind: Kind) -> DataFrame:
-    window = pa.struct([("at", pa.int32()), ("least", pa.int64())])
-
     def work(table: pa.Table) -> pa.Table:
         runs = list(zip(table["shared"].to_pylist(), table["rests"].to_pylist(), strict=True))
         starts = np.concatenate(([0], np.cumsum([len(r[1]) for r in runs])))
@@ -136,12 +134,11 @@ def _match(stretches: DataFrame, kind: Kind) -> DataFrame:
         lengths = flat["shared"].to_numpy() + np.array([len(r) for r in flat["rests"].to_pylist()])
         rows = pa.array(order[:, 0])
         found = repeated_windows(lengths[order[:, 0]], order[:, 1], flat["before"].take(rows).to_pylist(), flat["places"].take(rows).to_numpy(), kind.width)
-        windows = [[{"at": i, "least": 0} for i in x.tolist()] for x in found]
-        return pa.table({"anchor": flat["anchor"].take(rows), "content": flat["content"].take(rows), "windows": pa.array(windows, pa.list_(window))})
+        return window_runs(pa.table({c: flat[c].take(rows) for c in ("anchor", "content")}), found, [np.zeros(len(x), np.int64) for x in found])
 
     runs = map_arrow(stretches, _runs, "shard int, p int, q int, shared array<int>, rests array<binary>, before array<binary>, "
                      "anchor array<long>, content array<long>, places array<long>")
-    return runs.groupBy("shard", "p", "q").applyInArrow(work, "anchor long, content long, windows array<struct<at: int, least: long>>")
+    return runs.groupBy("shard", "p", "q").applyInArrow(work, RUNS)
 
 
 def _read(part: Texts) -> Units:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pickrank.llm.frames import column
-from pickrank.llm.repeats import Kind, Units, remove_repeats
+from pickrank.llm.repeats import RUNS, Kind, Units, remove_repeats, window_runs
 from pickrank.llm.tokens import SPACED, Texts, text_slices, words
 
 
@@ -107,18 +107,15 @@ def _read(part: Texts) -> Units:
 
 
 def _match(stretches: DataFrame, kind: Kind) -> DataFrame:
-    window = pa.struct([("at", pa.int32()), ("least", pa.int64())])
-
     def work(table: pa.Table) -> pa.Table:
         refs, places = table["least"].to_numpy(), table["places"].to_numpy()
         texts = [units.values[a:b] for part in text_slices(table["units"].cast(pa.string())) for units in [_read(part)]
                  for a, b in zip(units.bounds[:-1], units.bounds[1:], strict=True)]
         found = smallest_refs(texts, refs, kind.width)
-        windows = [[{"at": int(i), "least": int(x[i])} for i in (np.arange(len(x)) if n > 1 else np.flatnonzero(x < ref))]
-                   for x, ref, n in zip(found, refs, places, strict=True)]
-        return pa.table({"anchor": table["anchor"], "content": table["content"], "windows": pa.array(windows, pa.list_(window))})
+        windows = [np.arange(len(x)) if n > 1 else np.flatnonzero(x < ref) for x, ref, n in zip(found, refs, places, strict=True)]
+        return window_runs(table, windows, [x[w] for x, w in zip(found, windows, strict=True)])
 
-    return stretches.groupBy("shard", "p", "q").applyInArrow(work, "anchor long, content long, windows array<struct<at: int, least: long>>")
+    return stretches.groupBy("shard", "p", "q").applyInArrow(work, RUNS)
 
 
 def _kept(part: Texts, units: Units, i: int, keep: np.ndarray) -> bytes:

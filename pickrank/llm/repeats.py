@@ -213,21 +213,39 @@ def _last_cut(kind: Kind):
                     known = batch.column("known")[row].as_py()
                     for a, b in zip(known[::2], known[1::2], strict=True):
                         gone[a:b] = True
-                    starts = batch.column("starts")[row].as_py()
-                    if starts:
-                        gone |= covered(np.array(starts), kind.width, n)
+                    runs = batch.column("runs")[row].values
+                    if runs is not None and len(runs):
+                        gone |= covered(runs.field("start").to_numpy(), runs.field("n").to_numpy() - 1 + kind.width, n)
                     out.append({"doc_id": batch.column("doc_id")[row].as_py()} | _result(kind, part, units, i, gone))
             yield pa.RecordBatch.from_pylist(out, schema)
 
     return work
 
 
+#: Runs of neighbouring windows, by the place of the first one, with the smallest ref that holds them.
+RUNS = "anchor long, content long, windows array<struct<at: int, n: int, least: long>>"
+
+
+def window_runs(table: pa.Table, windows: list[np.ndarray], least: list[np.ndarray]) -> pa.Table:
+    """What a matcher returns: for each stretch in ``table`` its repeated windows, in order, as runs."""
+    owner = np.repeat(np.arange(len(windows)), [len(w) for w in windows])
+    none = np.zeros(0, np.int64)
+    at, refs = np.concatenate((*windows, none)), np.concatenate((*least, none))
+    new = np.ones(len(owner), bool)
+    new[1:] = (owner[1:] != owner[:-1]) | (at[1:] != at[:-1] + 1) | (refs[1:] != refs[:-1])
+    first = np.flatnonzero(new)
+    runs = pa.StructArray.from_arrays([pa.array(at[first], pa.int32()), pa.array(np.diff(np.append(first, len(owner))), pa.int32()), pa.array(refs[first])],
+                                      ["at", "n", "least"])
+    offsets = pa.array(np.searchsorted(owner[first], np.arange(len(windows) + 1)), pa.int32())
+    return pa.table({"anchor": table["anchor"], "content": table["content"], "windows": pa.ListArray.from_arrays(offsets, runs)})
+
+
 def remove_repeats(docs: DataFrame, kind: Kind, match: Callable[[DataFrame, Kind], DataFrame]) -> DataFrame:
     """Cut repeated windows out of ``docs(doc_id, ref, text)``; ``ref`` tells rows apart and orders them.
 
     ``match`` gets the distinct open stretches (``anchor, content, units, least`` = smallest ref,
     ``places`` = how often, ``turn`` = place of the anchor) with their ``shard, p, q``, and returns for each of them the windows that occur in
-    others: ``anchor, content, windows array<struct<at int, least long>>``.
+    other places (see ``window_runs``).
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(64, size // BUCKET_BYTES)
@@ -248,9 +266,9 @@ def remove_repeats(docs: DataFrame, kind: Kind, match: Callable[[DataFrame, Kind
     ship_package(docs.sparkSession)
     found = match(dealt, kind)
     earlier = F.col("w.least") < F.col("ref") if kind.ordered else F.lit(True)
-    starts = (places.select("ref", "anchor", "content", "first").join(found, ["anchor", "content"])
+    runs = (places.select("ref", "anchor", "content", "first").join(found, ["anchor", "content"])
               .select("ref", "first", F.explode("windows").alias("w")).where(earlier)
-              .groupBy("ref").agg(F.collect_set(F.col("first") + F.col("w.at")).alias("starts")))
-    rest = cut.where("open IS NOT NULL").join(starts, "ref", "left").select("doc_id", "text", "known", "starts")
+              .groupBy("ref").agg(F.collect_list(F.struct((F.col("first") + F.col("w.at")).alias("start"), "w.n")).alias("runs")))
+    rest = cut.where("open IS NOT NULL").join(runs, "ref", "left").select("doc_id", "text", "known", "runs")
     names = ["doc_id", "n_units", "n_removed", "n_spans", "kept_sha256"]
     return cut.where("open IS NULL").select(names).unionByName(map_arrow(rest, _last_cut(kind), RESULT))

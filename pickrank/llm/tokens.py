@@ -2,7 +2,7 @@
 
 A text column is one long byte buffer with offsets. Splitting it into words and
 hashing words or windows are then a few NumPy passes over the buffer, with no
-Python object per word. Texts are taken in slices of about a megabyte, so the
+Python object per word. Texts are taken in slices of about a quarter megabyte, so the
 work arrays stay small however many rows an Arrow batch holds.
 """
 
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15 | 5
 _MASK = (1 << 64) - 1
 
