@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pickrank.session import materialize
+from pickrank.llm.frames import saved
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -13,18 +13,18 @@ def components(links: DataFrame) -> DataFrame:
 
     Each pass gives a node the smallest label among its neighbours, then the label of that
     label, so long chains shorten by half a pass. Minima combine before the shuffle, and each
-    pass is written to the checkpoint folder.
+    pass is written to the shared folder.
     """
-    both = materialize(links.where("a <> b").select("a", "b").union(links.where("a <> b").select("b", "a")).distinct())
+    both = saved(links.where("a <> b").select("a", "b").union(links.where("a <> b").select("b", "a")).distinct(), "links")
     labels = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("near")).select(
         "node", F.least("node", "near").alias("component"))
     while True:
         near = (both.join(labels, both.b == labels.node).groupBy("a").agg(F.min("component").alias("near")))
         lower = labels.join(near, labels.node == near.a).select(
             "node", F.least("component", "near").alias("next"), F.col("component").alias("old"))
-        lower = materialize(lower)
+        lower = saved(lower, "links")
         of = lower.select(F.col("node").alias("via"), F.col("next").alias("component"))
-        after = materialize(lower.join(of, lower.next == of.via).select("node", "component", "old"))
+        after = saved(lower.join(of, lower.next == of.via).select("node", "component", "old"), "links")
         labels = after.select("node", "component")
         if after.where("component <> old").isEmpty():
             return labels

@@ -13,8 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pickrank.llm.frames import column
-from pickrank.session import materialize
+from pickrank.llm.frames import column, saved
 
 BLOCKS = 1024
 HALVINGS = 20
@@ -71,10 +70,10 @@ def mix(docs: DataFrame, source: str = "source", text: str = "text", evenness: f
     block = F.pmod(F.xxhash64(*(column(docs, c) for c in ("doc_id", text) if c in docs.columns)), F.lit(BLOCKS))
     rows = docs.select(F.struct(*(column(docs, c) for c in docs.columns)).alias("row"), column(docs, source).alias("source"),
                        n_tokens(column(docs, text)).alias("n_tokens"), block.alias("block"))
-    blocks = materialize(rows.groupBy("source", "block").agg(F.sum("n_tokens").alias("tokens")))
+    blocks = saved(rows.groupBy("source", "block").agg(F.sum("n_tokens").alias("tokens")), "mixture")
     sizes = blocks.groupBy("source").agg(F.sum("tokens").alias("tokens"))
     total = sizes.agg(F.sum("tokens")).first()[0] or 0
-    sources = materialize(sizes.where("tokens > 0").withColumn("share", F.col("tokens") / F.lit(max(total, 1))))
+    sources = saved(sizes.where("tokens > 0").withColumn("share", F.col("tokens") / F.lit(max(total, 1))), "mixture")
     exponent, norm, budget = bisect_exponent(sources, evenness, max_repeats, budget) if total else (1.0, 1.0, 0.0)
     plan = sizes.join(sources.select(F.col("source").alias("of"), "share"), F.col("source").eqNullSafe(F.col("of")), "left").select(
         "source", "tokens", F.coalesce(F.pow("share", F.lit(exponent)) / norm, F.lit(0.0)).alias("weight"))
@@ -88,7 +87,7 @@ def mix(docs: DataFrame, source: str = "source", text: str = "text", evenness: f
             .withColumn("at", _place(F.col("block"), last)).withColumn("upto", F.sum("own").over(order))
             .groupBy("source", "weight", "repeats", "rounds")
             .agg(F.coalesce(F.max(F.when(F.col("upto") - F.col("own") / 2 <= F.col("rest"), F.col("at"))), F.lit(-1)).alias("cut")))
-    cuts = materialize(cuts.withColumnRenamed("source", "of"))
+    cuts = saved(cuts.withColumnRenamed("source", "of"), "mixture")
     turns = F.filter(F.sequence(F.lit(1).cast("long"), last), lambda t: (t < last) | (_place(F.col("block"), t) <= F.col("cut")))
     mixed = rows.join(cuts, F.col("source").eqNullSafe(F.col("of"))).withColumn("turn", F.explode(turns))
     place = (F.col("turn") - 1 + (_place(F.col("block"), F.col("turn")) + 0.5) / BLOCKS) / F.greatest("repeats", F.lit(1e-9))

@@ -24,9 +24,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pickrank.llm.components import components
-from pickrank.llm.frames import column, free_name, map_arrow
+from pickrank.llm.frames import column, free_name, map_arrow, saved
 from pickrank.llm.tokens import PLACE_VALUES, SPACED_LOWER, mix, text_slices, window_hashes, words
-from pickrank.session import materialize, ship_package
+from pickrank.session import ship_package
 
 SHINGLE = 5
 #: At a similarity of 0.85, two sets agree in none of the bands once in ten billion times.
@@ -173,13 +173,13 @@ def near_duplicates(docs: DataFrame, percent: int = 85, doc_id: str = "doc_id",
     nothing and kept, with a NULL ``component_id``.
     """
     own = docs.select(column(docs, doc_id).cast("long").alias("doc_id"), column(docs, text).cast("string").alias("text"))
-    sums = materialize(map_arrow(own, _summaries, "doc_id long, n_shingles long, key1 long, key2 long, bands array<long>, sketch array<long>"))
-    classes = materialize(
+    sums = saved(map_arrow(own, _summaries, "doc_id long, n_shingles long, key1 long, key2 long, bands array<long>, sketch array<long>"), "shingles")
+    classes = saved(
         sums.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("key1", "key2")
-        .agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")))
+        .agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")), "shingles")
     near = _neighbourhoods(classes).withColumnRenamed("node", "doc_id")
     sets = map_arrow(own.join(near, "doc_id"), _full_sets, "doc_id long, component long, shingles binary")
-    found = components(_links(materialize(sets), percent)).withColumnRenamed("node", "class")
+    found = components(_links(saved(sets, "shingles"), percent)).withColumnRenamed("node", "class")
     groups = (classes.select(F.col("doc_id").alias("class"), "key1", "key2").join(found, "class", "left")
               .select("key1", "key2", F.coalesce("component", "class").alias("group")))
     out = sums.select("doc_id", "n_shingles", "key1", "key2").join(groups, ["key1", "key2"], "left")

@@ -16,8 +16,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pickrank.llm.frames import column, free_name
-from pickrank.session import materialize
+from pickrank.llm.frames import column, free_name, saved
 
 STEPS = 1024
 #: A cut may miss the median by this share of its cell.
@@ -103,7 +102,7 @@ def shard(docs: DataFrame, size: Column, dimensions: list[Column], tie: Column,
     rows = docs.select(whole, F.coalesce(size.cast("long"), F.lit(0)).alias("size"), F.lit(0).cast("long").alias("cell"),
                        *(F.coalesce(d.cast("long"), F.lit(-1)).alias(f"d{i}") for i, d in enumerate(dimensions)),
                        F.coalesce(tie, F.lit(0)).bitwiseAND(F.lit((1 << 62) - 1)).alias("tie_key"))
-    cells = materialize(rows.drop("row"))
+    cells = saved(rows.drop("row"), "cells")
     total = cells.agg(F.count("*").alias("n"), F.sum("size").alias("size"),
                       *((F.max(f"d{i}") - F.min(f"d{i}")).alias(f"e{i}") for i in range(n))).first()
     shards = shards or max(1, math.ceil((total.size or 0) / shard_bytes))
@@ -113,7 +112,7 @@ def shard(docs: DataFrame, size: Column, dimensions: list[Column], tie: Column,
         if not cuts:
             break
         levels.append(cuts)
-        cells = materialize(_descend(cells, cuts, n))
+        cells = saved(_descend(cells, cuts, n), "cells")
         leaves = {k: v for cell, m in leaves.items() for k, v in ([(cell, m // 2), (cell + m // 2, m - m // 2)] if m > 1 else [(cell, m)])}
     for cuts in levels:
         rows = _descend(rows, cuts, n)
@@ -157,9 +156,9 @@ def document_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
     """
     layout = document_layout(column(docs, "text"), column(docs, "lang"), column(docs, "doc_id"))
     content = F.coalesce(column(docs, "text").cast("string"), F.lit(""))
-    plain = materialize(docs.select(
+    plain = saved(docs.select(
         column(docs, "doc_id").alias("doc_id"), layout["size"].alias("size"), F.crc32(content).alias("text_crc32"), column(docs, "lang").alias("lang"),
-        layout["dimensions"][0].alias("length"), layout["dimensions"][1].alias("language"), layout["tie"].alias("tie")))
+        layout["dimensions"][0].alias("length"), layout["dimensions"][1].alias("language"), layout["tie"].alias("tie")), "cells")
     placed = shard(plain, F.col("size"), [F.col("length"), F.col("language")], F.col("tie"), shards=shards)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"), "lang")
