@@ -50,7 +50,7 @@ _SEARCH = "cell: long, dim: int, tie: boolean, value: long, low: long, step: lon
 def _medians(cells: DataFrame, search: dict[int, dict], n_dims: int) -> list[dict]:
     """Narrow every cell's range down to a cut: the value and tie key of the first row beyond it."""
     cuts = []
-    value = F.array(*(F.col(f"d{i}") for i in range(n_dims)))[F.col("dim")]
+    value = F.get(F.array(*(F.col(f"d{i}") for i in range(n_dims))), F.col("dim"))
     while search:
         within = cells.join(_table(cells, list(search.values()), _SEARCH), "cell")
         key = F.when(F.col("tie"), F.col("tie_key")).otherwise(value)
@@ -79,7 +79,7 @@ def _medians(cells: DataFrame, search: dict[int, dict], n_dims: int) -> list[dic
 
 def _descend(rows: DataFrame, cuts: list[dict], n_dims: int) -> DataFrame:
     """Move the rows beyond their cell's cut to the cell's second half."""
-    value = F.array(*(F.col(f"d{i}") for i in range(n_dims)))[F.col("cut.dim")]
+    value = F.get(F.array(*(F.col(f"d{i}") for i in range(n_dims))), F.col("cut.dim"))
     beyond = (value > F.col("cut.value")) | (value == F.col("cut.value")) & (F.col("tie_key") >= F.col("cut.tie_key"))
     table = _table(rows, cuts, "cell: long, dim: int, value: long, tie_key: long, halfway: long")
     table = table.select(F.col("cell").alias("of"), F.struct("dim", "value", "tie_key", "halfway").alias("cut"))
