@@ -14,8 +14,12 @@ def components(links: DataFrame) -> DataFrame:
     Each pass gives a node the smallest label among its neighbours, then the label of that
     label, so long chains shorten by half a pass. Minima combine before the shuffle, and each
     pass is written to the shared folder.
+
+    Both directions of a link come from one reading of ``links``: a second one may give other
+    links, where these depend on the order in which rows reach a task.
     """
-    both = saved(links.where("a <> b").select("a", "b").union(links.where("a <> b").select("b", "a")).distinct(), "links")
+    ways = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+    both = saved(links.where("a <> b").select(ways.alias("link")).select("link.a", "link.b").distinct(), "links")
     labels = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("near")).select(
         "node", F.least("node", "near").alias("component"))
     while True:

@@ -148,6 +148,7 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _links(sets: DataFrame, percent: int) -> DataFrame:
     """Links that connect all similar classes of each neighbourhood: ``a, b``."""
     def work(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("doc_id")
         first = linked([np.frombuffer(s, np.uint64) for s in rows["shingles"].to_pylist()], percent)
         ids = rows["doc_id"].to_numpy()
         far = first != np.arange(len(ids))
