@@ -97,12 +97,15 @@ def _neighbourhoods(classes: DataFrame) -> DataFrame:
     members = classes.select("doc_id", F.posexplode("bands").alias("band", "value"))
     ends = members.groupBy("band", "value").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     pairs = members.join(ends, ["band", "value"]).select("doc_id", F.explode(F.array("low", "high")).alias("end"))
-    pairs = pairs.where("doc_id <> end").select(F.least("doc_id", "end").alias("a"), F.greatest("doc_id", "end").alias("b")).distinct()
-    first = classes.select(F.col("doc_id").alias("a"), F.col("sketch").alias("sketch_a"))
-    second = classes.select(F.col("doc_id").alias("b"), F.col("sketch").alias("sketch_b"))
-    close = (pairs.join(first, "a").join(second, "b")
-             .where(similarity(F.col("sketch_a"), F.col("sketch_b")) >= LOOSE).select("a", "b"))
-    return components(close)
+    pairs = pairs.where("doc_id <> end").distinct()
+    first = classes.select("doc_id", F.col("sketch").alias("sketch_a"))
+    second = classes.select(F.col("doc_id").alias("end"), F.col("sketch").alias("sketch_b"))
+    close = (pairs.join(first, "doc_id").join(second, "end")
+             .where(similarity(F.col("sketch_a"), F.col("sketch_b")) >= LOOSE)
+             .groupBy("doc_id").agg(F.collect_set("end").alias("ends")))
+    # A class and its few ends all link to the smallest of them: in a large group most of these links are the same.
+    return components(close.select(F.explode(F.array_append("ends", F.col("doc_id"))).alias("a"),
+                                   F.least("doc_id", F.array_min("ends")).alias("b")).distinct())
 
 
 def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
