@@ -1,16 +1,17 @@
 """Delete passages that a document shares, line for line, with an earlier one.
 
 Documents with the same lines throughout are copies; only the one with the smallest id goes
-on. The others meet through their rarer lines: a document is aligned with each document that
-was the first to hold one of them. The alignment is a patience diff, which anchors on lines
-that occur once in both documents and grows blocks around them. Blocks long enough are
-deleted from the later document.
+on. The others meet through rare lines: of every stretch of shared lines that is long enough
+to be deleted, the line that the fewest documents hold leads to the first document that has
+it. So every passage counts, however common it is, and a document has few partners. The two
+are aligned by a patience diff, which anchors on lines that occur once in both documents and
+grows blocks around them. Blocks long enough are deleted from the later document.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections import Counter
+from collections import Counter, deque
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -19,11 +20,34 @@ from pyspark.sql import functions as F
 
 from pickrank.llm.frames import column, map_arrow, saved
 
-#: A line in more documents than this only pairs documents that have no rarer line in common with others.
-RARE = 100
 MIN_CHARS = 100
 
 
+def partners(lines: list[int], sizes: list[int], held: dict[int, tuple[int, int]], min_chars: int) -> list[int]:
+    """The first holders of the rarest line of every stretch of ``min_chars`` characters in shared lines.
+
+    ``held`` has the number of holders and the first holder of each shared line.
+    """
+    found, start, total, rarest = set(), 0, 0, deque()
+    for j, line in enumerate(lines):
+        if line not in held:
+            start, total = j + 1, 0
+            rarest.clear()
+            continue
+        total += sizes[j]
+        while rarest and held[lines[rarest[-1]]][0] > held[line][0]:
+            rarest.pop()
+        rarest.append(j)
+        while start < j and total - sizes[start] >= min_chars:
+            total -= sizes[start]
+            start += 1
+        while rarest[0] < start:
+            rarest.popleft()
+        if total >= min_chars:
+            found.add(held[lines[rarest[0]]][1])
+    return sorted(found)
+
+
 def aligned(old: list[int], new: list[int]) -> list[tuple[int, int, int]]:
     """Common blocks of two lists of lines by patience diff: start in each, and length."""
     pairs, open_ = [], [(0, len(old), 0, len(new))]
@@ -62,6 +86,17 @@ def aligned(old: list[int], new: list[int]) -> list[tuple[int, int, int]]:
     return blocks
 
 
+def _partners(min_chars: int):
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = [partners(lines, sizes, {h["line"]: (h["n"], h["old"]) for h in held}, min_chars)
+                   for lines, sizes, held in zip(*(batch.column(c).to_pylist() for c in ("lines", "sizes", "held")), strict=True)]
+            names = ["doc_id", "content", "lines", "sizes"]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), pa.array(out, pa.list_(pa.int64()))], [*names, "partners"])
+
+    return work
+
+
 def _shared_lines(min_chars: int):
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -74,7 +109,7 @@ def _shared_lines(min_chars: int):
     return work
 
 
-def remove_shared_lines(docs: DataFrame, rare: int = RARE, min_chars: int = MIN_CHARS) -> DataFrame:
+def remove_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """The documents without lines that an earlier document holds.
 
     One row per document: ``doc_id, n_lines, n_removed, n_partners`` (documents that lines
@@ -93,12 +128,12 @@ def remove_shared_lines(docs: DataFrame, rare: int = RARE, min_chars: int = MIN_
 
     held = own.select("doc_id", "content", F.explode(F.array_distinct("lines")).alias("line"))
     common = (held.groupBy("line").agg(F.count("*").alias("n"), F.min("doc_id").alias("old")).where("n > 1"))
-    shared = held.join(common, "line").where("old < doc_id")
-    least = shared.groupBy("doc_id", "content").agg(F.min("n").alias("least"))
-    partners = (shared.join(least, ["doc_id", "content"]).where(F.col("n") <= F.greatest(F.lit(rare), "least"))
-                .select("doc_id", "content", "old").distinct())
+    shared = (held.join(common, "line").where("old < doc_id")
+              .groupBy("doc_id", "content").agg(F.collect_list(F.struct("line", "n", "old")).alias("held")))
+    met = map_arrow(own.join(shared, ["doc_id", "content"]).select("doc_id", "content", "lines", "sizes", "held"), _partners(min_chars),
+                    "doc_id long, content long, lines array<long>, sizes array<int>, partners array<long>")
     old = own.groupBy("doc_id").agg(F.min(F.struct("content", "lines")).alias("it")).select(F.col("doc_id").alias("old"), F.col("it.lines").alias("old_lines"))
-    pairs = partners.join(own, ["doc_id", "content"]).join(old, "old")
+    pairs = met.withColumn("old", F.explode("partners")).join(old, "old")
     found = map_arrow(pairs.select("doc_id", "content", "lines", "sizes", "old_lines"), _shared_lines(min_chars),
                       "doc_id long, content long, shared array<int>").where(F.size("shared") > 0)
     gone = saved(found.groupBy("doc_id", "content").agg(F.array_distinct(F.flatten(F.collect_list("shared"))).alias("gone"),

@@ -106,3 +106,18 @@ def test_shared_lines(spark):
     rows = [(1, f"head\n{block}\ntail"), (2, f"other\n{block}\nend"), (3, f"head\n{block}\ntail"), (4, "alone"), (5, None), (None, block)]
     got = {r.doc_id: (r.n_lines, r.n_removed, r.text) for r in line_duplicates.remove_shared_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got == {1: (8, 0, rows[0][1]), 2: (8, 6, "other\nend"), 3: (8, 8, ""), 4: (1, 0, "alone"), 5: (0, 0, None), None: (6, 0, block)}
+
+
+def test_common_passages_go_beside_rare_ones(spark):
+    passage = lambda name: "\n".join(f"{name}: a line of some length, number {i}" for i in range(4))
+    rows = [(i, f"{passage('all')}\nonly {i}\n{passage(f'pair {i // 2}')}") for i in range(300)]
+    got = line_duplicates.remove_shared_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.n_removed for r in got} == {i: 4 * (i > 0) + 4 * (i % 2) for i in range(300)}
+    assert all(r.text == f"only {r.doc_id}" for r in got if r.doc_id % 2)
+
+
+def test_every_long_stretch_of_shared_lines_finds_a_partner():
+    held = {1: (9, 100), 2: (3, 200), 3: (9, 100), 4: (2, 300)}
+    assert line_duplicates.partners([1, 2, 3, 0, 4], [5, 5, 5, 5, 5], held, 10) == [200]
+    assert line_duplicates.partners([1, 3, 0, 4], [5, 5, 5, 10], held, 10) == [100, 300]
+    assert line_duplicates.partners([1, 0, 3], [5, 50, 5], held, 10) == []
