@@ -6,12 +6,12 @@
    band are candidates. The samples are also folded into an odd sketch: a bitmap in which
    each sample flips one bit. The number of bits in which two sketches differ tells how
    many samples differ, and so how similar the sets are, from 128 bytes a document.
-3. Within a band's bucket, classes are held only against the bucket's first and last, never
-   all against all. Those whose sketches are not clearly apart form a neighbourhood. The
-   sketch threshold is far below the wanted similarity: two similar documents cannot
-   both be near enough to a bucket's end and yet fall into different neighbourhoods.
-4. Within a neighbourhood, links are confirmed on the full shingle sets. A large one is cut
-   into parts, and every pair of parts is worked on by a task of its own.
+3. Within a band's bucket, the sketches of all classes are held against each other. Those
+   that are not clearly apart form a neighbourhood. The sketch threshold is far below the
+   wanted similarity, so an unlucky estimate does not part two similar documents.
+4. Within a neighbourhood, links are confirmed on the full shingle sets.
+
+A large bucket or neighbourhood is cut into parts, and every pair of parts is worked on by itself.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pickrank.llm.components import components
-from pickrank.llm.frames import column, free_name, map_arrow, saved
+from pickrank.llm.frames import buckets_for, column, free_name, map_arrow, saved
 from pickrank.llm.tokens import PLACE_VALUES, SPACED_LOWER, mix, text_slices, window_hashes, words
 from pickrank.session import ship_package
 
@@ -32,8 +32,10 @@ SHINGLE = 5
 #: At a similarity of 0.85, two sets agree in none of the bands once in ten billion times.
 BANDS, ROWS = 32, 4
 SKETCH_BITS = 1024
-#: Pairs estimated below this similarity are not neighbours.
-LOOSE = 0.35
+#: Pairs estimated to be this far below the wanted similarity are not neighbours. For a pair that
+#: has the wanted 0.8 or more, so low an estimate comes up less than once in a hundred billion times.
+MARGIN = 0.3
+PART_CLASSES = 4096
 PART_BYTES = 16 << 20
 
 _SEEDS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)).astype(np.uint32)
@@ -85,27 +87,56 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "n_shingles", "key1", "key2", "bands", "sketch"])
 
 
-def similarity(a, b):
-    """The estimated similarity of two sketch columns, from the number of bits in which they differ."""
-    bits = F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
-    apart = F.log(F.greatest(1 - 2 * bits / SKETCH_BITS, F.lit(1e-9))) / float(np.log(1 - 2 / SKETCH_BITS))
-    return 1 - apart / (2 * BANDS * ROWS)
+def alike(sketches: np.ndarray, similarity: float) -> np.ndarray:
+    """For each sketch the number of the first one it is connected with, over estimates of ``similarity`` or more.
 
+    Like ``linked``, it leaves a group of near copies behind after its first few members.
+    """
+    flips = 2 * (1 - similarity) * BANDS * ROWS
+    most = SKETCH_BITS / 2 * (1 - (1 - 2 / SKETCH_BITS) ** flips)
+    first, rest, others, queue = np.full(len(sketches), -1), np.arange(len(sketches)), sketches, []
+    while len(rest):
+        if queue:
+            at = queue.pop()
+        else:
+            at = rest[0]
+            first[at], rest, others = at, rest[1:], others[1:]
+        near = np.bitwise_count(others ^ sketches[at]).sum(axis=1) <= most
+        if near.any():
+            first[rest[near]] = first[at]
+            queue += rest[near].tolist()
+            rest, others = rest[~near], others[~near]
+    return first
 
-def _neighbourhoods(classes: DataFrame) -> DataFrame:
+
+def _neighbourhoods(classes: DataFrame, percent: int) -> DataFrame:
     """``node, component``: classes that may hold links among them."""
+    def work(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("bucket", "ascending"), ("doc_id", "ascending")])
+        ids, buckets = rows["doc_id"].to_numpy(), rows["bucket"].to_numpy()
+        sketches = rows["sketch"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+        cuts = [0, *(np.flatnonzero(buckets[1:] != buckets[:-1]) + 1).tolist(), len(ids)]
+        first = np.concatenate([a + alike(sketches[a:b], percent / 100 - MARGIN) for a, b in zip(cuts, cuts[1:], strict=False)])
+        far = first != np.arange(len(ids))
+        links = np.unique(np.stack([ids[first[far]], ids[far]], axis=1), axis=0)
+        return pa.table({"a": links[:, 0], "b": links[:, 1]})
+
     members = classes.select("doc_id", F.posexplode("bands").alias("band", "value"))
-    ends = members.groupBy("band", "value").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    pairs = members.join(ends, ["band", "value"]).select("doc_id", F.explode(F.array("low", "high")).alias("end"))
-    pairs = pairs.where("doc_id <> end").distinct()
-    first = classes.select("doc_id", F.col("sketch").alias("sketch_a"))
-    second = classes.select(F.col("doc_id").alias("end"), F.col("sketch").alias("sketch_b"))
-    close = (pairs.join(first, "doc_id").join(second, "end")
-             .where(similarity(F.col("sketch_a"), F.col("sketch_b")) >= LOOSE)
-             .groupBy("doc_id").agg(F.collect_set("end").alias("ends")))
-    # A class and its few ends all link to the smallest of them: in a large group most of these links are the same.
-    return components(close.select(F.explode(F.array_append("ends", F.col("doc_id"))).alias("a"),
-                                   F.least("doc_id", F.array_min("ends")).alias("b")).distinct())
+    shared = saved(members.groupBy("band", "value").agg(F.count("*").alias("n")).where("n > 1")
+                   .select("band", "value", "n", F.ceil(F.col("n") / PART_CLASSES).cast("int").alias("parts")), "buckets")
+    tasks = buckets_for(shared, F.col("n") * F.col("parts") * SKETCH_BITS / 8, PART_BYTES)
+    dealt = _pairs_of_parts(members.join(shared, ["band", "value"])).select(
+        "doc_id", F.xxhash64("band", "value", "p", "q").alias("bucket")).join(classes.select("doc_id", "sketch"), "doc_id")
+    ship_package(classes.sparkSession)
+    return components(dealt.groupBy(F.pmod("bucket", F.lit(tasks))).applyInArrow(work, "a long, b long"))
+
+
+def _pairs_of_parts(rows: DataFrame) -> DataFrame:
+    """Deal each group's rows out to its ``parts``, and each row to all pairs ``p, q`` that its part is in."""
+    return (rows.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int"))
+            .withColumn("other", F.explode(F.when(F.col("parts") == 1, F.array(F.lit(0))).otherwise(
+                F.expr("filter(sequence(0, parts - 1), x -> x <> part)"))))
+            .withColumns({"p": F.least("part", "other"), "q": F.greatest("part", "other")}))
 
 
 def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -159,10 +190,7 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
 
     ship_package(sets.sparkSession)
     parts = sets.groupBy("component").agg(F.ceil(F.sum(F.octet_length("shingles")) / PART_BYTES).cast("int").alias("parts"))
-    dealt = (sets.join(parts, "component").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int"))
-             .withColumn("other", F.explode(F.when(F.col("parts") == 1, F.array(F.lit(0))).otherwise(
-                 F.expr("filter(sequence(0, parts - 1), x -> x <> part)"))))
-             .select("component", F.least("part", "other").alias("p"), F.greatest("part", "other").alias("q"), "doc_id", "shingles"))
+    dealt = _pairs_of_parts(sets.join(parts, "component")).select("component", "p", "q", "doc_id", "shingles")
     return dealt.groupBy("component", "p", "q").applyInArrow(work, "a long, b long")
 
 
@@ -181,7 +209,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, doc_id: str = "doc_id",
     classes = saved(
         sums.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("key1", "key2")
         .agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")), "shingles")
-    near = _neighbourhoods(classes).withColumnRenamed("node", "doc_id")
+    near = _neighbourhoods(classes, percent).withColumnRenamed("node", "doc_id")
     sets = map_arrow(own.join(near, "doc_id"), _full_sets, "doc_id long, component long, shingles binary")
     found = components(_links(saved(sets, "shingles"), percent)).withColumnRenamed("node", "class")
     groups = (classes.select(F.col("doc_id").alias("class"), "key1", "key2").join(found, "class", "left")

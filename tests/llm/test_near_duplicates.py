@@ -1,8 +1,11 @@
-"""Near duplicates inside a crowd of documents that all quote the same passage."""
+"""Near duplicates inside crowds of documents that quote the same passages."""
 
 import random
 
-from pickrank.llm.near_duplicates import near_duplicates
+import numpy as np
+import pyarrow as pa
+
+from pickrank.llm.near_duplicates import BANDS, ROWS, near_duplicates, samples, shingle_sets
 
 
 def test_copies_within_a_crowd(spark):
@@ -18,3 +21,17 @@ def test_copies_within_a_crowd(spark):
     docs = spark.createDataFrame([(order[i], text) for i, text in rows], "doc_id long, text string")
     got = {r.doc_id: r.component_id for r in near_duplicates(docs).where("NOT kept").collect()}
     assert got == {max(order[a], order[b]): min(order[a], order[b]) for a, b in copies.items()}
+
+
+def test_copies_whose_buckets_begin_and_end_with_other_documents(spark):
+    """Short quotations of just the words that a band samples stand before and behind two near copies."""
+    pool = [f"p{i}" for i in range(100)]
+    text = lambda some: " ".join(["a b c d", *(f"{word} a b c d" for word in some)])
+    sampled = np.array([samples(s) for s in shingle_sets(pa.array([text([word]) for word in pool]))]).argmin(axis=0)
+    rows = [(1000, text(pool)), (1001, text(pool) + " and more")]
+    for band in range(BANDS):
+        quoted = [pool[i] for i in sorted(set(sampled[band * ROWS:(band + 1) * ROWS].tolist()))]
+        one, other = [word for word in pool if word not in quoted][:2]
+        rows += [(band, text([*quoted, one])), (2000 + band, text([*quoted, other]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert [(r.doc_id, r.component_id) for r in near_duplicates(docs).where("NOT kept").collect()] == [(1001, 1000)]
