@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
+from corpus_pipeline import drop_near_duplicates
 from pickrank.llm.near_duplicates import BANDS, ROWS, near_duplicates, samples, shingle_sets
 
 
@@ -35,3 +36,11 @@ def test_copies_whose_buckets_begin_and_end_with_other_documents(spark):
         rows += [(band, text([*quoted, one])), (2000 + band, text([*quoted, other]))]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert [(r.doc_id, r.component_id) for r in near_duplicates(docs).where("NOT kept").collect()] == [(1001, 1000)]
+
+
+def test_the_corpus_keeps_one_of_documents_alike_by_four_fifths(spark):
+    """The second document shares 82 of 100 shingles with the first, the third 78."""
+    words = [f"w{i}" for i in range(104)]
+    rows = [(1, " ".join(words)), (2, " ".join(words[:86])), (3, " ".join(words[22:]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id for r in drop_near_duplicates(spark, docs, "").collect()} == {1, 3}
