@@ -1,51 +1,40 @@
 """Delete passages that a document shares, line for line, with an earlier one.
 
 Documents with the same lines throughout are copies; only the one with the smallest id goes
-on. The others meet through rare lines: of every stretch of shared lines that is long enough
-to be deleted, the line that the fewest documents hold leads to the first document that has
-it. So every passage counts, however common it is, and a document has few partners. The two
-are aligned by a patience diff, which anchors on lines that occur once in both documents and
+on. The others meet through passages, runs of lines just long enough to be deleted: each leads
+to the first document that holds the whole run. So every passage counts, however common it or
+its single lines are. The two are aligned by a patience diff, which anchors on lines that occur once in both documents and
 grows blocks around them. Blocks long enough are deleted from the later document.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections import Counter, deque
+from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pickrank.llm.frames import column, map_arrow, saved
+from pickrank.llm.tokens import prefix_hashes, range_hashes
 
 MIN_CHARS = 100
 
 
-def partners(lines: list[int], sizes: list[int], held: dict[int, tuple[int, int]], min_chars: int) -> list[int]:
-    """The first holders of the rarest line of every stretch of ``min_chars`` characters in shared lines.
+def passages(lines: list[int], sizes: list[int], min_chars: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The shortest runs of ``min_chars`` characters from each line on and up to each line: hash, start and end.
 
-    ``held`` has the number of holders and the first holder of each shared line.
+    Together they cover every line of any longer run, and nothing beyond it is needed to find them.
     """
-    found, start, total, rarest = set(), 0, 0, deque()
-    for j, line in enumerate(lines):
-        if line not in held:
-            start, total = j + 1, 0
-            rarest.clear()
-            continue
-        total += sizes[j]
-        while rarest and held[lines[rarest[-1]]][0] > held[line][0]:
-            rarest.pop()
-        rarest.append(j)
-        while start < j and total - sizes[start] >= min_chars:
-            total -= sizes[start]
-            start += 1
-        while rarest[0] < start:
-            rarest.popleft()
-        if total >= min_chars:
-            found.add(held[lines[rarest[0]]][1])
-    return sorted(found)
+    at, line = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]), np.arange(len(lines))
+    ends = np.maximum(np.searchsorted(at, at[:-1] + min_chars), line + 1)
+    starts = np.minimum(np.searchsorted(at, at[1:] - min_chars, "right") - 1, line)
+    on, up = ends <= len(lines), starts >= 0
+    starts, ends = np.concatenate([line[on], starts[up]]), np.concatenate([ends[on], line[up] + 1])
+    return range_hashes(prefix_hashes(np.array(lines, np.int64).view(np.uint64)), starts, ends).view(np.int64), starts, ends
 
 
 def aligned(old: list[int], new: list[int]) -> list[tuple[int, int, int]]:
@@ -86,13 +75,13 @@ def aligned(old: list[int], new: list[int]) -> list[tuple[int, int, int]]:
     return blocks
 
 
-def _partners(min_chars: int):
+def _passages(min_chars: int):
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = [partners(lines, sizes, {h["line"]: (h["n"], h["old"]) for h in held}, min_chars)
-                   for lines, sizes, held in zip(*(batch.column(c).to_pylist() for c in ("lines", "sizes", "held")), strict=True)]
-            names = ["doc_id", "content", "lines", "sizes"]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), pa.array(out, pa.list_(pa.int64()))], [*names, "partners"])
+            out = [np.unique(passages(lines, sizes, min_chars)[0])
+                   for lines, sizes in zip(*(batch.column(c).to_pylist() for c in ("lines", "sizes")), strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("content"), pa.array(out, pa.list_(pa.int64()))],
+                                             ["doc_id", "content", "passages"])
 
     return work
 
@@ -126,14 +115,13 @@ def remove_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFram
     first = rows.groupBy("content").agg(F.min("doc_id").alias("first"))
     own = saved(rows.join(first, "content").where("doc_id = first").drop("first").dropDuplicates(["doc_id", "content"]), "distinct-lines")
 
-    held = own.select("doc_id", "content", F.explode(F.array_distinct("lines")).alias("line"))
-    common = (held.groupBy("line").agg(F.count("*").alias("n"), F.min("doc_id").alias("old")).where("n > 1"))
-    shared = (held.join(common, "line").where("old < doc_id")
-              .groupBy("doc_id", "content").agg(F.collect_list(F.struct("line", "n", "old")).alias("held")))
-    met = map_arrow(own.join(shared, ["doc_id", "content"]).select("doc_id", "content", "lines", "sizes", "held"), _partners(min_chars),
-                    "doc_id long, content long, lines array<long>, sizes array<int>, partners array<long>")
-    old = own.groupBy("doc_id").agg(F.min(F.struct("content", "lines")).alias("it")).select(F.col("doc_id").alias("old"), F.col("it.lines").alias("old_lines"))
-    pairs = met.withColumn("old", F.explode("partners")).join(old, "old")
+    held = map_arrow(own.select("doc_id", "content", "lines", "sizes"), _passages(min_chars), "doc_id long, content long, passages array<long>").select(
+        "doc_id", "content", F.explode("passages").alias("passage"))
+    common = held.groupBy("passage").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "content")).alias("old")).where("n > 1")
+    met = held.join(common, "passage").where("old.doc_id < doc_id").select(
+        "doc_id", "content", F.col("old.doc_id").alias("old"), F.col("old.content").alias("old_content")).distinct()
+    old = own.select(F.col("doc_id").alias("old"), F.col("content").alias("old_content"), F.col("lines").alias("old_lines"))
+    pairs = met.join(own, ["doc_id", "content"]).join(old, ["old", "old_content"])
     found = map_arrow(pairs.select("doc_id", "content", "lines", "sizes", "old_lines"), _shared_lines(min_chars),
                       "doc_id long, content long, shared array<int>").where(F.size("shared") > 0)
     gone = saved(found.groupBy("doc_id", "content").agg(F.array_distinct(F.flatten(F.collect_list("shared"))).alias("gone"),

@@ -117,7 +117,19 @@ def test_common_passages_go_beside_rare_ones(spark):
 
 
 def test_every_long_stretch_of_shared_lines_finds_a_partner():
-    held = {1: (9, 100), 2: (3, 200), 3: (9, 100), 4: (2, 300)}
-    assert line_duplicates.partners([1, 2, 3, 0, 4], [5, 5, 5, 5, 5], held, 10) == [200]
-    assert line_duplicates.partners([1, 3, 0, 4], [5, 5, 5, 10], held, 10) == [100, 300]
-    assert line_duplicates.partners([1, 0, 3], [5, 50, 5], held, 10) == []
+    """Two documents with a common stretch have common passages that cover all of it."""
+    rng = np.random.default_rng(3)
+    for _ in range(300):
+        length = rng.integers(0, 7, 40)
+        before, stretch, after = (rng.integers(0, 40, n).tolist() for n in (5, rng.integers(1, 9), 6))
+        found = [set(line_duplicates.passages(x, length[x].tolist(), 10)[0].tolist()) for x in (stretch, before + stretch + after)]
+        _, starts, ends = line_duplicates.passages(stretch, length[stretch].tolist(), 10)
+        reached = {i for a, b in zip(starts.tolist(), ends.tolist(), strict=True) for i in range(a, b)}
+        assert found[0] <= found[1] and reached == (set(range(len(stretch))) if length[stretch].sum() >= 10 else set())
+
+
+def test_a_passage_goes_though_its_lines_stand_alone_in_earlier_documents(spark):
+    a, b = "a" * 60, "b" * 60
+    rows = [(1, f"{a}\none"), (2, f"{b}\ntwo"), (3, f"three\n{a}\n{b}\n3"), (4, f"four\n{a}\n{b}\n4")]
+    got = line_duplicates.remove_shared_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == dict(rows) | {4: "four\n4"}
