@@ -4,7 +4,9 @@ Documents with the same lines throughout are copies; only the one with the small
 on. The others meet through passages, runs of lines just long enough to be deleted: each leads
 to the first document that holds the whole run. So every passage counts, however common it or
 its single lines are. The two are aligned by a patience diff, which anchors on lines that occur once in both documents and
-grows blocks around them. Blocks long enough are deleted from the later document.
+grows blocks around them. Blocks long enough are deleted from the later document. So are the
+passages that led to the partner: a diff leaves them out where they are repeated or stand in
+another order.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pickrank.llm.frames import column, map_arrow, saved
-from pickrank.llm.tokens import prefix_hashes, range_hashes
+from pickrank.llm.tokens import covered, prefix_hashes, range_hashes
 
 MIN_CHARS = 100
 
@@ -90,8 +92,15 @@ def _shared_lines(min_chars: int):
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for old, new, sizes in zip(*(batch.column(c).to_pylist() for c in ("old_lines", "lines", "sizes")), strict=True):
-                out.append([j + k for _, j, n in aligned(old, new) if sum(sizes[j:j + n]) >= min_chars for k in range(n)])
+            names = ("old_lines", "lines", "sizes", "common")
+            for old, new, sizes, common in zip(*(batch.column(c).to_pylist() for c in names), strict=True):
+                hashes, starts, ends = passages(new, sizes, min_chars)
+                known = np.isin(hashes, common)
+                gone = covered(starts[known], (ends - starts)[known], len(new))
+                for _, j, n in aligned(old, new):
+                    if sum(sizes[j:j + n]) >= min_chars:
+                        gone[j:j + n] = True
+                out.append(np.flatnonzero(gone))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("content"), pa.array(out, pa.list_(pa.int32()))],
                                              ["doc_id", "content", "shared"])
 
@@ -119,10 +128,11 @@ def remove_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFram
         "doc_id", "content", F.explode("passages").alias("passage"))
     common = held.groupBy("passage").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "content")).alias("old")).where("n > 1")
     met = held.join(common, "passage").where("old.doc_id < doc_id").select(
-        "doc_id", "content", F.col("old.doc_id").alias("old"), F.col("old.content").alias("old_content")).distinct()
+        "doc_id", "content", F.col("old.doc_id").alias("old"), F.col("old.content").alias("old_content"), "passage").groupBy(
+        "doc_id", "content", "old", "old_content").agg(F.collect_list("passage").alias("common"))
     old = own.select(F.col("doc_id").alias("old"), F.col("content").alias("old_content"), F.col("lines").alias("old_lines"))
     pairs = met.join(own, ["doc_id", "content"]).join(old, ["old", "old_content"])
-    found = map_arrow(pairs.select("doc_id", "content", "lines", "sizes", "old_lines"), _shared_lines(min_chars),
+    found = map_arrow(pairs.select("doc_id", "content", "lines", "sizes", "old_lines", "common"), _shared_lines(min_chars),
                       "doc_id long, content long, shared array<int>").where(F.size("shared") > 0)
     gone = saved(found.groupBy("doc_id", "content").agg(F.array_distinct(F.flatten(F.collect_list("shared"))).alias("gone"),
                                                         F.count("*").alias("partners")), "shared-lines")

@@ -133,3 +133,22 @@ def test_a_passage_goes_though_its_lines_stand_alone_in_earlier_documents(spark)
     rows = [(1, f"{a}\none"), (2, f"{b}\ntwo"), (3, f"three\n{a}\n{b}\n3"), (4, f"four\n{a}\n{b}\n4")]
     got = line_duplicates.remove_shared_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: r.text for r in got} == dict(rows) | {4: "four\n4"}
+
+
+def test_repeated_and_moved_passages_go(spark):
+    """Lines go if they are in a long enough run that an earlier document has, however often and in whatever order."""
+    a, b = (["x" * 50 + f"{name} {i}" for i in range(3)] for name in "ab")
+    rows = [(1, ["one", *a, "1", *b, "end"]), (2, ["two", *a, "2", *a, "last"]), (3, ["three", *b, "3", *a, "3", *b, "stop"])]
+    rng = np.random.default_rng(4)
+    rows += [(i, [f"{x}" * (30 + x) for x in rng.integers(0, 6, rng.integers(1, 14)).tolist()]) for i in range(4, 60)]
+    runs = lambda lines: {(i, j) for i in range(len(lines)) for j in range(i + 1, len(lines) + 1) if sum(map(len, lines[i:j])) >= 100}
+    want, seen, texts = {}, set(), set()
+    for doc_id, lines in rows:
+        gone = {k for i, j in runs(lines) if tuple(lines[i:j]) in seen for k in range(i, j)}
+        want[doc_id] = len(lines) if tuple(lines) in texts else len(gone)
+        seen |= {tuple(lines[i:j]) for i, j in runs(lines)}
+        texts.add(tuple(lines))
+    docs = spark.createDataFrame([(doc_id, "\n".join(lines)) for doc_id, lines in rows], "doc_id long, text string")
+    got = {r.doc_id: (r.n_removed, r.text) for r in line_duplicates.remove_shared_lines(docs).collect()}
+    assert {doc_id: n for doc_id, (n, _) in got.items()} == want
+    assert got[2][1] == "two\n2\nlast" and got[3][1] == "three\n3\n3\nstop"
