@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pickrank.llm import (byte_repeats, decontamination, line_duplicates, mixing, near_duplicates, passages, sharding, toxicity, vector_search,
-                          warc)
+from pickrank.llm import (byte_repeats, decontamination, line_duplicates, mixing, near_duplicates, passages, sharding, token_alignment,
+                          token_counts, toxicity, vector_search, warc)
 from pickrank.llm.frames import read_table
 
 
@@ -57,3 +57,13 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
 def shared_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The documents without blocks of lines that an earlier one has."""
     return line_duplicates.remove_shared_lines(read_table(spark, folder, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document's tokens in two vocabularies correspond, and how usual their links are."""
+    return token_alignment.align_tokens(read_table(spark, folder, "documents"))
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of tokens, and whether it exceeds a context of 4096."""
+    return token_counts.count_tokens(read_table(spark, folder, "documents"))
