@@ -12,7 +12,9 @@ text. Spark distributes pages over tasks; these functions see one page.
 from __future__ import annotations
 
 import codecs
+import itertools
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 # Elements that never have content (HTML void elements, with legacy ones).
@@ -74,46 +76,56 @@ class _Parser(HTMLParser):
 
 
 class _TreeBuilder(_Parser):
+    """Builds the tree in one pass whose work grows with the page alone, however broken its tags are."""
+
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = Node("#document", {})
         self._open = [self.root]
-        self._text_ended = False
+        self._n_open = Counter()
+        self._text: list[str] = []
 
     @staticmethod
     def _attrs(attrs) -> dict[str, str]:
         return {k: ("" if v is None else v) for k, v in attrs}
 
+    def _end_text(self):
+        # Text between two tags is one string, even when the tokenizer
+        # delivers it in pieces (around a bare '<', for instance).
+        if self._text:
+            self._open[-1].children.append("".join(self._text))
+            self._text = []
+
     def handle_starttag(self, tag, attrs):
+        self._end_text()
         node = Node(tag, self._attrs(attrs))
         self._open[-1].children.append(node)
         if tag not in VOID_ELEMENTS:
             self._open.append(node)
+            self._n_open[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
+        self._end_text()
         self._open[-1].children.append(Node(tag, self._attrs(attrs)))
 
     def handle_comment(self, data):
-        self._text_ended = True
+        self._end_text()
 
     handle_decl = handle_pi = handle_comment
 
     def handle_endtag(self, tag):
-        self._text_ended = True
-        for i in range(len(self._open) - 1, 0, -1):
-            if self._open[i].tag == tag:
-                del self._open[i:]
-                return
+        self._end_text()
+        if self._n_open[tag]:
+            while (closed := self._open.pop().tag) != tag:
+                self._n_open[closed] -= 1
+            self._n_open[tag] -= 1
 
     def handle_data(self, data):
-        # Text between two tags is one string, even when the tokenizer
-        # delivers it in pieces (around a bare '<', for instance).
-        children = self._open[-1].children
-        if children and isinstance(children[-1], str) and not self._text_ended:
-            children[-1] += data
-        else:
-            children.append(data)
-        self._text_ended = False
+        self._text.append(data)
+
+    def close(self):
+        super().close()
+        self._end_text()
 
 
 def parse(text: str) -> Node:
@@ -206,9 +218,9 @@ def ballot_blocks(text: str, block_class: str = "bx-corretoras", name_attr: str
             for row in body.elements():
                 if row.tag != "tr":
                     continue
-                cells = [c for c in row.elements() if c.tag == "td"]
-                if len(cells) > cell_index:
-                    value = "".join(s.strip() for s in cells[cell_index].strings())
+                cell = next(itertools.islice((c for c in row.elements() if c.tag == "td"), cell_index, None), None)
+                if cell is not None:
+                    value = "".join(s.strip() for s in cell.strings())
                     if value:
                         items.append(value)
         out.append((number, named, source, items))
@@ -240,6 +252,9 @@ BOILERPLATE_NAMES = frozenset([
     "newsletter", "cookie", "cookies", "popup", "sidebar", "menu", "breadcrumb", "paywall",
 ])
 
+# A form with any of these is part of the page's layout (some sites wrap the whole page in one), not a box to fill in.
+LAYOUT_ELEMENTS = frozenset(["article", "main", "section", "p", "h1", "h2", "h3"])
+
 MAX_LINK_DENSITY = 0.5
 _SPACES = re.compile(r"\s+")
 
@@ -251,6 +266,20 @@ def _is_boilerplate(node: Node) -> bool:
     return not BOILERPLATE_NAMES.isdisjoint(names)
 
 
+def _open_layout_forms(root: Node) -> None:
+    """Turn forms that hold page content into plain containers."""
+    outer: dict[int, Node | None] = {}
+    stack: list[tuple[Node, Node | None]] = [(root, None)]
+    while stack:
+        node, form = stack.pop()
+        if node.tag in LAYOUT_ELEMENTS:
+            while form is not None and form.tag == "form":
+                form.tag, form = "div", outer[id(form)]
+        elif node.tag == "form":
+            outer[id(node)], form = form, node
+        stack.extend((c, form) for c in node.children if isinstance(c, Node))
+
+
 def _blocks(node: Node):
     """Linearise a subtree into ``(text, link_chars)`` blocks, skipping boilerplate."""
     blocks: list[list] = [[[], 0]]
@@ -295,6 +324,7 @@ def main_text(html: str | None) -> str | None:
     if html is None:
         return None
     root = parse(html)
+    _open_layout_forms(root)
     for tag in ("article", "main"):
         lines = [t for node in _containers(root, tag) for t, _ in _blocks(node)]
         if lines:

@@ -1,5 +1,9 @@
 """Ballot and article extraction on small pages built here (all names and text made up)."""
 
+import time
+
+import pytest
+
 from pickrank.functions import html
 
 
@@ -129,3 +133,17 @@ def test_main_text_nothing_left():
 def test_text_between_tags_is_one_string():
     page = _page('<div class="bx-corretoras" data-name="N"><tbody><tr><td>1</td><td> a < b </td></tr></tbody></div>')
     assert _ballots(page) == [(1, "N", ["a < b"])]
+
+
+@pytest.mark.parametrize("piece", ["<p>x</b>", "</i>", "a < b ", "<div><p>t</span></em>", "<form><input>"])
+def test_broken_pages_take_time_in_proportion(piece):
+    # Made-up pages of half a megabyte with tags that never close or were never opened.
+    began = time.process_time()
+    html.main_text(piece * (500_000 // len(piece)))
+    assert time.process_time() - began < 20
+
+
+def test_a_form_around_the_page_keeps_its_article():
+    page = "<body><form id='page'><input name='q'><nav>n</nav><article><p>Story</p><form>box <input></form></article></form></body>"
+    assert html.main_text(page) == "Story"
+    assert html.main_text("<body><form><form><div><p>Text</p></div></form></form></body>") == "Text"
