@@ -332,3 +332,22 @@ def main_text(html: str | None) -> str | None:
     body = root.first("body") or root
     lines = [t for t, link in _blocks(body) if link <= MAX_LINK_DENSITY * len(t)]
     return "\n".join(lines) if lines else None
+
+
+def text_pieces(html: str) -> list[str]:
+    """A page's texts between neighbouring tags or comments, in page order, each on one line.
+
+    The content of head, script and style does not count, nor do empty pieces. A body inside a head that
+    never closes is still the page's body.
+    """
+    out, stack = [], [(parse(html), False)]
+    while stack:
+        item, in_head = stack.pop()
+        if isinstance(item, str):
+            text = "" if in_head else _SPACES.sub(" ", item).strip()
+            if text:
+                out.append(text)
+        elif item.tag not in ("script", "style"):
+            in_head = (in_head or item.tag == "head") and item.tag != "body"
+            stack.extend((child, in_head) for child in reversed(item.children))
+    return out

@@ -19,6 +19,10 @@ DEFAULT_FLOOR_YEAR = 2022
 WELL_FORMED_PERIOD = r"^[0-9]{4}-(0[1-9]|1[0-2])\z"
 
 
+# Partition of rows whose period is no month.
+OTHER_PARTITION = "other"
+
+
 def _unicode_digits() -> tuple[str, str]:
     """Every non-ASCII Unicode decimal digit, and its ASCII equivalent.
 
@@ -55,6 +59,11 @@ def is_well_formed(period: Column) -> Column:
     return F.coalesce(period.rlike(WELL_FORMED_PERIOD), F.lit(False))
 
 
+def month_partition(period: Column) -> Column:
+    """The partition a row is stored under: its month, or 'other' if the period is none."""
+    return F.when(is_well_formed(period), period).otherwise(F.lit(OTHER_PARTITION))
+
+
 def month_index(period: Column) -> Column:
     """``year * 12 + month - 1`` of a well-formed period, else NULL."""
     year = F.substring(period, 1, 4).try_cast("long")

@@ -13,17 +13,19 @@ from pyspark.sql import functions as F
 
 from pickrank.functions.periods import month_index, month_index_of, period_from_index
 from pickrank.functions.periods import parse_period as parse_spec_column
-from pickrank.operators import articles, flows, history, quality, ranking, timeline
+from pickrank.operators import articles, flows, history, names, pairs, point_in_time, quality, ranking, timeline
 from pickrank.operators import pages as page_ops
 from pickrank.operators.weights import add_weights as insert_weights
 from pickrank.operators.weights import weight_history
 from pickrank.plans import load as load_plans
+from pickrank.plans import repair, revise
 from pickrank.session import fresh_dir
 from pickrank.sources.store import PickStore, write_lookup
-from pickrank.sources.tables import (read_article_pages, read_ballot_pages, read_period_requests, read_picks,
+from pickrank.sources.tables import (read_article_pages, read_article_tags, read_ballot_pages, read_period_requests, read_picks,
                                      read_volume_feed, read_weights, table_path)
 from pickrank.sources.views import register_views as register_named_views
 from pickrank.streaming import ingest as streams
+from pickrank.streaming import weights as weight_streams
 
 DEFAULT_PERIOD = "2024-06"
 
@@ -416,11 +418,15 @@ def load_current_month(spark: SparkSession, base_dir: str) -> DataFrame:
     return result.store
 
 
-def monthly_run(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The current month's consensus report after loading its snapshot pages into the store."""
+def monthly_run(spark: SparkSession, base_dir: str, spec: str | None = None) -> DataFrame:
+    """The current month's consensus report after a load: of its snapshot pages, or with a history
+    ``spec`` of every missing month. A month whose ballots were not loaded is reported as stored, with nothing unanimous."""
     store = _fresh_store(spark, base_dir)
-    result = load_plans.load_current_month(spark, read_ballot_pages(spark, base_dir), store,
-                                           read_weights(spark, base_dir), DEFAULT_AS_OF)
+    pages, weights = read_ballot_pages(spark, base_dir), read_weights(spark, base_dir)
+    if spec is None:
+        result = load_plans.load_current_month(spark, pages, store, weights, DEFAULT_AS_OF)
+    else:
+        result = load_plans.backfill_history(spark, pages, store, weights, spec, DEFAULT_AS_OF)
     month = load_plans.month_of(spark, DEFAULT_AS_OF)
     return result.report.select(F.lit(month).alias("period"), "*").orderBy("position")
 
@@ -479,3 +485,55 @@ def item_weight_history(spark: SparkSession, base_dir: str) -> DataFrame:
 def source_hit_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of each broker's monthly tickers that make the next month's top ten."""
     return flows.source_hit_rate(*_pw(spark, base_dir))
+
+
+# Backtests, versions and revisions
+
+REVISED_SINCE = "2026-07-01 00:00:00"
+
+
+def point_in_time_consensus(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each month's top ten from only the pages and volumes known by the end of that month."""
+    return point_in_time.point_in_time_consensus(read_ballot_pages(spark, base_dir), read_volume_feed(spark, base_dir))
+
+
+def ballot_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of each broker's monthly list that the saved pages showed, and when it was seen."""
+    return point_in_time.ballot_versions(read_ballot_pages(spark, base_dir))
+
+
+def stream_current_weights(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The volume lookup with each ticker's latest observation, kept current by a stream over the feed."""
+    out, ckpt = fresh_dir(spark, "current_weights"), fresh_dir(spark, "current_weights_checkpoint")
+    query = weight_streams.stream_current_weights(spark, streams.stream_path(table_path(base_dir, "volume_feed")), read_weights(spark, base_dir), out, ckpt)
+    query.awaitTermination()
+    return weight_streams.read_current_weights(spark, out)
+
+
+def item_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tickers that brokers recommend together, and how much more often than chance."""
+    return pairs.item_pairs(read_picks(spark, base_dir))
+
+
+def repair_store(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The repaired store's rows with the number of stored rows merged into each; unusable rows are set aside."""
+    return repair.repair_store(spark, read_picks(spark, base_dir), fresh_dir(spark, "repaired")).merged
+
+
+def update_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The rows by which newly fetched archive pages change the stored portfolio changes."""
+    store, table = _fresh_store(spark, base_dir), revise.ChangeTable(spark, fresh_dir(spark, "changes"))
+    table.create(history.changes(store.read()))
+    return revise.update_changes(spark, read_ballot_pages(spark, base_dir), store, table, REVISED_SINCE, DEFAULT_AS_OF).difference
+
+
+# News
+
+def resolve_broker_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The broker that each name typed by a news editor means, if only one can be meant."""
+    return names.resolve_names(read_article_tags(spark, base_dir), read_picks(spark, base_dir))
+
+
+def strip_site_template(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each news page's text without the menus and notices that its site repeats."""
+    return articles.strip_site_template(read_article_pages(spark, base_dir))

@@ -85,19 +85,22 @@ def previous_baskets(picks: DataFrame) -> DataFrame:
         F.coalesce(F.lag("items").over(w), empty_string_array()).alias("prev_items"))
 
 
-def _tagged_rows(picks: DataFrame) -> DataFrame:
-    """Current and previous-appearance rows, tagged.
+def _tagged_rows(picks: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """Current and previous-appearance rows, tagged; of the ``wanted`` (period, source) appearances only, if given.
 
     Repeated picks are not removed here: the grouping in ``changes`` removes
     them, with a map-side partial aggregate, in the same single shuffle.
     """
     current = picks.where(F.col("item").isNotNull()).select("period", "source", "item")
-    links = (appearance_links(picks).where(F.col("prev_period").isNotNull())
+    rows, links = current, appearance_links(picks)
+    if wanted is not None:
+        current, links = (join_null_safe(x, wanted, ["period", "source"], "left_semi") for x in (current, links))
+    links = (links.where(F.col("prev_period").isNotNull())
              .select(F.col("period").alias("next_period"), "source",
                      F.col("prev_period").alias("period")))
     # Each appearance has exactly one successor, so this join never multiplies rows.
     # The links relation has one row per (period, source) appearance.
-    previous = (join_null_safe(current, links, ["period", "source"])
+    previous = (join_null_safe(rows, links, ["period", "source"])
                 .select(F.col("next_period").alias("period"), "source", "item",
                         F.lit(False).alias("is_cur"), F.lit(True).alias("is_prev")))
     cur = current.select("period", "source", "item",
@@ -105,9 +108,9 @@ def _tagged_rows(picks: DataFrame) -> DataFrame:
     return cur.unionByName(previous)
 
 
-def changes(picks: DataFrame) -> DataFrame:
-    """One row per added, kept or dropped item of each broker's month."""
-    tagged = _tagged_rows(picks)
+def changes(picks: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """One row per added, kept or dropped item of each broker's month, or of the ``wanted`` (period, source) ones."""
+    tagged = _tagged_rows(picks, wanted)
     flags = tagged.groupBy("period", "source", "item").agg(
         F.max("is_cur").alias("c"), F.max("is_prev").alias("p"))
     status = (F.when(F.col("c") & F.col("p"), F.lit(KEPT))

@@ -206,7 +206,7 @@ def _latest_success(pages: DataFrame, key: F.Column, name: str) -> DataFrame:
     return g.select(name, F.col("_latest.page_id").alias("page_id"))
 
 
-def _extract_chosen(pages: DataFrame, chosen: DataFrame) -> DataFrame:
+def extract_chosen(pages: DataFrame, chosen: DataFrame) -> DataFrame:
     """Kept ballots of the chosen page ids only, with the chooser's columns.
 
     The choice (one row per url) is written once, since it both selects the
@@ -229,7 +229,7 @@ def retry_months(pages: DataFrame) -> DataFrame:
         F.max(F.when(ok, F.struct("fetched_at", "page_id"))).alias("_latest_ok"))
     chosen = per_url.where(F.col("_latest_ok").isNotNull()).select(
         F.col("_latest_ok.page_id").alias("page_id"))
-    yielding = _extract_chosen(archive, chosen).select("page_id").distinct().withColumn("_yields", F.lit(True))
+    yielding = extract_chosen(archive, chosen).select("page_id").distinct().withColumn("_yields", F.lit(True))
     joined = per_url.join(yielding, F.col("_latest_ok.page_id") == yielding.page_id, "left")
     return joined.where(F.col("_yields").isNull()).select(
         "url", url_archive_period(F.col("url")).alias("period"), "attempts",
@@ -249,7 +249,7 @@ def snapshot_ballot_scan(pages: DataFrame, as_of) -> DataFrame:
     snaps = pages.where(~F.col("url").contains(ARCHIVE_MARK) & (F.col("fetched_at") >= first)
                         & (F.col("fetched_at") < first + F.expr("INTERVAL 1 MONTH")))
     chosen = _latest_success(snaps, strip_trailing_slashes(F.col("url")), "url")
-    return _extract_chosen(snaps, chosen).select(
+    return extract_chosen(snaps, chosen).select(
         month.alias("period"), "url", "page_id", "block", "source", "items")
 
 
@@ -269,7 +269,7 @@ def history_ballot_scan(pages: DataFrame, start: str, as_of, months: DataFrame |
         archive = (archive.withColumn("_asked", asked).join(
             months.select(F.col("period").alias("_asked")), "_asked", "left_semi").drop("_asked"))
     chosen = _latest_success(archive, F.col("url"), "url")
-    return _extract_chosen(archive, chosen).select(
+    return extract_chosen(archive, chosen).select(
         archive_period(F.col("url")).alias("period"), "url", "page_id", "block", "source", "items")
 
 

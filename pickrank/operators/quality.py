@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pickrank.functions.periods import is_well_formed, month_index, period_from_index
-from pickrank.functions.text import nfc
+from pickrank.functions.text import nfc, normal_item
 
 
 def stored_periods(picks: DataFrame) -> DataFrame:
@@ -36,8 +36,7 @@ def duplicate_picks(picks: DataFrame) -> DataFrame:
 def item_case_variants(picks: DataFrame) -> DataFrame:
     """Tickers spelt several ways that differ only in case or surrounding whitespace."""
     counts = picks.where(F.col("item").isNotNull()).groupBy("item").agg(F.count("*").alias("n"))
-    norm = F.upper(F.regexp_replace(F.col("item"), "^\\s+|\\s+\\z", ""))
-    g = counts.groupBy(norm.alias("item_norm")).agg(
+    g = counts.groupBy(normal_item(F.col("item")).alias("item_norm")).agg(
         F.array_sort(F.collect_list("item")).alias("variants"), F.sum("n").alias("n_rows"))
     return g.where(F.size("variants") >= 2).select("item_norm", "variants", F.col("n_rows").cast("long"))
 

@@ -50,7 +50,8 @@ def weighted_votes(picks: DataFrame, weights: DataFrame) -> DataFrame:
     return attach_weights(tally_votes(picks), weights)
 
 
-def _ranked(weighted: DataFrame, k: int | None) -> DataFrame:
+def rank_weighted(weighted: DataFrame, k: int | None = None) -> DataFrame:
+    """Unique ranks within each period of ``period, item, votes, weight`` rows; only the first ``k`` if given."""
     w = Window.partitionBy("period").orderBy(*rank_order())
     ranked = weighted.withColumn("_rn", F.row_number().over(w))
     if k is not None:
@@ -60,7 +61,7 @@ def _ranked(weighted: DataFrame, k: int | None) -> DataFrame:
 
 def rank_items(picks: DataFrame, weights: DataFrame) -> DataFrame:
     """Every ticker of every period with a unique rank 1, 2, 3, ..."""
-    return _ranked(weighted_votes(picks, weights), None)
+    return rank_weighted(weighted_votes(picks, weights), None)
 
 
 def rank_items_by_month_volume(picks: DataFrame, feed: DataFrame) -> DataFrame:
@@ -74,7 +75,7 @@ def rank_items_by_month_volume(picks: DataFrame, feed: DataFrame) -> DataFrame:
         F.max(F.struct("observed_at", "weight")).alias("_latest"))
     weighted = tally_votes(picks).join(volumes, ["period", "item"], "left").select(
         "period", "item", "votes", F.coalesce(F.col("_latest.weight"), F.lit(0)).cast("long").alias("weight"))
-    return _ranked(weighted, None)
+    return rank_weighted(weighted, None)
 
 
 RANK_BY_MONTH_VOLUME_SQL = """
@@ -90,7 +91,7 @@ SELECT period, row_number() OVER (PARTITION BY period ORDER BY votes DESC, weigh
 
 def top_items(picks: DataFrame, weights: DataFrame, k: int = TOP_K) -> DataFrame:
     """Each period's k best tickers; the cut at k is hard."""
-    return _ranked(weighted_votes(picks, weights), k)
+    return rank_weighted(weighted_votes(picks, weights), k)
 
 
 def consensus(picks: DataFrame, weights: DataFrame, period: str | None = None,
@@ -169,7 +170,7 @@ def top_tie_audit(picks: DataFrame, weights: DataFrame, k: int = TOP_K) -> DataF
     """Per period: top-k rows, rows fully tied inside the top k, zero-weight
     rows, and rows beyond rank k tied with the rank-k row (a hard cut)."""
     votes = weighted_votes(picks, weights)
-    top = _ranked(votes, k)
+    top = rank_weighted(votes, k)
     per_period = (top.groupBy("period", "votes", "weight").agg(F.count("*").alias("n"), F.max("rank").alias("last"))
                   .groupBy("period").agg(
                       F.sum("n").alias("n_top"), F.sum(F.when(F.col("n") > 1, F.col("n")).otherwise(0)).alias("tied_rows"),

@@ -30,6 +30,12 @@ ARTICLE_PAGES = T.StructType([
     T.StructField("html", T.StringType()),
 ])
 
+ARTICLE_TAGS = T.StructType([
+    T.StructField("page_id", T.LongType()),
+    T.StructField("source", T.StringType()),
+    T.StructField("items", T.ArrayType(T.StringType())),
+])
+
 VOLUME_FEED = T.StructType([
     T.StructField("feed_id", T.LongType()),
     T.StructField("item", T.StringType()),

@@ -29,21 +29,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pickrank import schemas
-from pickrank.functions.periods import is_well_formed
+from pickrank.functions.periods import OTHER_PARTITION, month_partition
 from pickrank.session import materialize
 
 log = logging.getLogger("pickrank.store")
 
 PARTITION_COLUMN = "month"
-OTHER_PARTITION = "other"
 WRITE_MODES = ("append", "replace_all", "replace_periods")
 
 STORE_SCHEMA = T.StructType(schemas.PICKS.fields + [T.StructField(PARTITION_COLUMN, T.StringType())])
 
 
 def _with_partition(rows: DataFrame) -> DataFrame:
-    month = F.when(is_well_formed(F.col("period")), F.col("period")).otherwise(F.lit(OTHER_PARTITION))
-    return rows.select("period", "source", "item", month.alias(PARTITION_COLUMN))
+    return rows.select("period", "source", "item", month_partition(F.col("period")).alias(PARTITION_COLUMN))
 
 
 def _by_month(rows: DataFrame) -> DataFrame:
@@ -63,6 +61,16 @@ def _missing(exc: AnalysisException) -> bool:
     return name == "PATH_NOT_FOUND" or "PATH_NOT_FOUND" in str(exc)
 
 
+def read_or_none(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if there is none yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if _missing(exc):
+            return None
+        raise
+
+
 class PickStore:
     """A pick store at one path (any Hadoop file system URI)."""
 
@@ -142,12 +150,7 @@ class PickStore:
 
     def _current(self) -> DataFrame | None:
         if self._listed is None:
-            try:
-                self._listed = self.spark.read.schema(STORE_SCHEMA).parquet(self.path)
-            except AnalysisException as exc:
-                if _missing(exc):
-                    return None
-                raise
+            self._listed = read_or_none(self.spark, self.path, STORE_SCHEMA)
         return self._listed
 
 

@@ -52,6 +52,10 @@ def read_article_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_declared(spark, table_path(base_dir, "article_pages"), schemas.ARTICLE_PAGES)
 
 
+def read_article_tags(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_declared(spark, table_path(base_dir, "article_tags"), schemas.ARTICLE_TAGS)
+
+
 def read_volume_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_declared(spark, table_path(base_dir, "volume_feed"), schemas.VOLUME_FEED)
 

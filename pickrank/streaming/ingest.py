@@ -11,7 +11,6 @@ from __future__ import annotations
 import logging
 
 import pyarrow as pa
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +21,7 @@ from pickrank.functions.periods import is_well_formed, period_of
 from pickrank.operators.pages import spread_pages
 from pickrank.operators.ranking import TOP_K, attach_weights, rank_order
 from pickrank.session import materialize, ship_package
+from pickrank.sources.store import read_or_none
 
 log = logging.getLogger("pickrank.streaming")
 
@@ -114,15 +114,6 @@ def _year_key(period: F.Column) -> F.Column:
     return F.when(is_well_formed(period), F.substring(period, 1, 4)).otherwise(F.lit("other"))
 
 
-def _read_or_none(spark: SparkSession, path: str, schema: T.StructType):
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc):
-            return None
-        raise
-
-
 _VOTES_SCHEMA = T.StructType([T.StructField("batch", T.LongType()), T.StructField("period", T.StringType()), T.StructField("item", T.StringType()),
                               T.StructField("votes", T.LongType()), T.StructField("year", T.StringType())])
 
@@ -173,7 +164,7 @@ def read_stream_top_items(spark: SparkSession, output_dir: str) -> DataFrame:
     schema = T.StructType([T.StructField("period", T.StringType()), T.StructField("rank", T.LongType()),
                            T.StructField("item", T.StringType()), T.StructField("votes", T.LongType()),
                            T.StructField("weight", T.LongType()), T.StructField("year", T.StringType())])
-    df = _read_or_none(spark, f"{output_dir}/top", schema)
+    df = read_or_none(spark, f"{output_dir}/top", schema)
     if df is None:
         return spark.createDataFrame([], schema).drop("year")
     return df.select("period", "rank", "item", "votes", "weight")
