@@ -4,9 +4,9 @@ Documents with the same lines throughout are copies; only the one with the small
 on. The others meet through passages, runs of lines just long enough to be deleted: each leads
 to the first document that holds the whole run. So every passage counts, however common it or
 its single lines are. The two are aligned by a patience diff, which anchors on lines that occur once in both documents and
-grows blocks around them. Blocks long enough are deleted from the later document. So are the
-passages that led to the partner: a diff leaves them out where they are repeated or stand in
-another order.
+grows blocks around them. Blocks long enough are deleted from the later document. A diff leaves out
+what is repeated or stands in another order, so stretches that led to the partner and are still
+there are aligned with it again, each alone.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from difflib import SequenceMatcher
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pickrank.llm.frames import column, map_arrow, saved
-from pickrank.llm.tokens import covered, prefix_hashes, range_hashes
+from pickrank.llm.tokens import prefix_hashes, range_hashes
 
 MIN_CHARS = 100
 
@@ -39,15 +40,47 @@ def passages(lines: list[int], sizes: list[int], min_chars: int) -> tuple[np.nda
     return range_hashes(prefix_hashes(np.array(lines, np.int64).view(np.uint64)), starts, ends).view(np.int64), starts, ends
 
 
-def aligned(old: list[int], new: list[int]) -> list[tuple[int, int, int]]:
-    """Common blocks of two lists of lines by patience diff: start in each, and length."""
-    pairs, open_ = [], [(0, len(old), 0, len(new))]
+def shared_lines(old: list[int], new: list[int], sizes: list[int], known: list[tuple[int, int]], min_chars: int) -> np.ndarray:
+    """Mark the lines of ``new`` in blocks of ``min_chars`` characters or more that it shares with ``old``.
+
+    ``known`` has the passages of ``new`` that ``old`` holds too. Those not found by aligning the whole documents are aligned in
+    the stretches they form, and at last one by one.
+    """
+    gone = np.zeros(len(new), bool)
+
+    def delete(first: int, last: int, part: bool = True) -> None:
+        for _, j, n in aligned(old, new[first:last], part):
+            if sum(sizes[first + j:first + j + n]) >= min_chars:
+                gone[first + j:first + j + n] = True
+
+    delete(0, len(new), part=False)
+    left = [(i, j) for i, j in sorted(known) if not gone[i:j].all()]
+    stretches: list[list[int]] = []
+    for i, j in left:
+        if stretches and i < stretches[-1][1]:
+            stretches[-1][1] = max(j, stretches[-1][1])
+        else:
+            stretches.append([i, j])
+    for i, j in (*stretches, *left):
+        if not gone[i:j].all():
+            delete(i, j)
+    return gone
+
+
+def aligned(old: list[int], new: list[int], part: bool = False) -> list[tuple[int, int, int]]:
+    """Common blocks of two lists of lines by patience diff: start in each, and length.
+
+    With ``part``, ``new`` is a part of a document that may stand anywhere in ``old``: then equal first or last lines mean
+    nothing, and where no line is unique in both the longest common run is the anchor.
+    """
+    # Ranges still to be aligned, and whether equal lines at their start and end belong together.
+    pairs, open_ = [], [(0, len(old), 0, len(new), not part, not part)]
     while open_:
-        a, a_end, b, b_end = open_.pop()
-        while a < a_end and b < b_end and old[a] == new[b]:
+        a, a_end, b, b_end, head, tail = open_.pop()
+        while head and a < a_end and b < b_end and old[a] == new[b]:
             pairs.append((a, b))
             a, b = a + 1, b + 1
-        while a < a_end and b < b_end and old[a_end - 1] == new[b_end - 1]:
+        while tail and a < a_end and b < b_end and old[a_end - 1] == new[b_end - 1]:
             a_end, b_end = a_end - 1, b_end - 1
             pairs.append((a_end, b_end))
         if a == a_end or b == b_end:
@@ -64,10 +97,13 @@ def aligned(old: list[int], new: list[int]) -> list[tuple[int, int, int]]:
         card = piles[-1] if piles else None
         while card:
             i, j, card = card
-            open_.append((i, a_end, j, b_end))
-            a_end, b_end = i, j
+            open_.append((i, a_end, j, b_end, True, tail))
+            a_end, b_end, tail = i, j, True
         if piles:
-            open_.append((a, a_end, b, b_end))
+            open_.append((a, a_end, b, b_end, head, True))
+        elif part and not others.keys().isdisjoint(counts):
+            i, j, n = SequenceMatcher(None, old, new, autojunk=False).find_longest_match(a, a_end, b, b_end)
+            open_ += [(a, i, b, j, head, True), (i, a_end, j, b_end, True, tail)]
     blocks: list[tuple[int, int, int]] = []
     for i, j in sorted(pairs):
         if blocks and blocks[-1][0] + blocks[-1][2] == i and blocks[-1][1] + blocks[-1][2] == j:
@@ -95,12 +131,8 @@ def _shared_lines(min_chars: int):
             names = ("old_lines", "lines", "sizes", "common")
             for old, new, sizes, common in zip(*(batch.column(c).to_pylist() for c in names), strict=True):
                 hashes, starts, ends = passages(new, sizes, min_chars)
-                known = np.isin(hashes, common)
-                gone = covered(starts[known], (ends - starts)[known], len(new))
-                for _, j, n in aligned(old, new):
-                    if sum(sizes[j:j + n]) >= min_chars:
-                        gone[j:j + n] = True
-                out.append(np.flatnonzero(gone))
+                own = np.isin(hashes, common)
+                out.append(np.flatnonzero(shared_lines(old, new, sizes, list(zip(starts[own].tolist(), ends[own].tolist(), strict=True)), min_chars)))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("content"), pa.array(out, pa.list_(pa.int32()))],
                                              ["doc_id", "content", "shared"])
 

@@ -130,7 +130,7 @@ def remove_passages(docs: DataFrame, width: int = 13) -> DataFrame:
     words that also occur in a document with a smaller id; what other documents lose makes no
     difference. One row per document: ``doc_id, n_words, n_removed, kept_sha256`` (of the words
     left, joined by spaces), ``n_spans`` (removed runs). NULL and empty texts have no words. A NULL id comes
-    after all others.
+    after all others. Rows that share an id, or have none, are documents of their own, and none is earlier than another.
     """
     last = (1 << 63) - 1
     own = docs.select(column(docs, "doc_id").cast("long").alias("doc_id"), column(docs, "text").cast("string").alias("text"))

@@ -17,11 +17,13 @@ a short list of stretches, each with its anchor.
 from __future__ import annotations
 
 import hashlib
+import itertools
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -162,10 +164,11 @@ def _result(kind: Kind, part: Texts, units: Units, i: int, gone: np.ndarray) ->
 def _first_cut(kind: Kind):
     """Finish the texts of which all is known; for others give the stretches to be matched."""
     stretch = pa.struct([("anchor", pa.int64()), ("content", pa.int64()), ("first", pa.int32()), ("turn", pa.int32()), ("units", pa.binary())])
-    schema = pa.schema([("doc_id", pa.int64()), ("ref", pa.int64()), ("n_units", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()),
+    schema = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("ref", pa.int64()), ("n_units", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()),
                         ("kept_sha256", pa.string()), ("text", pa.string()), ("known", pa.list_(pa.int32())), ("open", pa.list_(stretch))])
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = itertools.count(TaskContext.get().partitionId() << 40)
         for batch in batches:
             ids, refs, texts, marks = (batch.column(c) for c in ("doc_id", "ref", "text", "marks"))
             out = []
@@ -182,7 +185,7 @@ def _first_cut(kind: Kind):
                     own = np.flatnonzero(repeated) + a
                     edges = np.bincount(s.first[own] - start, minlength=n + 1) - np.bincount(s.last[own] + kind.width - start, minlength=n + 1)
                     gone = np.cumsum(edges)[:n] > 0
-                    r = {"doc_id": ids[row].as_py(), "ref": refs[row].as_py()}
+                    r = {"row": next(numbers), "doc_id": ids[row].as_py(), "ref": refs[row].as_py()}
                     if differs.any():
                         r |= {"text": texts[row].as_py(), "known": np.flatnonzero(np.diff(np.concatenate(([0], gone, [0])))).tolist(), "open": [
                             {"anchor": int(s.anchors[k].view(np.int64)), "content": int(s.contents[k].view(np.int64)), "first": int(s.first[k] - start),
@@ -241,7 +244,7 @@ def window_runs(table: pa.Table, windows: list[np.ndarray], least: list[np.ndarr
 
 
 def remove_repeats(docs: DataFrame, kind: Kind, match: Callable[[DataFrame, Kind], DataFrame]) -> DataFrame:
-    """Cut repeated windows out of ``docs(doc_id, ref, text)``; ``ref`` tells rows apart and orders them.
+    """Cut repeated windows out of ``docs(doc_id, ref, text)``; ``ref`` orders the rows, and several may share one.
 
     ``match`` gets the distinct open stretches (``anchor, content, units, least`` = smallest ref,
     ``places`` = how often, ``turn`` = place of the anchor) with their ``shard, p, q``, and returns for each of them the windows that occur in
@@ -253,10 +256,10 @@ def remove_repeats(docs: DataFrame, kind: Kind, match: Callable[[DataFrame, Kind
     marks = packed.groupBy("bucket").applyInArrow(_known(kind.ordered), "ref long, marks array<long>")
     marks = marks.groupBy("ref").agg(F.flatten(F.collect_list("marks")).alias("marks"))
     joined = docs.join(marks, "ref", "left").select("doc_id", "ref", "text", F.coalesce("marks", F.array().cast("array<long>")).alias("marks"))
-    cut = saved(map_arrow(joined, _first_cut(kind), "doc_id long, ref long, n_units long, n_removed long, n_spans long, kept_sha256 string, text string, "
+    cut = saved(map_arrow(joined, _first_cut(kind), "row long, doc_id long, ref long, n_units long, n_removed long, n_spans long, kept_sha256 string, text string, "
                           "known array<int>, open array<struct<anchor: long, content: long, first: int, turn: int, units: binary>>"), "first-cut")
 
-    places = cut.where("open IS NOT NULL").select("ref", F.inline("open"))
+    places = cut.where("open IS NOT NULL").select("row", "ref", F.inline("open"))
     distinct = saved(places.groupBy("anchor", "content").agg(F.min("ref").alias("least"), F.count("*").alias("places"), F.first("turn").alias("turn"), F.first("units").alias("units"))
                      .withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(buckets)).cast("int")), "stretches")
     parts = distinct.groupBy("shard").agg(F.ceil(F.sum(F.octet_length("units")) / (2 * BUCKET_BYTES)).cast("int").alias("parts"))
@@ -266,9 +269,9 @@ def remove_repeats(docs: DataFrame, kind: Kind, match: Callable[[DataFrame, Kind
     ship_package(docs.sparkSession)
     found = match(dealt, kind)
     earlier = F.col("w.least") < F.col("ref") if kind.ordered else F.lit(True)
-    runs = (places.select("ref", "anchor", "content", "first").join(found, ["anchor", "content"])
-              .select("ref", "first", F.explode("windows").alias("w")).where(earlier)
-              .groupBy("ref").agg(F.collect_list(F.struct((F.col("first") + F.col("w.at")).alias("start"), "w.n")).alias("runs")))
-    rest = cut.where("open IS NOT NULL").join(runs, "ref", "left").select("doc_id", "text", "known", "runs")
+    runs = (places.select("row", "ref", "anchor", "content", "first").join(found, ["anchor", "content"])
+              .select("row", "ref", "first", F.explode("windows").alias("w")).where(earlier)
+              .groupBy("row").agg(F.collect_list(F.struct((F.col("first") + F.col("w.at")).alias("start"), "w.n")).alias("runs")))
+    rest = cut.where("open IS NOT NULL").join(runs, "row", "left").select("doc_id", "text", "known", "runs")
     names = ["doc_id", "n_units", "n_removed", "n_spans", "kept_sha256"]
     return cut.where("open IS NULL").select(names).unionByName(map_arrow(rest, _last_cut(kind), RESULT))

@@ -18,15 +18,17 @@ import pyarrow.compute as pc
 SLICE_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15 | 5
 _MASK = (1 << 64) - 1
+#: A byte that no UTF-8 text holds.
+_SEPARATOR = 0xFF
 
 
 def _classes(separators: list[tuple[int, int]], lower: bool) -> np.ndarray:
-    """A table from byte to the byte kept in a word, 0 for separators."""
+    """A table from byte to the byte kept in a word, or to ``_SEPARATOR``."""
     table = np.arange(256, dtype=np.uint8)
     if lower:
         table[ord("A"):ord("Z") + 1] += 32
     for first, last in separators:
-        table[first:last + 1] = 0
+        table[first:last + 1] = _SEPARATOR
     return table
 
 
@@ -118,7 +120,7 @@ def words(texts: Texts, table: np.ndarray) -> Words:
     """Split a slice of texts into words by a byte table; words never cross texts."""
     kept = table[texts.data]
     inside = np.zeros(len(kept) + 2, bool)
-    inside[1:-1] = kept != 0
+    inside[1:-1] = kept != _SEPARATOR
     begins = inside[1:] & ~inside[:-1]
     stops = inside[:-1] & ~inside[1:]
     cuts = texts.bounds[1:-1]

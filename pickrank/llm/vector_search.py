@@ -31,9 +31,10 @@ def best(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: n
 
     Places that no vector fills have the smallest possible score.
     """
-    # Integers of this size multiply without error in floating point, which is much faster.
-    small = float(np.abs(queries).max(initial=0)) * float(np.abs(vectors).max(initial=0)) * queries.shape[1] < 2 ** 52
-    kind = np.float64 if small else np.int64 if np.abs(vectors).max() < 2 ** 28 and np.abs(queries).max() < 2 ** 28 else object
+    # No score or bound is larger than this. Small integers multiply without error in floating
+    # point, which is much faster; sums that a long cannot hold need Python's own integers.
+    most = float(np.abs(queries).max(initial=0)) * float(np.abs(vectors).max(initial=0)) * queries.shape[1]
+    kind = np.float64 if most < 2 ** 52 else np.int64 if most < 2 ** 62 else object
     order = np.lexsort((ids, np.abs(vectors).argmax(axis=1)))
     vectors, ids, queries = vectors[order].astype(kind), ids[order], queries.astype(kind)
     starts = np.arange(0, len(ids), block)
@@ -41,7 +42,7 @@ def best(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: n
     first_ids = np.minimum.reduceat(ids, starts)
     bounds = np.maximum(queries, 0) @ highest.T + np.minimum(queries, 0) @ lowest.T
     turns = np.argsort(-bounds, axis=1, kind="stable")
-    scores = np.full((len(queries), k), _NONE, object if kind is object else np.int64)
+    scores = np.full((len(queries), k), _NONE, np.int64)
     found = np.full((len(queries), k), np.iinfo(np.int64).max)
     every, scored = np.arange(len(queries)), 0
     for turn in range(len(starts)):
@@ -53,12 +54,13 @@ def best(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: n
         for b in np.unique(at[open_]):
             own = open_[at[open_] == b]
             rows = slice(starts[b], starts[b] + block)
-            new = (queries[own] @ vectors[rows].T).astype(scores.dtype)
+            new = queries[own] @ vectors[rows].T
+            new = (np.clip(new, _NONE + 1, np.iinfo(np.int64).max) if kind is object else new).astype(np.int64)
             scored += new.size
             new_ids = np.broadcast_to(ids[rows], new.shape)
             all_scores = np.hstack((scores[own], np.where(new_ids == query_ids[own][:, None], _NONE, new)))
             all_ids = np.hstack((found[own], new_ids))
-            top = np.lexsort((all_ids, -all_scores.astype(np.float64) if kind is object else -(all_scores + 1)))[:, :k]
+            top = np.lexsort((all_ids, -(all_scores + 1)))[:, :k]
             scores[own], found[own] = np.take_along_axis(all_scores, top, 1), np.take_along_axis(all_ids, top, 1)
     return found, scores, scored
 
@@ -97,7 +99,7 @@ def top_inner_products(vectors: DataFrame, every: int = 50, k: int = 5, scale: i
     Returns ``query_id, rank`` (from 1), ``vec_id, score``; ties go to the smaller id, and a
     query gets fewer rows if there are fewer vectors. Vectors that are NULL, empty, or hold a NULL or
     non-finite component take no part, nor do rows without id; of rows that share an id one
-    counts. Only vectors of the same length meet.
+    counts. Only vectors of the same length meet. A score that a long cannot hold counts as the nearest long.
     """
     x = F.col("x").cast("array<double>")
     usable = x.isNotNull() & (F.size(x) > 0) & ~F.exists(x, lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf")))

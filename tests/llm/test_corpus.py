@@ -86,6 +86,25 @@ def test_nearest_vectors_with_ties_and_odd_rows(spark):
     assert got == want
 
 
+@pytest.mark.parametrize(("top", "signs"), [(2 ** 20, False), (2 ** 27, True), (2 ** 40, True)])
+def test_nearest_vectors_of_any_size(top, signs):
+    rng = np.random.default_rng(3)
+    vectors = rng.integers(top - 1000, top, (300, 256)) * (rng.choice([-1, 1], (300, 256)) if signs else 1) * 256
+    ids = np.arange(300)
+    found, scores, _ = vector_search.best(vectors[:20], ids[:20], vectors, ids, 5, block=16)
+    clip = lambda x: max(-2 ** 63 + 1, min(2 ** 63 - 1, x))
+    for q in range(20):
+        products = vectors.astype(object) @ vectors[q].astype(object)
+        want = sorted((-clip(products[i]), i) for i in range(300) if i != q)[:5]
+        assert [(-s, i) for s, i in want] == list(zip(scores[q].tolist(), found[q].tolist(), strict=True))
+
+
+def test_clustered_vectors_are_not_all_scored():
+    rng = np.random.default_rng(4)
+    vectors = np.repeat(np.eye(8, dtype=np.int64) * 1000, 256, axis=0) + rng.integers(0, 9, (2048, 8))
+    assert vector_search.best(vectors[::50], np.arange(2048)[::50], vectors, np.arange(2048), 5)[2] < 41 * 2048 / 4
+
+
 def test_archives_round_trip_and_skip(spark, scratch):
     long = "é" * 600
     pages = spark.createDataFrame([(1, "http://a/\r\nx", long), (2, None, long), (3, "http://b/", None), (4, "http://c/", "short"), (5, "http://d/", "short")],
@@ -101,6 +120,29 @@ def test_archives_round_trip_and_skip(spark, scratch):
         assert [r["record_id"] for r in warc.parse(io.BytesIO(archive), lambda f: f["warc-record-id"] != "200000")] == ["5", "7"]
 
 
+def test_lines_go_only_where_documents_are_aligned(spark, monkeypatch):
+    block = "\n".join(f"a line of some length, number {i}" for i in range(6))
+    docs = spark.createDataFrame([(1, "first\n" + block), (2, block + "\nlast")], "doc_id long, text string")
+    old, new, sizes = [1, 2, 3, 4], [9, 2, 3, 8, 2, 3], [60] * 6
+    known = [(1, 3), (4, 6)]
+    assert line_duplicates.shared_lines(old, new, sizes, known, 100).tolist() == [False, True, True, False, True, True]
+    assert {r.n_removed for r in line_duplicates.remove_shared_lines(docs).collect()} == {0, 6}
+    monkeypatch.setattr(line_duplicates, "aligned", lambda *_: [])
+    assert not line_duplicates.shared_lines(old, new, sizes, known, 100).any()
+
+
+def test_shared_lines_against_brute_force():
+    """Whatever lines repeat or move, those in a common run of enough characters go, and no others."""
+    rng = np.random.default_rng(6)
+    for _ in range(400):
+        old, new = (rng.integers(0, 5, rng.integers(1, 14)).tolist() for _ in range(2))
+        sizes = [3] * len(new)
+        held = {tuple(old[i:i + 3]) for i in range(len(old) - 2)}
+        known = [(i, i + 3) for i in range(len(new) - 2) if tuple(new[i:i + 3]) in held]
+        want = [any(i <= k < j for i, j in known) for k in range(len(new))]
+        assert line_duplicates.shared_lines(old, new, sizes, known, 9).tolist() == want
+
+
 def test_shared_lines(spark):
     block = "\n".join(f"a line of some length, number {i}" for i in range(6))
     rows = [(1, f"head\n{block}\ntail"), (2, f"other\n{block}\nend"), (3, f"head\n{block}\ntail"), (4, "alone"), (5, None), (None, block)]

@@ -21,7 +21,7 @@ def _texts(seed, n=60):
     for _ in range(n):
         parts = [rng.choice(shared)[rng.randrange(80):] if rng.random() < 0.5 else " ".join(word() for _ in range(rng.randrange(40))) for _ in range(4)]
         texts.append(rng.choice([" ", "\n", "\t "]).join(parts))
-    return [None, "", " \n", "x", *texts, texts[0], texts[0], "na " * 300]
+    return [None, "", " \n", "x", *texts, texts[0], texts[0], "na " * 300, texts[1].replace("a", "\0"), texts[1].replace("a", "\0") + " b\0 \0"]
 
 
 def test_words_do_not_cross_texts():
@@ -38,6 +38,9 @@ def test_words_do_not_cross_texts():
 @pytest.fixture(scope="module")
 def docs(spark):
     rows = [(i, t, "x") for i, t in enumerate(_texts(1))] + [(None, "some text", None)]
+    # Rows that share an id, or have none, with passages of other rows at other places.
+    rows += [(7, f"{before} {text}", "x") for before, text in zip(("p q r", "s", "t u"), _texts(1)[5:8], strict=True)]
+    rows += [(None, f"{before} {text}", "x") for before, text in zip(("p q r", "s", "t u"), _texts(1)[8:11], strict=True)]
     return spark.createDataFrame(rows, "doc_id long, text string, ref string").repartition(5)
 
 
