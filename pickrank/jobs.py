@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from pickrank.functions.periods import month_index, month_index_of, period_from_index
 from pickrank.functions.periods import parse_period as parse_spec_column
-from pickrank.operators import articles, flows, history, names, pairs, point_in_time, quality, ranking, timeline
+from pickrank.operators import (articles, firmness, flows, history, names, news, pairs, point_in_time, quality, ranking,
+                                timeline)
 from pickrank.operators import pages as page_ops
 from pickrank.operators.weights import add_weights as insert_weights
 from pickrank.operators.weights import weight_history
@@ -537,3 +538,20 @@ def resolve_broker_names(spark: SparkSession, base_dir: str) -> DataFrame:
 def strip_site_template(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each news page's text without the menus and notices that its site repeats."""
     return articles.strip_site_template(read_article_pages(spark, base_dir))
+
+
+def link_news_to_picks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each news article's tickers with the brokers that list them that month and the next."""
+    return news.link_news(read_article_pages(spark, base_dir), read_article_tags(spark, base_dir), read_picks(spark, base_dir))
+
+
+# Firmness of the consensus
+
+def decisive_brokers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tickers whose place in or outside a month's top ten hangs on a single broker."""
+    return firmness.decisive_brokers(*_pw(spark, base_dir))
+
+
+def forecast_consensus(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Chances of tickers to be in a month's top ten, from earlier months, beside what happened."""
+    return firmness.forecast_consensus(*_pw(spark, base_dir))

@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from pickrank import jobs
-from pickrank.operators import flows, history, pages, pairs, quality, ranking, timeline, weights
+from pickrank.operators import firmness, flows, history, pages, pairs, quality, ranking, timeline, weights
 from pickrank.plans import load, repair
 from pickrank.streaming import weights as current_weights
 
@@ -63,6 +63,7 @@ ORACLES = {
     "backfill_plan": load.BACKFILL_PLAN_SQL,
     "source_hit_rate": flows.SOURCE_HIT_RATE_SQL,
     "item_weight_history": weights.WEIGHT_HISTORY_SQL,
+    "decisive_brokers": firmness.DECISIVE_BROKERS_SQL,
     "item_pairs": pairs.ITEM_PAIRS_SQL,
     "repair_store": repair.REPAIR_STORE_SQL,
     "stream_current_weights": current_weights.CURRENT_WEIGHTS_SQL,
