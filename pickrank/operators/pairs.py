@@ -28,11 +28,10 @@ def item_pairs(picks: DataFrame, part_items: int = PART_ITEMS) -> DataFrame:
     both = (left.join(right, ["month", "source", "p", "q"]).where(F.col("item_a") < F.col("item_b"))
             .groupBy("item_a", "item_b").agg(F.count("*").alias("n_both")))
     counts = rows.groupBy("item").agg(F.count("*").alias("n"))
-    total = sizes.agg(F.count("*").alias("n_lists"))
+    n_lists = sizes.agg(F.count("*")).scalar()
     named = (both.join(counts.select(F.col("item").alias("item_a"), F.col("n").alias("n_a")), "item_a")
-             .join(counts.select(F.col("item").alias("item_b"), F.col("n").alias("n_b")), "item_b")
-             .join(F.broadcast(total)))
-    lift = F.col("n_both").cast("double") * F.col("n_lists") / (F.col("n_a").cast("double") * F.col("n_b"))
+             .join(counts.select(F.col("item").alias("item_b"), F.col("n").alias("n_b")), "item_b"))
+    lift = F.col("n_both").cast("double") * n_lists / (F.col("n_a").cast("double") * F.col("n_b"))
     return named.select("item_a", "item_b", "n_both", "n_a", "n_b", lift.alias("lift"))
 
 

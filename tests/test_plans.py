@@ -6,12 +6,13 @@ import pytest
 
 from pickrank import jobs
 
-# Jobs that need Python inside tasks: HTML parsing and Unicode NFC folding.
+# Jobs that need Python inside tasks: HTML parsing, and folding names and their Unicode forms.
 PYTHON_JOBS = {"extract_ballots", "ballot_quarantine", "page_charsets", "retry_months", "snapshot_ballot_scan",
                "history_ballot_scan", "flatten_ballots", "stored_vs_page_diff", "extract_main_text",
                "ingest_article_text", "source_name_variants", "write_picks_append", "write_picks_replace_all",
                "write_picks_replace_periods", "empty_batch_guard", "load_current_month", "backfill_history",
-               "stream_ballot_ingest"}
+               "stream_ballot_ingest", "point_in_time_consensus", "ballot_versions", "strip_site_template",
+               "resolve_broker_names", "link_news_to_picks"}
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas", "FlatMapGroupsInPandas")
 PAIR_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin")
 
