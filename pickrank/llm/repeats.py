@@ -3,7 +3,8 @@
 Looking every window up everywhere would shuffle many times the corpus. Instead each window
 is known by an anchor: of the short grams within it, the one with the smallest hash. Equal
 windows have equal anchors, and neighbouring windows mostly share theirs, so a text becomes
-a short list of stretches, each with its anchor.
+a short list of stretches, each with its anchor. Where a text goes round in circles, such as a
+line of dashes, one stretch follows another with the same content; it is kept once, with its number.
 
 1. The hashes of anchors and stretches are shuffled, not the texts. A stretch whose anchor
    occurs once holds no repeated window. If an anchor always stands in equal stretches,
@@ -59,23 +60,45 @@ class Kind(NamedTuple):
 
 
 class Stretches(NamedTuple):
+    """Runs of windows with the same anchor: hashes of the anchor and of the run, its first and last window, and the
+    place of the anchor. ``times`` such runs with the same content follow each other."""
+
     anchors: np.ndarray
     contents: np.ndarray
     first: np.ndarray
     last: np.ndarray
     at: np.ndarray
+    times: np.ndarray
+
+    def ends(self, width: int) -> np.ndarray:
+        """The unit after the last window of the last repetition."""
+        return self.first + self.times * (self.last - self.first + 1) - 1 + width
+
+
+def periodic(values: np.ndarray, gram: int) -> np.ndarray:
+    """Which grams repeat one short pattern at least twice."""
+    found = np.zeros(len(values) - gram + 1, np.int8)
+    for period in range(1, gram // 2 + 1):
+        breaks = np.flatnonzero(values[period:] != values[:-period])
+        begins, ends = np.append(0, breaks + 1), np.append(breaks, len(values) - period)
+        long = ends - begins >= gram - period
+        for a, b in zip(begins[long].tolist(), ends[long].tolist(), strict=True):
+            found[a:b - gram + period + 1] = 1
+    return found > 0
 
 
 def stretches(units: Units, width: int, gram: int) -> Stretches:
-    """Runs of windows with the same anchor: hashes of the anchor and of the whole run, first and last window, place of the anchor."""
+    """All windows of a slice of texts, as stretches in order."""
     n = len(units.values)
     if n < width:
         none = np.zeros(0, np.int64)
-        return Stretches(none.astype(np.uint64), none.astype(np.uint64), none, none, none)
+        return Stretches(none.astype(np.uint64), none.astype(np.uint64), none, none, none, none)
     prefix = prefix_hashes(units.values)
     grams = mix((prefix[gram:] - prefix[:-gram]) * powers(n - gram + 1)[1])
     places = np.uint64((1 << max(20, n.bit_length())) - 1)
-    least = (grams & ~places) | np.arange(len(grams), dtype=np.uint64)
+    # Within a pattern that repeats, each place would be the first of its window. Any other gram goes before it.
+    least = (grams >> np.uint64(1) & ~places) | np.arange(len(grams), dtype=np.uint64)
+    least[periodic(units.values, gram)] |= _SIGN
     reach, step = width - gram + 1, 1
     while 2 * step <= reach:
         least = np.minimum(least[:-step], least[step:])
@@ -91,7 +114,11 @@ def stretches(units: Units, width: int, gram: int) -> Stretches:
     begins[1:] = (at[1:] != at[:-1]) | (starts[1:] != starts[:-1] + 1)
     begin = np.flatnonzero(begins)
     first, last = starts[begin], starts[np.append(begin[1:], len(starts)) - 1] if len(starts) else starts
-    return Stretches(grams[at[begin]], range_hashes(prefix, first, last + width), first, last, at[begin])
+    anchors, contents = grams[at[begin]], range_hashes(prefix, first, last + width)
+    new = np.ones(len(first), bool)
+    new[1:] = (anchors[1:] != anchors[:-1]) | (contents[1:] != contents[:-1]) | (first[1:] != last[:-1] + 1)
+    head = np.flatnonzero(new)
+    return Stretches(anchors[head], contents[head], first[head], last[head], at[begin][head], np.diff(np.append(head, len(new))))
 
 
 def _anchors(kind: Kind, buckets: int):
@@ -102,7 +129,9 @@ def _anchors(kind: Kind, buckets: int):
             for part in text_slices(batch.column("text")):
                 units = kind.read(part)
                 s = stretches(units, kind.width, kind.gram)
-                found.append((s.anchors, s.contents, refs[part.first + np.searchsorted(units.bounds, s.first, "right") - 1]))
+                owners = refs[part.first + np.searchsorted(units.bounds, s.first, "right") - 1]
+                # Twice tells as much as many times.
+                found.append(tuple(np.repeat(x, np.minimum(s.times, 2)) for x in (s.anchors, s.contents, owners)))
             if not found:
                 continue
             anchors, contents, refs = (np.concatenate(x) for x in zip(*found, strict=True))
@@ -163,7 +192,8 @@ def _result(kind: Kind, part: Texts, units: Units, i: int, gone: np.ndarray) ->
 
 def _first_cut(kind: Kind):
     """Finish the texts of which all is known; for others give the stretches to be matched."""
-    stretch = pa.struct([("anchor", pa.int64()), ("content", pa.int64()), ("first", pa.int32()), ("turn", pa.int32()), ("units", pa.binary())])
+    stretch = pa.struct([("anchor", pa.int64()), ("content", pa.int64()), ("first", pa.int32()), ("turn", pa.int32()),
+                         ("times", pa.int32()), ("step", pa.int32()), ("units", pa.binary())])
     schema = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("ref", pa.int64()), ("n_units", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()),
                         ("kept_sha256", pa.string()), ("text", pa.string()), ("known", pa.list_(pa.int32())), ("open", pa.list_(stretch))])
 
@@ -175,7 +205,7 @@ def _first_cut(kind: Kind):
             for part in text_slices(texts):
                 units = kind.read(part)
                 s = stretches(units, kind.width, kind.gram)
-                bounds = np.searchsorted(s.first, units.bounds)
+                bounds, stops = np.searchsorted(s.first, units.bounds), s.ends(kind.width)
                 for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
                     row, start, n = part.first + i, units.bounds[i], units.bounds[i + 1] - units.bounds[i]
                     marked = marks[row].values
@@ -183,13 +213,13 @@ def _first_cut(kind: Kind):
                     plain = s.anchors[a:b] & ~np.uint64(1)
                     repeated, differs = np.isin(plain, marked), np.isin(plain | np.uint64(1), marked)
                     own = np.flatnonzero(repeated) + a
-                    edges = np.bincount(s.first[own] - start, minlength=n + 1) - np.bincount(s.last[own] + kind.width - start, minlength=n + 1)
+                    edges = np.bincount(s.first[own] - start, minlength=n + 1) - np.bincount(stops[own] - start, minlength=n + 1)
                     gone = np.cumsum(edges)[:n] > 0
                     r = {"row": next(numbers), "doc_id": ids[row].as_py(), "ref": refs[row].as_py()}
                     if differs.any():
                         r |= {"text": texts[row].as_py(), "known": np.flatnonzero(np.diff(np.concatenate(([0], gone, [0])))).tolist(), "open": [
                             {"anchor": int(s.anchors[k].view(np.int64)), "content": int(s.contents[k].view(np.int64)), "first": int(s.first[k] - start),
-                             "turn": int(s.at[k] - s.first[k]), "units": units.content(part, s.first[k], s.last[k] + kind.width)}
+                             "turn": int(s.at[k] - s.first[k]), "times": int(s.times[k]), "step": int(s.last[k] - s.first[k] + 1), "units": units.content(part, s.first[k], s.last[k] + kind.width)}
                             for k in np.flatnonzero(differs) + a]}
                     else:
                         r |= _result(kind, part, units, i, gone)
@@ -218,7 +248,9 @@ def _last_cut(kind: Kind):
                         gone[a:b] = True
                     runs = batch.column("runs")[row].values
                     if runs is not None and len(runs):
-                        gone |= covered(runs.field("start").to_numpy(), runs.field("n").to_numpy() - 1 + kind.width, n)
+                        start, length, times, step = (runs.field(c).to_numpy() for c in ("start", "n", "times", "step"))
+                        again = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+                        gone |= covered(np.repeat(start, times) + again * np.repeat(step, times), np.repeat(length, times) - 1 + kind.width, n)
                     out.append({"doc_id": batch.column("doc_id")[row].as_py()} | _result(kind, part, units, i, gone))
             yield pa.RecordBatch.from_pylist(out, schema)
 
@@ -257,10 +289,10 @@ def remove_repeats(docs: DataFrame, kind: Kind, match: Callable[[DataFrame, Kind
     marks = marks.groupBy("ref").agg(F.flatten(F.collect_list("marks")).alias("marks"))
     joined = docs.join(marks, "ref", "left").select("doc_id", "ref", "text", F.coalesce("marks", F.array().cast("array<long>")).alias("marks"))
     cut = saved(map_arrow(joined, _first_cut(kind), "row long, doc_id long, ref long, n_units long, n_removed long, n_spans long, kept_sha256 string, text string, "
-                          "known array<int>, open array<struct<anchor: long, content: long, first: int, turn: int, units: binary>>"), "first-cut")
+                          "known array<int>, open array<struct<anchor: long, content: long, first: int, turn: int, times: int, step: int, units: binary>>"), "first-cut")
 
     places = cut.where("open IS NOT NULL").select("row", "ref", F.inline("open"))
-    distinct = saved(places.groupBy("anchor", "content").agg(F.min("ref").alias("least"), F.count("*").alias("places"), F.first("turn").alias("turn"), F.first("units").alias("units"))
+    distinct = saved(places.groupBy("anchor", "content").agg(F.min("ref").alias("least"), F.sum("times").alias("places"), F.first("turn").alias("turn"), F.first("units").alias("units"))
                      .withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(buckets)).cast("int")), "stretches")
     parts = distinct.groupBy("shard").agg(F.ceil(F.sum(F.octet_length("units")) / (2 * BUCKET_BYTES)).cast("int").alias("parts"))
     dealt = (distinct.join(parts, "shard").withColumn("part", F.pmod(F.xxhash64("content"), F.col("parts")).cast("int"))
@@ -269,9 +301,9 @@ def remove_repeats(docs: DataFrame, kind: Kind, match: Callable[[DataFrame, Kind
     ship_package(docs.sparkSession)
     found = match(dealt, kind)
     earlier = F.col("w.least") < F.col("ref") if kind.ordered else F.lit(True)
-    runs = (places.select("row", "ref", "anchor", "content", "first").join(found, ["anchor", "content"])
-              .select("row", "ref", "first", F.explode("windows").alias("w")).where(earlier)
-              .groupBy("row").agg(F.collect_list(F.struct((F.col("first") + F.col("w.at")).alias("start"), "w.n")).alias("runs")))
+    runs = (places.select("row", "ref", "anchor", "content", "first", "times", "step").join(found, ["anchor", "content"])
+              .select("row", "ref", "first", "times", "step", F.explode("windows").alias("w")).where(earlier)
+              .groupBy("row").agg(F.collect_list(F.struct((F.col("first") + F.col("w.at")).alias("start"), "w.n", "times", "step")).alias("runs")))
     rest = cut.where("open IS NOT NULL").join(runs, "row", "left").select("doc_id", "text", "known", "runs")
     names = ["doc_id", "n_units", "n_removed", "n_spans", "kept_sha256"]
     return cut.where("open IS NULL").select(names).unionByName(map_arrow(rest, _last_cut(kind), RESULT))

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from pickrank.llm import byte_repeats, passages
+from pickrank.llm import byte_repeats, passages, repeats
 from pickrank.llm.tokens import ALPHANUMERIC_LOWER, SPACED, text_slices, words
 
 
@@ -21,6 +21,9 @@ def _texts(seed, n=60):
     for _ in range(n):
         parts = [rng.choice(shared)[rng.randrange(80):] if rng.random() < 0.5 else " ".join(word() for _ in range(rng.randrange(40))) for _ in range(4)]
         texts.append(rng.choice([" ", "\n", "\t "]).join(parts))
+    # Patterns that go round, alone and between other text.
+    texts += ["x" + " " * 900 + "y", "zz" + " " * 700, " " * 200, "-" * 199, "-" * 150 + "+" + "-" * 260, "ab" * 400 + "c", "d" + "ba" * 130,
+              "one two " * 90 + "three", "four " + "two one " * 8, "four " + "a line of forty characters, then again; " * 30]
     return [None, "", " \n", "x", *texts, texts[0], texts[0], "na " * 300, texts[1].replace("a", "\0"), texts[1].replace("a", "\0") + " b\0 \0"]
 
 
@@ -72,8 +75,18 @@ def test_strings_against_brute_force(docs):
     assert sum(k[2] for k in want) > 1000
 
 
+def test_a_megabyte_of_one_character(spark):
+    texts = ["a" + " " * 1_000_000 + "b", "c" + " " * 1_000_000 + "d"]
+    for read, width, gram, text in ((byte_repeats._read, 200, 33, texts[0]), (passages._read, 13, 6, "na " * 300_000 + "b")):
+        for part in text_slices(pa.array([text])):
+            s = repeats.stretches(read(part), width, gram)
+            assert (s.last - s.first + width).sum() < 20 * width
+    got = byte_repeats.remove_strings(spark.createDataFrame(enumerate(texts), "doc_id long, text string")).collect()
+    assert sorted(r[:4] for r in got) == [(i, 1_000_002, 1_000_000, 1) for i in range(2)]
+    assert {r.kept_sha256 for r in got} == {hashlib.sha256(x).hexdigest() for x in (b"ab", b"cd")}
+
+
 def test_shards_cut_into_parts_find_the_same(docs, monkeypatch):
-    from pickrank.llm import repeats
     whole = [Counter(map(tuple, f(docs).collect())) for f in (passages.remove_passages, byte_repeats.remove_strings)]
     monkeypatch.setattr(repeats, "BUCKET_BYTES", 100)
     assert [Counter(map(tuple, f(docs).collect())) for f in (passages.remove_passages, byte_repeats.remove_strings)] == whole
