@@ -6,8 +6,8 @@ places where the item's words stand in the shard, and how long the longest
 quotation is. The array holds only suffixes that begin like some item, so its
 size follows the quotations and not the corpus, and documents are never shuffled.
 
-The benchmark travels to the tasks in blocks of bounded size; a large benchmark
-takes several blocks, each in a scan step of its own within the same job.
+The benchmark travels to the tasks in blocks of bounded size, as one hash for each word; a
+large benchmark takes several blocks, each in a scan step of its own within the same job.
 """
 
 from __future__ import annotations
@@ -25,8 +25,9 @@ from pickrank.llm.frames import column, free_name, map_arrow
 from pickrank.llm.tokens import ALPHANUMERIC_LOWER, covered, text_slices, window_hashes, words
 
 BLOCK_BYTES = 16 << 20
+#: Item suffixes that are searched for at a time.
+SEARCH_ROWS = 1 << 17
 _LEAD = 4
-_LEAD_BITS = 20
 
 FOUND = T.StructType([
     T.StructField("n_words", T.LongType()),
@@ -38,43 +39,57 @@ FOUND = T.StructType([
 
 
 class Suffixes(NamedTuple):
-    """The suffixes of a block of items that are long enough to count, cut to the window width."""
+    """The suffixes of a block of items that are long enough to count, cut to the window width.
 
-    rows: np.ndarray
-    widths: np.ndarray
+    Each is a place in ``hashes``, the words of all items with zeros between them.
+    """
+
+    hashes: np.ndarray
     places: np.ndarray
+    widths: np.ndarray
     items: np.ndarray
     ids: list[str | None]
-    leads: dict[int, np.ndarray]
+
+    def rows(self, own: slice | np.ndarray, width: int) -> np.ndarray:
+        """The first ``width`` words of some suffixes."""
+        return self.hashes[self.places[own][:, None] + np.arange(width)]
 
 
 def item_suffixes(ids: list[str | None], texts: list[str | None], window: int) -> Suffixes:
     """Cut the items into suffixes; an item shorter than the window gives one, its whole text."""
-    rows, widths, places, items = [], [], [], []
-    at = 0
+    none = np.zeros(0, np.int32)
+    hashes, places, widths, items, at = [none.astype(np.uint64)], [none], [none], [none], 0
     for part in text_slices(pa.array(texts, pa.large_string())):
         found = words(part, ALPHANUMERIC_LOWER)
         for i, (a, b) in enumerate(zip(found.bounds[:-1], found.bounds[1:], strict=True)):
             if a == b:
                 continue
             width = min(window, b - a)
-            own = np.zeros((b - a - width + 1, window), np.uint64)
-            own[:, :width] = np.lib.stride_tricks.sliding_window_view(found.hashes[a:b], width)
-            rows.append(own)
-            widths.append(np.full(len(own), width))
-            places.append(at + np.arange(len(own)))
-            items.append(np.full(len(own), part.first + i))
-            at += b - a + 1
-    if not rows:
-        return Suffixes(np.zeros((0, window), np.uint64), *(np.zeros(0, np.int64),) * 3, ids, {})
-    rows, widths = np.concatenate(rows), np.concatenate(widths)
-    leads = {}
-    for lead in np.unique(np.minimum(widths, _LEAD)):
-        own = rows[np.minimum(widths, _LEAD) == lead]
-        seen = np.zeros(1 << _LEAD_BITS, bool)
-        seen[np.concatenate([window_hashes(r, lead) for r in own[:, :lead]]) >> np.uint64(64 - _LEAD_BITS)] = True
-        leads[int(lead)] = seen
-    return Suffixes(rows, widths, np.concatenate(places), np.concatenate(items), ids, leads)
+            n = b - a - width + 1
+            hashes += [found.hashes[a:b], np.zeros(window - width + 1, np.uint64)]
+            places.append(np.arange(at, at + n, dtype=np.int32))
+            widths.append(np.full(n, width, np.int32))
+            items.append(np.full(n, part.first + i, np.int32))
+            at += n + window
+    return Suffixes(*map(np.concatenate, (hashes, places, widths, items)), ids)
+
+
+def beginnings(block: Suffixes) -> dict[int, np.ndarray]:
+    """For each number of leading words that is looked at, a table of the hashes with which suffixes begin.
+
+    A table has at least eight places for each suffix, so few other words pass it, however large the block.
+    """
+    leads, tables = np.minimum(block.widths, _LEAD), {}
+    for lead in np.unique(leads).tolist():
+        own = np.flatnonzero(leads == lead)
+        seen = np.zeros(1 << max(20, (8 * len(own)).bit_length()), bool)
+        seen[_place(window_hashes(block.hashes, lead)[block.places[own]], seen)] = True
+        tables[lead] = seen
+    return tables
+
+
+def _place(hashes: np.ndarray, table: np.ndarray) -> np.ndarray:
+    return hashes >> np.uint64(65 - len(table).bit_length())
 
 
 def search(sorted_rows: np.ndarray, wanted: np.ndarray, widths: np.ndarray, after: bool) -> np.ndarray:
@@ -94,11 +109,11 @@ def search(sorted_rows: np.ndarray, wanted: np.ndarray, widths: np.ndarray, afte
     return low
 
 
-def quotations(texts: pa.Array, block: Suffixes, window: int):
-    """All places in the texts where an item's window stands.
+def quotations(texts: pa.Array, block: Suffixes, tables: dict[int, np.ndarray], window: int):
+    """All places in the texts where an item's window stands; ``tables`` are the block's ``beginnings``.
 
     Returns each text's number of words and, per place: text, word index in the
-    text, and the row of ``block``.
+    text, and the suffix of ``block``.
     """
     counts = np.zeros(len(texts), np.int64)
     rows, owner, place = [], [], []
@@ -107,8 +122,8 @@ def quotations(texts: pa.Array, block: Suffixes, window: int):
         n_texts = len(part.bounds) - 1
         counts[part.first:part.first + n_texts] = np.diff(found.bounds)
         starts = [np.zeros(0, np.int64)]
-        for lead, seen in block.leads.items():
-            starts.append(np.flatnonzero(seen[window_hashes(found.hashes, lead) >> np.uint64(64 - _LEAD_BITS)]))
+        for lead, seen in tables.items():
+            starts.append(np.flatnonzero(seen[_place(window_hashes(found.hashes, lead), seen)]))
         starts = np.unique(np.concatenate(starts))
         text = np.searchsorted(found.bounds, starts, "right") - 1
         padded = np.concatenate((found.hashes, np.zeros(window, np.uint64)))
@@ -117,18 +132,21 @@ def quotations(texts: pa.Array, block: Suffixes, window: int):
         owner.append(part.first + text)
         place.append(starts - found.bounds[text])
     none = np.zeros(0, np.int64)
-    if not rows or not len(block.rows):
+    if not rows:
         return counts, none, none, none
     rows, owner, place = np.concatenate(rows), np.concatenate(owner), np.concatenate(place)
     if not len(rows):
         return counts, none, none, none
     array = np.lexsort(rows.T[::-1])
     ordered = rows[array]
-    low = search(ordered, block.rows, block.widths, after=False)
-    high = search(ordered, block.rows, block.widths, after=True)
-    n = high - low
-    which = np.repeat(np.arange(len(n)), n)
-    at = array[np.repeat(low - np.concatenate(([0], np.cumsum(n)[:-1])), n) + np.arange(n.sum())]
+    matches = [(none, none)]
+    for first in range(0, len(block.places), SEARCH_ROWS):
+        own = slice(first, first + SEARCH_ROWS)
+        wanted, widths = block.rows(own, window), block.widths[own]
+        low, high = (search(ordered, wanted, widths, after) for after in (False, True))
+        n = high - low
+        matches.append((array[np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())], first + np.repeat(np.arange(len(n)), n)))
+    at, which = map(np.concatenate, zip(*matches, strict=True))
     return counts, owner[at], place[at], which
 
 
@@ -149,11 +167,13 @@ def _searcher(block: Suffixes, window: int, text_name: str, found_name: str, kno
                       ("longest", pa.int32()), ("longest_at", pa.int32())])
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables = beginnings(block)
         for batch in batches:
-            n_words, text, place, which = quotations(batch.column(text_name), block, window)
+            n_words, text, place, which = quotations(batch.column(text_name), block, tables, window)
             out = [{"n_words": n, "hits": [], "items": [], "longest": 0, "longest_at": None} for n in n_words.tolist()]
-            for t in np.unique(text).tolist():
-                own = text == t
+            order = np.argsort(text, kind="stable")
+            quoting, starts = np.unique(text[order], return_index=True)
+            for t, own in zip(quoting.tolist(), np.split(order, starts)[1:], strict=True):
                 hits = np.flatnonzero(covered(place[own], block.widths[which[own]], n_words[t]))
                 ids = {block.ids[i] for i in np.unique(block.items[which[own]]).tolist()} - {None}
                 out[t] |= {"hits": hits.tolist(), "items": sorted(ids)}
