@@ -34,6 +34,7 @@ from pickrank.session import ship_package
 
 BUCKET_BYTES = 8 << 20
 _SIGN = np.uint64(1 << 63)
+_EIGHT = np.uint64(0x0101010101010101)
 
 
 class Units(NamedTuple):
@@ -77,14 +78,19 @@ class Stretches(NamedTuple):
 
 def periodic(values: np.ndarray, gram: int) -> np.ndarray:
     """Which grams repeat one short pattern at least twice."""
-    found = np.zeros(len(values) - gram + 1, np.int8)
+    found = np.zeros(len(values) - gram + 1, bool)
+    short = values.astype(np.uint8)
     for period in range(1, gram // 2 + 1):
+        # Most texts have no such pattern. A run of 15 equal places or more fills eight aligned ones, which one comparison tells.
+        same = short[period:] == short[:-period]
+        if gram - period >= 15 and not (same[:len(same) & ~7].view(np.uint64) == _EIGHT).any():
+            continue
         breaks = np.flatnonzero(values[period:] != values[:-period])
         begins, ends = np.append(0, breaks + 1), np.append(breaks, len(values) - period)
         long = ends - begins >= gram - period
         for a, b in zip(begins[long].tolist(), ends[long].tolist(), strict=True):
-            found[a:b - gram + period + 1] = 1
-    return found > 0
+            found[a:b - gram + period + 1] = True
+    return found
 
 
 def stretches(units: Units, width: int, gram: int) -> Stretches:
