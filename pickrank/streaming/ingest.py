@@ -9,6 +9,7 @@ which suits scheduled runs; any other trigger keeps the query running.
 from __future__ import annotations
 
 import logging
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -114,8 +115,44 @@ def _year_key(period: F.Column) -> F.Column:
     return F.when(is_well_formed(period), F.substring(period, 1, 4)).otherwise(F.lit("other"))
 
 
-_VOTES_SCHEMA = T.StructType([T.StructField("batch", T.LongType()), T.StructField("period", T.StringType()), T.StructField("item", T.StringType()),
-                              T.StructField("votes", T.LongType()), T.StructField("year", T.StringType())])
+_VOTES_SCHEMA = T.StructType([T.StructField("period", T.StringType()), T.StructField("item", T.StringType()), T.StructField("votes", T.LongType()),
+                              T.StructField("batch", T.LongType()), T.StructField("year", T.StringType()), T.StructField("slot", T.IntegerType())])
+
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession):
+    """Queries started inside keep their state on the executors' disks, not in their memory.
+
+    A query takes the setting along when it starts, and its checkpoint remembers it.
+    """
+    before = spark.conf.get(_STATE_STORE, None)
+    spark.conf.set(_STATE_STORE, _ON_DISK)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_STATE_STORE)
+        else:
+            spark.conf.set(_STATE_STORE, before)
+
+
+def _new_totals(spark: SparkSession, path: str, added: DataFrame, years: list[str], batch_id: int) -> DataFrame:
+    """All votes of ``years`` after a batch: those stored before it and those it adds.
+
+    A year has two slots. Its totals go to the one that does not hold the latest totals of an
+    earlier batch, so these are still there if the batch is stopped and replayed.
+    """
+    stored = read_or_none(spark, path, _VOTES_SCHEMA)
+    stored = spark.createDataFrame([], _VOTES_SCHEMA) if stored is None else stored
+    earlier = stored.where(F.col("year").isin(years) & (F.col("batch") < batch_id))
+    latest = earlier.groupBy("year").agg(F.max_by("slot", "batch").alias("slot"))
+    totals = (earlier.join(latest, ["year", "slot"], "left_semi").select("period", "item", "votes", "year").unionByName(added)
+              .groupBy("period", "item", "year").agg(F.sum("votes").alias("votes")))
+    return totals.join(latest, "year", "left").select(
+        "period", "item", "votes", F.lit(batch_id).cast("long").alias("batch"), "year", (1 - F.coalesce("slot", F.lit(1))).alias("slot"))
 
 
 def stream_top_items(spark: SparkSession, source_dir: str, weights: DataFrame, output_dir: str,
@@ -127,10 +164,10 @@ def stream_top_items(spark: SparkSession, source_dir: str, weights: DataFrame, o
     state store and restored from the checkpoint. Rows arriving late for an old period count
     like any others, so there is no watermark: a revision may come at any time.
 
-    Each micro-batch thus carries new triples only. The votes they add are written under the
-    batch's number, and the years they touch are ranked anew from the sum of all batches. A
-    batch that is replayed after a stop, at whatever point, writes the same votes to the same
-    place and ranks again. Read the result with ``read_stream_top_items``.
+    Each micro-batch thus carries new triples only. The votes they add go into the stored totals
+    of the years they touch, and these years are ranked anew; what a batch reads and what is
+    stored do not grow with the number of batches. A batch that is replayed after a stop, at
+    whatever point, starts from the same totals. Read the result with ``read_stream_top_items``.
     """
     picks = read_table_stream(spark, source_dir, schemas.PICKS, max_files_per_trigger)
     triples = picks.dropDuplicates(["period", "item", "source"])
@@ -143,10 +180,10 @@ def stream_top_items(spark: SparkSession, source_dir: str, weights: DataFrame, o
         years = [r[0] for r in added.select("year").distinct().collect()]
         if not years:
             return
-        added.write.mode("overwrite").partitionBy("year").parquet(f"{votes_dir}/batch={batch_id}")
-        votes = (spark.read.schema(_VOTES_SCHEMA).parquet(votes_dir).where(F.col("year").isin(years))
-                 .groupBy("period", "item").agg(F.sum("votes").alias("votes")))
-        ranked = attach_weights(votes, weights).withColumn("_rn", F.row_number().over(_period_window()))
+        totals = materialize(_new_totals(spark, votes_dir, added, years, batch_id))
+        (totals.hint("rebalance", F.col("year")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("year", "slot").parquet(votes_dir))
+        ranked = attach_weights(totals.select("period", "item", "votes"), weights).withColumn("_rn", F.row_number().over(_period_window()))
         top = ranked.where(F.col("_rn") <= k).select(
             "period", F.col("_rn").cast("long").alias("rank"), "item", "votes", "weight",
             _year_key(F.col("period")).alias("year"))
@@ -156,7 +193,8 @@ def stream_top_items(spark: SparkSession, source_dir: str, weights: DataFrame, o
     writer = (triples.writeStream.outputMode("append").foreachBatch(publish)
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    with _state_on_disk(spark):
+        return writer.start()
 
 
 def read_stream_top_items(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -76,6 +76,9 @@ def test_stream_top_items_one_file_per_batch(spark, scratch):
     query = ingest.stream_top_items(spark, src, weights, out, ck, max_files_per_trigger=1)
     query.awaitTermination()
     assert len(query.recentProgress) >= 6
+    assert "rocksdb" in str(query.lastProgress).lower()
+    # Six batches changed the same year; only its last two totals are kept.
+    assert sorted(os.listdir(os.path.join(out, "votes", "year=2024"))) == ["slot=0", "slot=1"]
     got = sorted((tuple(r) for r in ingest.read_stream_top_items(spark, out).collect()), key=repr)
     want = sorted((tuple(r) for r in ranking.top_items(picks_df(spark, rows), weights).collect()), key=repr)
     assert got == want
