@@ -105,6 +105,20 @@ def test_clustered_vectors_are_not_all_scored():
     assert vector_search.best(vectors[::50], np.arange(2048)[::50], vectors, np.arange(2048), 5)[2] < 41 * 2048 / 4
 
 
+def test_clustered_vectors_meet_few_shards(spark):
+    rng = np.random.default_rng(5)
+    vectors = np.repeat(np.eye(8, dtype=np.int64) * 1000, 250, axis=0) + rng.integers(0, 9, (2000, 8))
+    rows = spark.createDataFrame([(i, x.tolist(), 8) for i, x in enumerate(vectors)], "vec_id long, codes array<long>, width int")
+    shards, queries = vector_search.packed(rows, 3, 5, size=100, query_size=50)
+    n_shards, n_parts = shards.count(), queries.count()
+    assert n_shards >= 20 and 0 < vector_search.shards_to_search(shards, queries).count() < n_shards * n_parts / 3
+    table = rows.selectExpr("vec_id", "transform(codes, x -> x / 256D) AS embedding")
+    got = {(r.query_id, r.rank): (r.vec_id, r.score) for r in vector_search.top_inner_products(table).collect()}
+    for q in range(0, 2000, 50):
+        want = sorted((-int(vectors[i] @ vectors[q]), i) for i in range(2000) if i != q)[:5]
+        assert [(i, -s) for s, i in want] == [got[q, k] for k in range(1, 6)]
+
+
 def test_archives_round_trip_and_skip(spark, scratch):
     long = "é" * 600
     pages = spark.createDataFrame([(1, "http://a/\r\nx", long), (2, None, long), (3, "http://b/", None), (4, "http://c/", "short"), (5, "http://d/", "short")],
