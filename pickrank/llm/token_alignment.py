@@ -4,8 +4,8 @@ Both tokenizers cut the same bytes. Where both end a token, the text falls into
 found by divide and conquer: an interval looks for a shared end near its middle, splits there and goes on with
 both halves; one without a shared end inside is a group. All intervals of many texts take each step together.
 
-How many documents link a pair of tokens is counted over the whole corpus. Documents are kept in
-blocks, so a pair is shuffled once for each block that has it, not for each place.
+How many documents link a pair of tokens is counted over the whole corpus. Documents belong to
+blocks, so a pair is shuffled once for each block that has it, not for each place. No row holds a whole block.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ from pickrank.llm.frames import column, map_arrow, saved
 SLICE_CHARS = 1 << 18
 BLOCK_PAIRS = 1_500_000
 REMEMBERED = 500_000
+REMEMBERED_CHARS = 10_000_000
 
 
 def default_tokenizers() -> tuple[str, str]:
@@ -98,11 +100,11 @@ class Tokenizers:
         self._forget()
 
     def _forget(self) -> None:
-        self.known, self.a_lists, self.b_lists, self.same = {}, Ragged(), Ragged(), np.zeros(0, bool)
+        self.known, self.n_chars, self.a_lists, self.b_lists, self.same = {}, 0, Ragged(), Ragged(), np.zeros(0, bool)
 
     def encode(self, texts: list[str]) -> Encoded:
         """The ids of both for each text; none if a text is empty or one of them does not keep its bytes."""
-        if len(self.known) > REMEMBERED:
+        if len(self.known) > REMEMBERED or self.n_chars > REMEMBERED_CHARS:
             self._forget()
         words = [self.split(" " + t) if t else [] for t in texts]
         new = [w for w in dict.fromkeys(itertools.chain.from_iterable(words)) if w not in self.known]
@@ -113,6 +115,7 @@ class Tokenizers:
             b = [[self.b.piece_to_id("▁")] if w == " " else x for w, x in zip(new, b, strict=True)]
             same = [b"".join(map(self.a_bytes.__getitem__, x)) == w.encode() == b"".join(map(self.b_bytes.__getitem__, y)) for w, x, y in zip(new, a, b, strict=True)]
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
+            self.n_chars += sum(map(len, new))
             self.a_lists.add(a)
             self.b_lists.add(b)
             self.same = np.append(self.same, same)
@@ -212,21 +215,29 @@ def align(encoded: Encoded, a_sizes: np.ndarray, b_sizes: np.ndarray, labels: pa
     return Aligned(n_a, n_b, n_groups, digests, links // len(pairs), pairs[links % len(pairs)], times)
 
 
-_BLOCK = ("block long, pairs array<long>, holders array<int>, doc_id array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, "
-          "groups_sha256 array<string>, sizes array<int>, codes array<int>, times array<int>")
+#: Rows of two kinds: a document with its links as codes of its block, or a code's pair and how many of the block's documents hold it.
+_LINKED = ("block long, doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, codes array<int>, times array<int>, "
+           "code int, pair long, holders int")
+_LINKED_ARROW = pa.schema([("block", pa.int64()), ("doc_id", pa.int64()), ("n_a", pa.int64()), ("n_b", pa.int64()), ("n_groups", pa.int64()),
+                           ("groups_sha256", pa.string()), ("codes", pa.list_(pa.int32())), ("times", pa.list_(pa.int32())), ("code", pa.int32()),
+                           ("pair", pa.int64()), ("holders", pa.int32())])
 _RESULT = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
 
 
+def _rows(block: int, n: int, values: dict) -> pa.RecordBatch:
+    values["block"] = np.full(n, block)
+    return pa.RecordBatch.from_arrays([pa.array(values[f.name], f.type) if f.name in values else pa.nulls(n, f.type) for f in _LINKED_ARROW], schema=_LINKED_ARROW)
+
+
 def _blocks(byte_level: str, pieces: bytes):
-    """Align the texts of a task and pack them into blocks, with the distinct pairs of each and how many of its documents hold them."""
-    def pack(block: int, ids: list, parts: list[Aligned]) -> pa.RecordBatch:
+    """Align the texts of a task. Some thousand documents make a block, which numbers its distinct pairs."""
+    def pack(block: int, ids: list, parts: list[Aligned]) -> Iterator[pa.RecordBatch]:
         pairs, codes, holders = np.unique(np.concatenate([p.pairs for p in parts]), return_inverse=True, return_counts=True)
-        values = {"pairs": pairs, "holders": holders.astype(np.int32), "doc_id": ids, "codes": codes.astype(np.int32), "times": np.concatenate([p.times for p in parts]).astype(np.int32),
-                  "sizes": np.concatenate([np.bincount(p.owner, minlength=len(p.n_a)) for p in parts]).astype(np.int32),
-                  "groups_sha256": [d for p in parts for d in p.digests]} | {c: np.concatenate([getattr(p, c) for p in parts]) for c in ("n_a", "n_b", "n_groups")}
-        names = [c.split()[0] for c in _BLOCK.split(", ")[1:]]
-        flat = [pa.array(values[c], pa.int64() if c == "doc_id" else None) for c in names]
-        return pa.RecordBatch.from_arrays([pa.array([block]), *(pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in flat)], ["block", *names])
+        ends = np.append(0, np.cumsum(np.concatenate([np.bincount(p.owner, minlength=len(p.n_a)) for p in parts])))
+        lists = {c: pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(x, pa.int32())) for c, x in (("codes", codes), ("times", np.concatenate([p.times for p in parts])))}
+        yield _rows(block, len(ids), lists | {"doc_id": ids, "groups_sha256": [d for p in parts for d in p.digests]}
+                    | {c: np.concatenate([getattr(p, c) for p in parts]) for c in ("n_a", "n_b", "n_groups")})
+        yield _rows(block, len(pairs), {"code": np.arange(len(pairs)), "pair": pairs, "holders": holders})
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = _loaded(byte_level, pieces)
@@ -243,29 +254,27 @@ def _blocks(byte_level: str, pieces: bytes):
                 held += len(parts[-1].pairs)
                 start = stop
                 if held >= BLOCK_PAIRS:
-                    yield pack(block, ids, parts)
+                    yield from pack(block, ids, parts)
                     block, ids, parts, held = block + 1, [], [], 0
         if ids:
-            yield pack(block, ids, parts)
+            yield from pack(block, ids, parts)
 
     return work
 
 
-def _judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document's links held against the counts of the whole corpus."""
-    for batch in batches:
-        for row in range(len(batch)):
-            get = lambda c, row=row, batch=batch: batch.column(c)[row].values
-            sizes, codes, times = (get(c).to_numpy() for c in ("sizes", "codes", "times"))
-            counts = batch.column("counts")[row].values
-            n, best = (counts.field("n").to_numpy(), counts.field("best").to_numpy(zero_copy_only=False)) if counts is not None else (np.zeros(0, np.int64), np.zeros(0, bool))
-            sums = []
-            for values in (times.astype(np.int64), times * best[codes], times * n[codes]):
-                running = np.append(0, np.cumsum(values))
-                ends = np.cumsum(sizes)
-                sums.append(pa.array(running[ends] - running[ends - sizes], pa.int64()))
-            yield pa.RecordBatch.from_arrays([get("doc_id"), get("n_a"), get("n_b"), get("n_groups"), *sums, get("groups_sha256")],
-                                             [c.split()[0] for c in _RESULT.split(", ")])
+def _judged(docs: pa.Table, counts: pa.Table) -> pa.Table:
+    """The links of a block's documents held against the counts of the whole corpus."""
+    n, best = np.zeros(len(counts), np.int64), np.zeros(len(counts), bool)
+    at = counts["code"].to_numpy()
+    n[at], best[at] = counts["n"].to_numpy(), counts["best"].to_numpy()
+    codes, times = (pc.list_flatten(docs[c]).to_numpy() for c in ("codes", "times"))
+    sizes = pc.list_value_length(docs["codes"]).to_numpy()
+    ends = np.cumsum(sizes, dtype=np.int64)
+    result = {c: docs[c] for c in ("doc_id", "n_a", "n_b", "n_groups", "groups_sha256")}
+    for name, values in (("n_links", times), ("n_best", times * best[codes]), ("count_sum", times * n[codes])):
+        running = np.append(0, np.cumsum(values, dtype=np.int64))
+        result[name] = running[ends] - running[ends - sizes]
+    return pa.table({c.split()[0]: result[c.split()[0]] for c in _RESULT.split(", ")})
 
 
 def align_tokens(docs: DataFrame, byte_level: str | None = None, pieces: str | None = None) -> DataFrame:
@@ -281,10 +290,11 @@ def align_tokens(docs: DataFrame, byte_level: str | None = None, pieces: str | N
     with open(byte_level or default[0], encoding="utf-8") as a, open(pieces or default[1], "rb") as b:
         work = _blocks(a.read(), b.read())
     own = docs.select(column(docs, "doc_id").cast("long").alias("doc_id"), column(docs, "text").cast("string").alias("text"))
-    blocks = saved(map_arrow(own, work, _BLOCK), "aligned")
-    held = blocks.select("block", F.inline(F.arrays_zip("pairs", "holders")))
-    counts = held.groupBy("pairs").agg(F.sum("holders").alias("n"))
-    most = F.max("n").over(Window.partitionBy(F.shiftright("pairs", 32)))
-    known = (held.select("block", "pairs").join(counts.withColumn("best", F.col("n") == most), "pairs")
-             .groupBy("block").agg(F.array_sort(F.collect_list(F.struct("pairs", "n", "best"))).alias("counts")))
-    return map_arrow(blocks.drop("pairs", "holders").join(known, "block", "left"), _judged, _RESULT)
+    linked = saved(map_arrow(own, work, _LINKED), "aligned")
+    held = linked.where("code IS NOT NULL").select("block", "code", "pair", "holders")
+    counts = held.groupBy("pair").agg(F.sum("holders").alias("n"))
+    most = F.max("n").over(Window.partitionBy(F.shiftright("pair", 32)))
+    known = held.join(counts.withColumn("best", F.col("n") == most), "pair").select(F.col("block").alias("of_block"), "code", "n", "best")
+    texts = linked.where("code IS NULL").drop("code", "pair", "holders")
+    # Blocks are sorted on disk if need be and judged one at a time, so a task's memory does not grow with their number.
+    return texts.groupBy("block").cogroup(known.groupBy("of_block")).applyInArrow(_judged, _RESULT)

@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 
 from pickrank.llm import token_alignment, token_counts
 
@@ -81,3 +82,11 @@ def test_alignment_against_two_pointers(spark, monkeypatch):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
     assert {tuple(r) for r in token_alignment.align_tokens(docs).collect()} == want
     assert token_alignment.align_tokens(docs.limit(0)).count() == 0
+
+
+def test_no_row_holds_the_links_of_several_documents(spark, monkeypatch):
+    kept, save = [], token_alignment.saved
+    monkeypatch.setattr(token_alignment, "saved", lambda df, label: kept.append(save(df, label)) or kept[-1])
+    docs = spark.range(500).selectExpr("id AS doc_id", "concat('a short text, number ', id) AS text")
+    assert token_alignment.align_tokens(docs).agg(F.max("n_links")).first()[0] < 30
+    assert kept[0].agg(F.max(F.size("codes"))).first()[0] < 30
