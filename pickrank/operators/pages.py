@@ -1,7 +1,7 @@
 """Saved ballot pages: decoding, block extraction, fetch selection and scans.
 
-Extraction is ``mapInArrow`` over ``(page_id, body)``. Bodies are first spread
-over tasks by size, since parsing costs far more than moving them.
+Extraction is a function of one body. Bodies are first spread over tasks by
+size, since parsing costs far more than moving them.
 Choosing the fetch to read (the latest success per url) is an aggregation
 over page metadata only, ``max(struct(fetched_at, page_id))``, which combines
 map-side; a url fetched millions of times costs one partial row per task,
@@ -11,11 +11,11 @@ bodies with a semi-join before parsing.
 
 from __future__ import annotations
 
-import pyarrow as pa
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pickrank import schemas
 from pickrank.functions import html
 from pickrank.functions.periods import (archive_period, month_index, month_index_of, period_of,
                                         period_from_index, strip_trailing_slashes, url_archive_period,
@@ -25,39 +25,26 @@ from pickrank.session import materialize, ship_package
 
 ARCHIVE_MARK = "/historico/"
 
-_BLOCKS_ARROW = pa.schema([
-    ("page_id", pa.int64()), ("block", pa.int64()), ("named", pa.bool_()),
-    ("source", pa.string()), ("items", pa.list_(pa.string())),
-])
-_CHARSETS_ARROW = pa.schema([("page_id", pa.int64()), ("charset", pa.string()), ("invalid", pa.bool_())])
-
-
-def _blocks_of_batches(batches):
-    for batch in batches:
-        cols = {"page_id": [], "block": [], "named": [], "source": [], "items": []}
-        for page_id, body in zip(batch.column("page_id").to_pylist(), batch.column("body").to_pylist()):
-            if body is None:
-                continue
-            for number, named, source, items in html.ballot_blocks(html.page_text(body)):
-                cols["page_id"].append(page_id)
-                cols["block"].append(number)
-                cols["named"].append(named)
-                cols["source"].append(source)
-                cols["items"].append(items)
-        yield pa.RecordBatch.from_pydict(cols, schema=_BLOCKS_ARROW)
-
-
-def _charsets_of_batches(batches):
-    for batch in batches:
-        cols = {"page_id": [], "charset": [], "invalid": []}
-        for page_id, body in zip(batch.column("page_id").to_pylist(), batch.column("body").to_pylist()):
-            if body is None:
-                continue
-            charset = html.declared_charset(body)
-            cols["page_id"].append(page_id)
-            cols["charset"].append(charset)
-            cols["invalid"].append(html.decode_body(body, charset)[1])
-        yield pa.RecordBatch.from_pydict(cols, schema=_CHARSETS_ARROW)
+_BLOCK_LIST = "array<struct<block: long, named: boolean, source: string, items: array<string>>>"
+
+
+def page_by_page(work: Callable, returns: str) -> Callable[..., F.Column]:
+    """A column function that runs ``work`` on one page after another.
+
+    A worker gets a hundred pages at a time, however many its task has. Arrow batches have up to ten
+    thousand rows, and the pages of a whole batch would be held several times over. Spark
+    must not repeat the work for a filter on its result, so it counts as nondeterministic.
+    """
+    return F.udf(work, returns, useArrow=False).asNondeterministic()
+
+
+def _blocks_of(body: bytes | None) -> list[tuple]:
+    return [] if body is None else html.ballot_blocks(html.page_text(body))
+
+
+def _charset_of(body: bytes) -> tuple[str, bool]:
+    charset = html.declared_charset(body)
+    return charset, html.decode_body(body, charset)[1]
 
 
 def is_success() -> F.Column:
@@ -89,7 +76,7 @@ def page_blocks(pages: DataFrame) -> DataFrame:
                           .select("page_id", F.sha2(F.col("body"), 256).alias("digest")))
     firsts = digests.groupBy("digest").agg(F.min("page_id").alias("page_id"))
     bodies = pages.join(firsts.select("page_id"), "page_id", "left_semi").select("page_id", "body")
-    parsed = spread_pages(bodies).mapInArrow(_blocks_of_batches, schemas.BLOCKS)
+    parsed = parse_page_blocks(spread_pages(bodies))
     copies = digests.join(firsts.withColumnRenamed("page_id", "parsed_id"), "digest")
     return (parsed.withColumnRenamed("page_id", "parsed_id").join(copies, "parsed_id")
             .select("page_id", "block", "named", "source", "items"))
@@ -98,7 +85,8 @@ def page_blocks(pages: DataFrame) -> DataFrame:
 def parse_page_blocks(bodies: DataFrame) -> DataFrame:
     """Blocks of each given ``(page_id, body)`` row, parsed where the rows lie."""
     ship_package(bodies.sparkSession)
-    return bodies.mapInArrow(_blocks_of_batches, schemas.BLOCKS)
+    blocks = page_by_page(_blocks_of, _BLOCK_LIST)("body")
+    return bodies.select("page_id", blocks.alias("blocks")).select("page_id", F.inline("blocks"))
 
 
 def extract_ballots(pages: DataFrame) -> DataFrame:
@@ -147,7 +135,8 @@ def page_charsets(pages: DataFrame) -> DataFrame:
     """How each body is decoded, and whether some bytes are undecodable."""
     ship_package(pages.sparkSession)
     bodies = spread_pages(pages.where(F.col("body").isNotNull()).select("page_id", "body"))
-    return bodies.mapInArrow(_charsets_of_batches, schemas.CHARSETS)
+    read = page_by_page(_charset_of, "charset string, invalid boolean")("body")
+    return bodies.select("page_id", read.alias("read")).select("page_id", "read.charset", "read.invalid")
 
 
 def page_periods(pages: DataFrame) -> DataFrame:

@@ -149,3 +149,9 @@ def test_an_odd_page_does_not_stop_the_others(spark):
     assert sorted((r.page_id, r.source, r["items"]) for r in P.extract_ballots(pages_df(spark, rows)).collect()) == [
         (i, "Norte", ["QZLA4"]) for i in (1, 2, 3)]
     assert P.page_charsets(pages_df(spark, rows)).count() == 3
+
+
+def test_pages_are_handed_over_in_small_groups_and_parsed_once(spark, capsys):
+    P.page_charsets(pages_df(spark, [page(1, SITE, "2024-05-10T00:00:00", b"<p>")])).where("invalid").explain()
+    plan = capsys.readouterr().out
+    assert plan.count("BatchEvalPython") == 1 and "MapInArrow" not in plan
