@@ -2,30 +2,19 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pickrank.functions import html
 from pickrank.functions.text import url_host
-from pickrank.operators.pages import spread_pages
+from pickrank.operators.pages import page_by_page, spread_pages
 from pickrank.session import materialize, ship_package
 
 
-def _texts_of_batches(batches):
-    """Main text of each row's html; every other input column passes through."""
-    for batch in batches:
-        names = [n for n in batch.schema.names if n != "html"]
-        texts = pa.array([html.main_text(h) for h in batch.column("html").to_pylist()], pa.string())
-        yield pa.RecordBatch.from_arrays([batch.column(n) for n in names] + [texts], names=names + ["text"])
-
-
 def _with_text(pages: DataFrame, keep: list[str]) -> DataFrame:
     ship_package(pages.sparkSession)
     rows = spread_pages(pages.select(*keep, "html"))
-    schema = T.StructType([pages.schema[c] for c in keep] + [T.StructField("text", T.StringType())])
-    return rows.mapInArrow(_texts_of_batches, schema)
+    return rows.select(*keep, page_by_page(html.main_text, "string")("html").alias("text"))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -46,12 +35,6 @@ def ingest_article_text(spark: SparkSession, pages: DataFrame, path: str) -> Dat
     return spark.read.parquet(path)
 
 
-def _pieces_of_batches(batches):
-    for batch in batches:
-        pieces = pa.array([html.text_pieces(h) for h in batch.column("html").to_pylist()], pa.list_(pa.string()))
-        yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in ("page_id", "host", "url")), pieces], names=["page_id", "host", "url", "pieces"])
-
-
 def strip_site_template(pages: DataFrame) -> DataFrame:
     """Each page's text without what its site repeats: ``page_id, text, n_removed``.
 
@@ -64,7 +47,8 @@ def strip_site_template(pages: DataFrame) -> DataFrame:
     """
     ship_package(pages.sparkSession)
     rows = pages.where((F.col("status") == 200) & F.col("html").isNotNull()).select("page_id", url_host(F.col("url")).alias("host"), "url", "html")
-    parsed = materialize(spread_pages(rows).mapInArrow(_pieces_of_batches, "page_id long, host string, url string, pieces array<string>"))
+    pieces = page_by_page(html.text_pieces, "array<string>")("html")
+    parsed = materialize(spread_pages(rows).select("page_id", "host", "url", pieces.alias("pieces")))
     digest = lambda text: F.md5(text.cast("binary"))
     urls = parsed.groupBy("host").agg(F.count_distinct("url").alias("n_urls"))
     seen = parsed.select("host", "url", F.explode(F.array_distinct(F.transform("pieces", digest))).alias("piece")).distinct()

@@ -103,3 +103,9 @@ def test_a_site_template_goes_and_a_story_stays(spark):
             page(4, "b.example/1", menu), page(5, "a.example/3", menu), page(6, "a.example/4", None), page(7, "a.example/5", menu, 404)]
     got = {r.page_id: (r.text, r.n_removed) for r in articles.strip_site_template(spark.createDataFrame(rows, schemas.ARTICLE_PAGES)).collect()}
     assert got == {1: ("One", 2), 2: ("One", 2), 3: ("Two\nTwo", 2), 4: ("Home\nNews", 0), 5: (None, 2)}
+
+
+def test_articles_are_handed_over_in_small_groups_and_parsed_once(spark, capsys):
+    articles.extract_main_text(spark.createDataFrame([], schemas.ARTICLE_PAGES)).where("text IS NOT NULL").explain()
+    plan = capsys.readouterr().out
+    assert plan.count("BatchEvalPython") == 1 and "MapInArrow" not in plan
